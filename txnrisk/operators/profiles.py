@@ -17,11 +17,12 @@ from txnrisk.functions import features as feat
 from txnrisk.functions.money import as_money, money_sum_if, ratio_round_half_away
 from txnrisk.operators.running import attach_one_row, range_bucket, running_totals
 
-FRAUD = F.col("is_fraud") == 1
+def is_fraud_row() -> Column:
+    return F.col("is_fraud") == 1
 
 
 def n_fraud() -> Column:
-    return F.count_if(FRAUD)
+    return F.count_if(is_fraud_row())
 
 
 def class_balance(txn: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def monthly_fraud_trend(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_txn"),
         F.count("is_fraud").alias("n_labelled"),
         n_fraud().alias("n_fraud"),
-        as_money(money_sum_if(FRAUD, "amt")).alias("fraud_amt"),
+        as_money(money_sum_if(is_fraud_row(), "amt")).alias("fraud_amt"),
     )
     return agg.withColumn(
         "fraud_rate", F.when(F.col("n_labelled") > 0, F.col("n_fraud") / F.col("n_labelled"))
@@ -157,7 +158,7 @@ def monthly_fraud_trend(current: DataFrame) -> DataFrame:
 def rate_and_loss_by(labelled: DataFrame, key: Column, name: str, with_amount: bool = True) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n"), n_fraud().alias("n_fraud")]
     if with_amount:
-        aggs.append(as_money(money_sum_if(FRAUD, "amt")).alias("fraud_amt"))
+        aggs.append(as_money(money_sum_if(is_fraud_row(), "amt")).alias("fraud_amt"))
     out = labelled.groupBy(key.alias(name)).agg(*aggs)
     out = out.withColumn("fraud_rate", F.col("n_fraud") / F.col("n"))
     cols = [name, "n", "n_fraud", "fraud_rate"] + (["fraud_amt"] if with_amount else [])
@@ -203,7 +204,7 @@ def fraud_rate_by_hour_weekday(labelled: DataFrame) -> DataFrame:
 def merchant_fraud_loss_top(labelled: DataFrame, k: int = 20) -> DataFrame:
     agg = labelled.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("n_txn"), n_fraud().alias("n_fraud"),
-        as_money(money_sum_if(FRAUD, "amt")).alias("fraud_amt"))
+        as_money(money_sum_if(is_fraud_row(), "amt")).alias("fraud_amt"))
     return agg.orderBy(F.col("fraud_amt").desc(), F.col("merchant").asc()).limit(k)
 
 
