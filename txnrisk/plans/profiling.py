@@ -121,10 +121,6 @@ def score_latest_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.score_latest_dedup(T.txn_scores(spark, base_dir))
 
 
-def transaction_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.transaction_dedup(_log(spark, base_dir))
-
-
 def approx_amount_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.approx_amount_quantiles(_current(spark, base_dir, ["category", "amt"]))
 
