@@ -140,3 +140,9 @@ def champion_challenger_cost_job(spark: SparkSession, base_dir: str) -> DataFram
     return metrics.join(best.select("model_id", F.col("threshold").alias("optimal_threshold"),
                                     F.col("total_cost_usd").alias("optimal_cost")), "model_id") \
         .orderBy("model_id")
+
+
+def bootstrap_cost_interval_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """95% Poisson-bootstrap interval of the optimal cost and saving on champion test scores."""
+    from txnrisk.operators.bootstrap import bootstrap_cost_interval
+    return bootstrap_cost_interval(_scored(spark, base_dir))
