@@ -40,14 +40,14 @@ def epoch_micros(ts: str = "trans_date_trans_time"):
 
 def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num",
                     ts: str = "trans_date_trans_time", chunk_seconds: int | None = None,
-                    sums: dict[str, str] | None = None) -> DataFrame:
+                    sums: dict[str, tuple[str, int]] | None = None) -> DataFrame:
     """For each row, count (and optionally sum) other rows of the same key in [t - w, t).
 
     ``windows`` maps output name -> window length in seconds.  Rows at exactly
     t, including the row itself, are not counted.  ``sums`` maps output name ->
-    column whose exact-cents sum over the largest window is also returned.
+    (column, window seconds) for exact-cents sums over such a window.
     """
-    longest = max(windows.values())
+    longest = max([*windows.values(), *[w for _, w in (sums or {}).values()]])
     chunk = chunk_seconds or max(longest, DEFAULT_CHUNK_SECONDS)
     if chunk < longest:
         raise ValueError("chunk must be at least as long as the longest window")
@@ -61,8 +61,8 @@ def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num"
     for name, w in windows.items():
         frame = order.rangeBetween(-w * SECOND_US, -1)
         out = out.withColumn(name, F.count(F.lit(1)).over(frame))
-    for name, c in (sums or {}).items():
-        frame = order.rangeBetween(-longest * SECOND_US, -1)
+    for name, (c, w) in (sums or {}).items():
+        frame = order.rangeBetween(-w * SECOND_US, -1)
         out = out.withColumn(name, F.coalesce(F.sum(F.col(c).cast(MONEY)).over(frame),
                                               F.lit(0).cast(MONEY)).cast(MONEY))
     return out.filter(F.col("_own")).drop("_us", "_chunk", "_own")

@@ -146,3 +146,28 @@ def bootstrap_cost_interval_job(spark: SparkSession, base_dir: str) -> DataFrame
     """95% Poisson-bootstrap interval of the optimal cost and saving on champion test scores."""
     from txnrisk.operators.bootstrap import bootstrap_cost_interval
     return bootstrap_cost_interval(_scored(spark, base_dir))
+
+
+def cost_threshold_report(spark: SparkSession, scored: DataFrame, scenarios: DataFrame, out_dir: str):
+    """Write the threshold cost table, the optimum against 0.5, and the optimum per scenario.
+
+    Returns (table, summary, sensitivity).  The table is the 19-row sweep at
+    15 dollars per false alarm with the cheapest row marked; it is written
+    as one CSV in threshold order with the money headers ending in ``_$``.
+    """
+    from txnrisk.sources.csv_files import write_threshold_table
+    scored = scored.select("txn_id", "amt", "is_fraud", "score")
+    sweep = costs.mark_optimal(costs.threshold_sweep(scored), "total_cost_usd")
+    write_threshold_table(sweep.drop("is_optimal"), f"{out_dir}/threshold_table")
+    summary = costs.cost_reduction(scored)
+    summary.write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    sensitivity = costs.cost_sensitivity(scored, scenarios)
+    sensitivity.write.mode("errorifexists").parquet(f"{out_dir}/sensitivity")
+    return sweep, spark.read.parquet(f"{out_dir}/summary"), spark.read.parquet(f"{out_dir}/sensitivity")
+
+
+def cost_threshold_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from txnrisk.session import new_work_dir
+    table, _, _ = cost_threshold_report(spark, _scored(spark, base_dir), T.fp_cost_scenarios(spark, base_dir),
+                                        new_work_dir(spark, "cost-report"))
+    return table.orderBy("threshold")

@@ -248,6 +248,9 @@ SELECT threshold, frauds_caught, frauds_missed, false_positives,
        CAST(round_even(missed + 15 * false_positives, 0) AS DOUBLE) AS total_cost_usd
 FROM g"""
 
+COST_THRESHOLD_REPORT_SQL = "SELECT *, row_number() OVER (ORDER BY total_cost_usd, threshold) = 1 AS is_optimal FROM (" \
+    + THRESHOLD_SWEEP_SQL + ")"
+
 OPTIMAL_THRESHOLD_SQL = "SELECT * FROM (" + THRESHOLD_SWEEP_SQL + """
 ) ORDER BY total_cost_usd, threshold LIMIT 1"""
 
@@ -449,6 +452,7 @@ def all_reference_sql() -> dict[str, str]:
         "cost_at_threshold": COST_AT_THRESHOLD_SQL,
         "threshold_sweep": THRESHOLD_SWEEP_SQL,
         "optimal_threshold": OPTIMAL_THRESHOLD_SQL,
+        "cost_threshold_report": COST_THRESHOLD_REPORT_SQL,
         "cost_reduction": COST_REDUCTION_SQL,
         "cost_curves": COST_CURVES_SQL,
         "cost_sensitivity": COST_SENSITIVITY_SQL,

@@ -67,3 +67,15 @@ def scan_csv(spark: SparkSession, path: str, view: str | None = None) -> DataFra
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def write_threshold_table(sweep: DataFrame, path: str) -> None:
+    """Write the 19-row sweep as one headed CSV in threshold order; money headers end in ``_$``.
+
+    The table has one row per grid threshold, so a single output file is
+    safe whatever the data size.
+    """
+    renamed = sweep.select(*[F.col(c).alias(c[:-4] + "_$") if c.endswith("_usd") else F.col(c)
+                             for c in sweep.columns])
+    (renamed.repartition(1).sortWithinPartitions("threshold")
+     .write.options(**_COMMON).mode("errorifexists").csv(path))

@@ -141,7 +141,7 @@ def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str) -> Da
         targets = touched.union(touched.select(F.date_add("day", 1).alias("day"))).distinct()
         reads = targets.union(targets.select(F.date_sub("day", 1).alias("day"))).distinct()
         rows = index.read_days(reads)
-        counted = trailing_counts(rows, {"n_prev_24h": DAY}, sums={"amt_prev_24h": "amt"})
+        counted = trailing_counts(rows, {"n_prev_24h": DAY}, sums={"amt_prev_24h": ("amt", DAY)})
         result = counted.join(F.broadcast(targets), "day").select(
             "txn_id", "cc_num", "trans_date_trans_time", F.col("n_prev_24h").cast("bigint"),
             "amt_prev_24h", "day")
