@@ -6,6 +6,8 @@ naive -- full sorts, grid cross products -- so it shares no strategy with the
 Spark jobs it checks.
 """
 
+# NaN is tested through its text form: DuckDB's isnan() misses NaNs whose
+# sign bit is set, and such NaNs occur among the stored scores.
 CURRENT = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -33,14 +35,14 @@ s AS (
   SELECT c.txn_id, c.trans_date_trans_time, c.amt, c.is_fraud, c.cc_num, c.category, l.score
   FROM cur c JOIN lsc l USING (txn_id)
   WHERE c.trans_date_trans_time >= TIMESTAMP '2020-06-21 00:00:00'
-    AND c.is_fraud IS NOT NULL AND l.score IS NOT NULL AND NOT isnan(l.score)
+    AND c.is_fraud IS NOT NULL AND l.score IS NOT NULL AND NOT lower(CAST(l.score AS VARCHAR)) LIKE '%nan%'
 )"""
 
 SCORED_ALL = CURRENT + "," + LATEST_CHAMPION + """,
 s AS (
   SELECT c.txn_id, c.trans_date_trans_time, c.amt, c.is_fraud, l.score
   FROM cur c JOIN lsc l USING (txn_id)
-  WHERE c.is_fraud IS NOT NULL AND l.score IS NOT NULL AND NOT isnan(l.score)
+  WHERE c.is_fraud IS NOT NULL AND l.score IS NOT NULL AND NOT lower(CAST(l.score AS VARCHAR)) LIKE '%nan%'
 )"""
 
 GRID = """
@@ -392,7 +394,7 @@ ls AS (SELECT txn_id, model_id, score FROM (
   SELECT txn_id, model_id, score,
          row_number() OVER (PARTITION BY txn_id, model_id ORDER BY scored_at DESC) AS rn
   FROM txn_scores WHERE model_id IN ('lr_balanced_v3', 'gbt_shadow_v1')) WHERE rn = 1
-  AND score IS NOT NULL AND NOT isnan(score)),
+  AND score IS NOT NULL AND NOT lower(CAST(score AS VARCHAR)) LIKE '%nan%'),
 both_ok AS (SELECT txn_id FROM ls GROUP BY txn_id HAVING count(*) = 2),
 r AS (SELECT ls.model_id, c.txn_id, c.amt, c.is_fraud, ls.score
       FROM cur c JOIN both_ok USING (txn_id) JOIN ls USING (txn_id)
