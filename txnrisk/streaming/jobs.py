@@ -65,8 +65,9 @@ class DayIndex:
 
     def update(self, changed: DataFrame, replaced: DataFrame) -> DataFrame:
         """Swap changed transactions into their days; returns the touched days."""
+        # changed and replaced come from checkpoints, so the day set survives the rewrite.
         touched = changed.select(day_of().alias("day")).union(replaced.select(day_of().alias("day"))) \
-            .distinct().checkpoint(eager=True)
+            .distinct()
         stored = self.read_days(touched)
         kept = stored.join(changed.select("txn_id"), "txn_id", "left_anti")
         fresh = changed.select(*self.columns).withColumn("day", day_of())

@@ -71,8 +71,9 @@ class CurrentStateTable:
         """Merge a batch.
 
         With ``track_changes`` returns (new current rows that changed, the rows
-        they replaced); both are checkpointed, so they stay valid after the
-        table is rewritten.  Without it returns None and skips that work.
+        they replaced); both derive from checkpointed frames only, so they stay
+        valid after the table is rewritten.  Without it returns None and skips
+        that work.
         """
         spark = self.spark
         incoming = self._latest(batch)
@@ -103,7 +104,8 @@ class CurrentStateTable:
             old = (old if old is not None else incoming.limit(0)).checkpoint(eager=True)
             changed = merged.join(incoming.select(self.key, self.version), [self.key, self.version], "left_semi") \
                 .join(old.select(self.key, self.version), [self.key, self.version], "left_anti")
-            changed = changed.select(*columns).checkpoint(eager=True)
+            # Built from checkpointed frames only, so they outlive the rewrite below.
+            changed = changed.select(*columns)
             replaced = old.join(changed.select(self.key), self.key, "left_semi")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*LAYOUT).parquet(self.path))
@@ -114,11 +116,15 @@ def merge_in_batches(table: CurrentStateTable, log: DataFrame, batch_of) -> Data
     """Merge ``log`` into ``table`` one batch at a time, batches ordered by ``batch_of``.
 
     ``batch_of`` is a column expression naming each row's batch (for
-    example the ingest month).  Only the distinct batch labels reach the
-    Spark driver.
+    example the ingest month).  Only the batch labels and their version
+    ranges reach the Spark driver.
     """
     labelled = log.withColumn("_batch", batch_of)
-    labels = [r["_batch"] for r in labelled.select("_batch").distinct().orderBy("_batch").collect()]
-    for label in labels:
-        table.merge(labelled.filter(F.col("_batch") == F.lit(label)).drop("_batch"), track_changes=False)
+    v = table.version
+    bounds = labelled.groupBy("_batch").agg(F.min(v).alias("lo"), F.max(v).alias("hi")).orderBy("_batch")
+    for r in bounds.collect():
+        # The version range is pushed to the scan, so a batch skips row groups outside it.
+        rows = labelled.filter(F.col(v).between(F.lit(r["lo"]), F.lit(r["hi"]))
+                               & (F.col("_batch") == F.lit(r["_batch"])))
+        table.merge(rows.drop("_batch"), track_changes=False)
     return table.read()
