@@ -71,8 +71,8 @@ class CurrentStateTable:
         """Merge a batch.
 
         With ``track_changes`` returns (new current rows that changed, the rows
-        they replaced); both derive from checkpointed frames only, so they stay
-        valid after the table is rewritten.  Without it returns None and skips
+        they replaced); both derive from checkpoints only, so they stay valid
+        after the table is rewritten.  Without it returns None and skips
         that work.
         """
         spark = self.spark
@@ -104,8 +104,8 @@ class CurrentStateTable:
             old = (old if old is not None else incoming.limit(0)).checkpoint(eager=True)
             changed = merged.join(incoming.select(self.key, self.version), [self.key, self.version], "left_semi") \
                 .join(old.select(self.key, self.version), [self.key, self.version], "left_anti")
-            # Built from checkpointed frames only, so they outlive the rewrite below.
-            changed = changed.select(*columns)
+            # Small and used several times downstream, so it is materialized once.
+            changed = changed.select(*columns).checkpoint(eager=True)
             replaced = old.join(changed.select(self.key), self.key, "left_semi")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*LAYOUT).parquet(self.path))
