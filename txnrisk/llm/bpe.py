@@ -52,7 +52,7 @@ class PrefixTable:
 
     def __init__(self, encoder: PrefixEncoder, data: bytes = b""):
         self.encoder, self.data = encoder, b""
-        self.last: list[bytes] = [b""]
+        self.last: list[int] = [-1]
         self.count: list[int] = [0]
         self.append(data)
 
@@ -61,11 +61,11 @@ class PrefixTable:
         start = len(self.data)
         data = self.data = self.data + more
         last, count, follows = self.last, self.count, self.encoder.follows
-        ranks, longest = self.encoder.ranks, self.encoder.longest
+        rank, longest = self.encoder.ranks.get, self.encoder.longest
         for end in range(start + 1, len(data) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = data[begin:end]
-                if token in ranks and follows[last[begin], token]:
+            for begin in range(end - longest if end > longest else 0, end):
+                token = rank(data[begin:end])
+                if token is not None and follows[last[begin] << 32 | token]:
                     last.append(token)
                     count.append(count[begin] + 1)
                     break
@@ -77,25 +77,25 @@ class PrefixTable:
         del self.last[start + 1:], self.count[start + 1:]
         self.append(new + tail)
 
-    def tokens(self) -> list[bytes]:
-        out, end = [], len(self.data)
+    def ids(self) -> list[int]:
+        out, end, length = [], len(self.data), self.encoder.length
         while end:
             out.append(self.last[end])
-            end -= len(self.last[end])
+            end -= length[self.last[end]]
         return out[::-1]
 
 
 class _Follows(dict):
-    """(left, right) -> whether BPE keeps the two tokens side by side."""
+    """``left << 32 | right`` -> whether BPE keeps the two tokens side by side (left -1: none)."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], token_of: dict[int, bytes]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.token_of = ranks, {-1: b""} | token_of
 
-    def __missing__(self, pair: tuple[bytes, bytes]) -> bool:
-        if len(self) >= CACHE_ENTRIES:
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= 2 * CACHE_ENTRIES:
             self.clear()
-        left, right = pair
+        left, right = self.token_of[pair >> 32], self.token_of[pair & 0xFFFFFFFF]
         expected = [left, right] if left else [right]
         self[pair] = valid = merge(self.ranks, left + right) == expected
         return valid
@@ -120,8 +120,9 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self.follows = _Follows(ranks)
         self.token_of = {i: token for token, i in ranks.items()}
+        self.length = {i: len(token) for token, i in ranks.items()}
+        self.follows = _Follows(ranks, self.token_of)
         self.pieces = ChunkCache(self.piece, CACHE_ENTRIES // 2)
 
     def piece(self, text: str) -> tuple[int, ...]:
@@ -129,7 +130,7 @@ class PrefixEncoder:
         data = text.encode()
         if data in self.ranks:
             return (self.ranks[data],)
-        return tuple(self.ranks[t] for t in PrefixTable(self, data).tokens())
+        return tuple(PrefixTable(self, data).ids())
 
     def chunk(self, text: str) -> tuple[int, ...]:
         return tuple(chain.from_iterable(map(self.pieces.__getitem__, PIECES.findall(text))))
@@ -197,7 +198,32 @@ class TextPrefixes:
         """The longest prefix of at most ``budget`` tokens."""
         at = bisect_right(self.counts, budget) - 1
         start = self.ends[at]
-        end = self.ends[at + 1] if at + 1 < len(self.ends) else start
-        while end > start and self.count(end) > budget:
-            end -= 1
-        return self.text[:end]
+        if at + 1 == len(self.ends):
+            return self.text
+        chunk = self.text[start:self.ends[at + 1]]
+        return self.text[:start + prefix_within(self.encoder, chunk, budget - self.counts[at])]
+
+
+def prefix_within(encoder: PrefixEncoder, chunk: str, budget: int) -> int:
+    """Length of the longest prefix of a chunk that takes at most ``budget`` tokens.
+
+    A prefix of a piece is one piece too, and its count stands in the piece's
+    table.  The exceptions are contractions and a cut after the space that
+    starts a piece; those few prefixes are encoded on their own.
+    """
+    best = start = total = 0
+    for piece in PIECES.findall(chunk):
+        if total > budget and not piece[0].isspace():
+            break
+        table = PrefixTable(encoder, piece.encode()).count
+        size = 0
+        for n, character in enumerate(piece, 1):
+            size += len(character.encode())
+            alone = n < len(piece) and (n == 1 or piece[0] == "'")
+            count = len(encoder.chunk(chunk[:start + n])) if alone else total + table[size]
+            if count <= budget:
+                best = start + n
+        if total > budget:
+            break
+        start, total = start + len(piece), total + table[-1]
+    return best

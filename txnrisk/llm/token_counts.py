@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.bpe import CHUNKS, ChunkCache, PrefixEncoder, TextPrefixes, shared_encoder
+from txnrisk.llm.bpe import CHUNKS, ChunkCache, PrefixEncoder, TextPrefixes, prefix_within, shared_encoder
 from txnrisk.llm.texts import map_rows
 
 
@@ -20,17 +22,31 @@ class SpecialAwareCounter:
         self.encoder: PrefixEncoder = shared_encoder(content)
         added = [t["content"] for t in json.loads(content).get("added_tokens", [])] \
             if content.lstrip().startswith(b"{") else []
-        self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) \
+        self.added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") \
             if added else None
         self.chunks = ChunkCache(lambda chunk: len(self.encoder.chunk(chunk)))
 
-    def plain(self, text: str) -> int:
-        return sum(map(self.chunks.__getitem__, CHUNKS.findall(text)))
-
-    def count(self, text: str) -> int:
-        if self.added is None or not self.added.search(text):
-            return self.plain(text)
-        return len(self.added.findall(text)) + sum(map(self.plain, self.added.split(text)))
+    def count(self, text: str, budget: int | None = None) -> tuple[int, int]:
+        """Tokens of a text, and the length of its longest prefix within ``budget`` tokens."""
+        parts = self.added.split(text) if self.added else [text]
+        total = kept = 0
+        for i, part in enumerate(parts):
+            if i % 2:
+                counts, chunks = [1], [part]
+            else:
+                chunks = CHUNKS.findall(part)
+                counts = list(map(self.chunks.__getitem__, chunks))
+            more = sum(counts)
+            if budget is None or total + more <= budget:
+                kept += len(part)
+            elif total <= budget:
+                totals = list(accumulate(counts, initial=total))
+                at = bisect_right(totals, budget) - 1
+                kept += sum(map(len, chunks[:at]))
+                kept += 0 if i % 2 else prefix_within(self.encoder, chunks[at], budget - totals[at])
+                budget = -1
+            total += more
+        return total, kept
 
     def prefixes(self, text: str) -> TextPrefixes:
         """Table that answers prefix counts and truncation of a text without added tokens."""
@@ -57,14 +73,10 @@ def token_counts(texts: DataFrame, tokenizer: str, id_column: str = "doc_id",
     def make():
         counter = shared_counter(content.value)
 
-        def keep(text: str, tokens: int) -> int:
-            return len(text) if tokens <= budget else len(counter.prefixes(text).truncate(budget))
-
         def apply(ids, values):
             values = [v or "" for v in values]
-            tokens = list(map(counter.count, values))
-            return (ids, [len(v.encode()) for v in values], tokens, [n > budget for n in tokens],
-                    list(map(keep, values, tokens)))
+            tokens, kept = zip(*(counter.count(v, budget) for v in values))
+            return ids, [len(v.encode()) for v in values], tokens, [n > budget for n in tokens], kept
         return apply
 
     rows = texts.select(F.col(id_column).cast("long"), F.col(text_column))
