@@ -33,16 +33,20 @@ CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 CACHE_ENTRIES = 700_000
 
 
+def shown_bytes() -> dict[int, str]:
+    """How JSON files show each byte: printable ones as themselves, the rest in order from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes to ids from the content of a rank file or a tokenizer's JSON file."""
     if not content.lstrip().startswith(b"{"):
         return {base64.b64decode(token): int(rank)
                 for token, rank in (line.split() for line in content.splitlines() if line)}
     vocabulary = json.loads(content)["model"]["vocab"]
-    # The JSON file shows printable bytes as themselves and the rest, in order, from U+0100 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    to_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    to_byte = {c: b for b, c in shown_bytes().items()}
     return {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items()
             if all(c in to_byte for c in token)}
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from txnrisk.llm.texts import map_rows
 
 @lru_cache(maxsize=2)
 def _chunk_ids(content: bytes) -> ChunkCache:
-    return ChunkCache(shared_encoder(content).chunk)
+    """Ids of a chunk as native 32-bit integers, which join and move to Arrow without a copy each."""
+    encoder = shared_encoder(content)
+    return ChunkCache(lambda chunk: array("i", encoder.chunk(chunk)).tobytes())
 
 
 def encode(texts: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text",
@@ -31,8 +35,10 @@ def encode(texts: DataFrame, ranks: str, id_column: str = "doc_id", text_column:
         ids_of = _chunk_ids(content.value).__getitem__
 
         def apply(ids, values):
-            return ids, [list(chain.from_iterable(map(ids_of, CHUNKS.findall(v or ""))))
-                         for v in values]
+            data = [b"".join(map(ids_of, CHUNKS.findall(v or ""))) for v in values]
+            ends = pa.array(accumulate((len(d) // 4 for d in data), initial=0), pa.int32())
+            flat = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(data))])
+            return ids, pa.ListArray.from_arrays(ends, flat)
         return apply
 
     rows = texts.select(F.col(id_column).cast("long"), F.col(text_column))

@@ -37,7 +37,8 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable]], schema:
         for part in slices(batches, rows):
             columns = apply(*(column.to_pylist() for column in part.columns))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=f.type) for c, f in zip(columns, arrow, strict=True)],
+                [c if isinstance(c, pa.Array) else pa.array(c, type=f.type)
+                 for c, f in zip(columns, arrow, strict=True)],
                 schema=arrow)
 
     return df.mapInArrow(run, schema)

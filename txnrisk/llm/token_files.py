@@ -10,8 +10,10 @@ frames it wants; any Zstandard tool can also decompress the whole file.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnrisk.llm.bpe import CHUNKS, ChunkCache
+from txnrisk.llm.bpe import CHUNKS, PIECES, ChunkCache, shown_bytes
 from txnrisk.llm.texts import slices
 from txnrisk.session import new_work_dir
 
@@ -94,20 +96,30 @@ class TokenFile:
 class LibraryEncoder:
     """Ids from the tokenizers library, asked once for each distinct chunk of text.
 
-    Holds for byte-level BPE files, whose split pattern never crosses a chunk
-    boundary.  Texts with one of the file's added tokens go to the library whole.
+    Only byte-level BPE files whose split pattern is the usual one are taken
+    apart like this; it never crosses a chunk boundary.  With any other file,
+    and for texts with one of its added tokens, the library gets whole texts.
     """
 
     def __init__(self, content: bytes):
         self.tokenizer = Tokenizer.from_buffer(content)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.chunks = ChunkCache(self.whole)
+        steps = json.loads(content)
+        splits = steps.get("pre_tokenizer") or {}
+        self.separable = (steps.get("normalizer") is None and splits.get("type") == "ByteLevel"
+                          and splits.get("use_regex", True) and not splits.get("add_prefix_space"))
+        self.model, self.shown = self.tokenizer.model, shown_bytes()
+        self.chunks = ChunkCache(self.chunk)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def chunk(self, text: str) -> bytes:
+        pieces = (p.encode().decode("latin-1").translate(self.shown) for p in PIECES.findall(text))
+        return array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
+        if not self.separable or any(token in text for token in self.added):
             return self.whole(text)
         return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
 
