@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import byte_bpe, exact_topk, pii, token_counts, token_files
+from txnrisk.llm import (byte_bpe, decontamination, exact_topk, language_id, pii, simhash, token_counts,
+                          token_files)
 from txnrisk.sources.tables import read_table
 
 
@@ -63,3 +64,36 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     return exact_topk.top_k(read_table(spark, base_dir, "embeddings"), every=50, k=5)
+
+
+def in_held_out_fold(doc_id: Column) -> Column:
+    """A fixed quarter of the documents that the language model never learns from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def fit_languages(documents: DataFrame) -> language_id.Model:
+    """Language model of the labelled documents outside the held-out fold."""
+    return language_id.fit(documents.filter(~in_held_out_fold(F.col("doc_id"))))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, and whether it was held out from learning."""
+    documents = read_table(spark, base_dir, "documents")
+    found = language_id.identify(documents, fit_languages(documents))
+    return found.select("doc_id", in_held_out_fold(F.col("doc_id")).alias("held_out"),
+                        "lang_pred", "score", "spans")
+
+
+def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return decontamination.items_from_texts(read_table(spark, base_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.find_leaks(read_table(spark, base_dir, "documents"),
+                                      benchmark_items(spark, base_dir))

@@ -14,11 +14,10 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.texts import map_rows
+from txnrisk.llm.texts import map_rows, text_column
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -168,7 +167,7 @@ def redact(text: str) -> str:
     return "".join(out) + text[done:]
 
 
-def personal_data(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def personal_data(texts: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """Id, plainly written spans and all spans of every text, as arrays of (kind, start, end).
 
     Offsets are code points, ends exclusive.  A null text counts as empty.
@@ -182,14 +181,11 @@ def personal_data(texts: DataFrame, id_column: str = "doc_id", text_column: str
         return apply
 
     span = "array<struct<kind: string, start: int, end: int>>"
-    rows = texts.select(F.col(id_column).cast("long"), F.col(text_column))
+    rows = texts.select(F.col(id_column).cast("long"), F.col(column))
     return map_rows(rows, make, f"{id_column} long, plain_spans {span}, spans {span}")
 
 
-def redact_column(texts: DataFrame, text_column: str = "text") -> DataFrame:
+def redact_column(texts: DataFrame, column: str = "text") -> DataFrame:
     """``texts`` with personal data in one column replaced; null stays null, other columns as they are."""
-    @F.pandas_udf("string")
-    def clean(values: pd.Series) -> pd.Series:
-        return values.map(redact, na_action="ignore")
-
-    return texts.withColumn(text_column, clean(F.col(text_column)))
+    clean = text_column(F.col(column), lambda: lambda text: None if text is None else redact(text), "string")
+    return texts.withColumn(column, clean)

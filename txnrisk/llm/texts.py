@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -42,3 +44,14 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable]], schema:
                 schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def text_column(text: Column, make: Callable[[], Callable[[str | None], object]], returns: str) -> Column:
+    """A column computed from each text; ``make`` runs once per task, as in ``map_rows``."""
+    @F.pandas_udf(returns)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        apply = make()
+        for values in batches:
+            yield pd.Series([apply(v) for v in values])
+
+    return run(text)
