@@ -19,7 +19,7 @@ import json
 import re
 from bisect import bisect_right
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import regex
 
@@ -67,7 +67,7 @@ class PrefixTable:
         last, count, follows = self.last, self.count, self.encoder.follows
         rank, longest = self.encoder.ranks.get, self.encoder.longest
         for end in range(start + 1, len(data) + 1):
-            for begin in range(end - longest if end > longest else 0, end):
+            for begin in range(end - 1, end - longest - 1 if end > longest else -1, -1):
                 token = rank(data[begin:end])
                 if token is not None and follows[last[begin] << 32 | token]:
                     last.append(token)
@@ -127,17 +127,18 @@ class PrefixEncoder:
         self.token_of = {i: token for token, i in ranks.items()}
         self.length = {i: len(token) for token, i in ranks.items()}
         self.follows = _Follows(ranks, self.token_of)
-        self.pieces = ChunkCache(self.piece, CACHE_ENTRIES // 2)
 
-    def piece(self, text: str) -> tuple[int, ...]:
-        """Ids of one match of the split pattern."""
-        data = text.encode()
-        if data in self.ranks:
-            return (self.ranks[data],)
-        return tuple(PrefixTable(self, data).ids())
-
-    def chunk(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.pieces.__getitem__, PIECES.findall(text))))
+    def chunk(self, text: str) -> list[int]:
+        """Ids of a chunk: each match of the split pattern is encoded on its own."""
+        ids: list[int] = []
+        for piece in PIECES.findall(text):
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            if whole is None:
+                ids += PrefixTable(self, data).ids()
+            else:
+                ids.append(whole)
+        return ids
 
     def encode(self, text: str) -> list[int]:
         return [i for c in CHUNKS.findall(text) for i in self.chunk(c)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.bpe import CHUNKS, ChunkCache, shared_encoder
-from txnrisk.llm.texts import map_rows
+from txnrisk.llm.texts import map_rows, slices
 
 
 @lru_cache(maxsize=2)
@@ -51,12 +52,17 @@ def decode(tokens: DataFrame, ranks: str, id_column: str = "doc_id", ids: str =
     with open(ranks, "rb") as file:
         content = tokens.sparkSession.sparkContext.broadcast(file.read())
 
-    def make():
-        to_bytes = shared_encoder(content.value).decode
-
-        def apply(keys, values):
-            return keys, values, [None if v is None else to_bytes(v) for v in values]
-        return apply
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_of = shared_encoder(content.value).token_of.__getitem__
+        for part in slices(batches):
+            keys, values = part.columns
+            flat = values.flatten().to_numpy().tolist()
+            sizes = values.value_lengths().to_pylist()
+            ends = list(accumulate((n or 0 for n in sizes), initial=0))
+            data = [None if n is None else b"".join(map(token_of, flat[a:a + n]))
+                    for n, a in zip(sizes, ends)]
+            yield pa.RecordBatch.from_arrays([keys, values, pa.array(data, pa.binary())],
+                                             [id_column, ids, output])
 
     rows = tokens.select(F.col(id_column).cast("long"), F.col(ids))
-    return map_rows(rows, make, f"{id_column} long, {ids} array<int>, {output} binary")
+    return rows.mapInArrow(run, f"{id_column} long, {ids} array<int>, {output} binary")
