@@ -113,7 +113,7 @@ def test_long_texts_are_counted_in_parts(monkeypatch):
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(200, 200), (7, 3), (130, 100)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert dict(map(tuple, found)) == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 131), 100)}
+    assert dict(map(tuple, found)) == {**dict.fromkeys(range(1, 41), 0), **dict.fromkeys(range(101, 131), 100)}
 
 
 def test_leaks_need_question_and_answer(spark, monkeypatch):
