@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import (byte_bpe, decontamination, exact_topk, language_id, pii, simhash, token_counts,
-                          token_files)
+                          substring_dedup, suffix_dedup, token_files)
 from txnrisk.sources.tables import read_table
 
 
@@ -97,3 +97,15 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.find_leaks(read_table(spark, base_dir, "documents"),
                                       benchmark_items(spark, base_dir))
+
+
+def repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words left of every document without windows of 20 words that occurred earlier."""
+    found = substring_dedup.remove_repeats(read_table(spark, base_dir, "documents"), window_words=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes left of every document without strings of 100 bytes that occurred earlier."""
+    found = suffix_dedup.remove_repeats(read_table(spark, base_dir, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
