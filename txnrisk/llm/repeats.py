@@ -13,6 +13,7 @@ repeated window is missed; what is possibly repeated is then grouped exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +101,12 @@ def sketch_cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 
 def repeat_sketch(texts: DataFrame, symbols: Symbols, length: int, gram: int,
-                  sketch_bits: int = SKETCH_BITS) -> Broadcast[list[bytes]]:
-    """Count anchors in all texts; returns one bitmap per sketch row of counters of two or more.
+                  sketch_bits: int = SKETCH_BITS, crowd: int = 1 << 40) -> Broadcast[Sketch]:
+    """Count anchors in all texts; keep which counters reached two, and which passed ``crowd``.
 
     ``texts`` has the columns doc, version and text.  The bitmaps have a fixed
-    size of 2 ** sketch_bits bits each (15 bits at least), whatever the corpus.
+    size of 2 ** sketch_bits bits each (15 bits at least), whatever the corpus;
+    the crowded counters of the first row are at most anchors / crowd.
     """
     assert 15 <= sketch_bits <= 32
 
@@ -115,21 +117,36 @@ def repeat_sketch(texts: DataFrame, symbols: Symbols, length: int, gram: int,
                 cells, n = np.unique(sketch_cells(hashes, row, sketch_bits), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cells.astype(np.int64) + (row << sketch_bits)),
-                     pa.array(np.minimum(n, 2).astype(np.int32))], ["cell", "n"])
+                     pa.array(n.astype(np.int32))], ["cell", "n"])
 
     counters = texts.select("text").mapInArrow(count, "cell long, n int").groupBy("cell").agg(F.sum("n").alias("n"))
     place = F.col("cell") + 1  # Spark's bitmap buckets count from one
+    position = F.bitmap_bit_position(place)
     bitmaps = counters.filter("n >= 2").groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator()
-    sketch = [bytearray((1 << sketch_bits) // 8) for _ in _ROWS]
-    for bucket, bits in bitmaps:
+        .agg(F.bitmap_construct_agg(position), F.collect_list(F.when(F.col("n") > crowd, F.col("cell")))) \
+        .toLocalIterator()
+    rows, crowded = [bytearray((1 << sketch_bits) // 8) for _ in _ROWS], []
+    for bucket, bits, large in bitmaps:
         row, start = divmod((bucket - 1) * _BITMAP // 8, (1 << sketch_bits) // 8)
-        sketch[row][start:start + len(bits)] = bits
-    return texts.sparkSession.sparkContext.broadcast([bytes(row) for row in sketch])
+        rows[row][start:start + len(bits)] = bits
+        crowded += large if row == 0 else []
+    return texts.sparkSession.sparkContext.broadcast(Sketch([bytes(row) for row in rows], sorted(crowded)))
 
 
-def read_sketch(shared: Broadcast[list[bytes]]) -> list[np.ndarray]:
-    return [np.frombuffer(row, np.uint8) for row in shared.value]
+@dataclass
+class Sketch:
+    """Bitmaps of counters of two or more, and the crowded counters of the first row."""
+
+    bitmaps: list[bytes]
+    crowded: list[int]
+
+    def rows(self) -> list[np.ndarray]:
+        return [np.frombuffer(row, np.uint8) for row in self.bitmaps]
+
+    def is_crowded(self, anchors: np.ndarray) -> np.ndarray:
+        if not self.crowded:
+            return np.zeros(len(anchors), bool)
+        return np.isin(sketch_cells(anchors, 0, len(self.bitmaps[0]).bit_length() + 2), self.crowded)
 
 
 def documents(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -140,7 +157,7 @@ def documents(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     return texts.select(F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                        F.xxhash64(text).alias("version"), text.alias("text"))
+                        F.hash(text).alias("version"), text.alias("text"))
 
 
 def with_first_windows(texts: DataFrame, firsts: DataFrame) -> DataFrame:

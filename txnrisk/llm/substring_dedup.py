@@ -1,7 +1,7 @@
 """Remove word sequences that already occurred earlier in the corpus.
 
 A count-min sketch (see ``repeats``) leaves only windows of words that are
-possibly repeated.  These are grouped exactly by a 128-bit hash of their words,
+possibly repeated.  These are grouped exactly, by a 96-bit hash of their words,
 and the first occurrence of each is kept.
 """
 
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from txnrisk.llm.repeats import (SKETCH_BITS, Windows, documents, grams, later_windows, read_sketch,
-                                 repeat_sketch, with_first_windows)
+from txnrisk.llm.repeats import (SKETCH_BITS, Windows, documents, grams, later_windows, repeat_sketch,
+                                 with_first_windows)
 from txnrisk.llm.texts import slices
 
-# Second multiplier for the words of a window; with the first it makes 128 bits.
+# Second multiplier for the words of a window; half of that hash joins the first.
 _SECOND = 0xC2B2AE3D27D4EB4F
 
 
@@ -47,7 +47,7 @@ def remove_repeats(texts: DataFrame, window_words: int = 20, id_column: str = "d
     sketch = repeat_sketch(rows, word_hashes, window_words, gram, sketch_bits)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = read_sketch(sketch)
+        marks = sketch.value.rows()
         for part in slices(batches):
             windows = Windows([word_hashes(t) for t in part.column(2).to_pylist()], window_words, gram)
             at = np.flatnonzero(windows.possibly_repeated(marks))
@@ -59,17 +59,17 @@ def remove_repeats(texts: DataFrame, window_words: int = 20, id_column: str = "d
                 if len(at) else (None, at)
             owner, at, one, two = owner[first], at[first], one[first], two[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
+                [pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                  part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)),
                  pa.array((at - windows.offsets[owner]).astype(np.int32))],
                 ["one", "two", "doc", "version", "start"])
 
-    firsts = rows.mapInArrow(occurrences, "one long, two long, doc long, version long, start int") \
+    firsts = rows.mapInArrow(occurrences, "one long, two int, doc long, version int, start int") \
         .groupBy("one", "two").agg(F.min(F.struct("doc", "version", "start")).alias("first")) \
         .select("first.*", (F.col("first.start") + 1).alias("stop"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = read_sketch(sketch)
+        marks = sketch.value.rows()
         for part in slices(batches):
             values = part.column(1).to_pylist()
             windows = Windows([word_hashes(t) for t in values], window_words, gram)
