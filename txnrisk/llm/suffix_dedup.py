@@ -18,19 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from txnrisk.llm.repeats import (SKETCH_BITS, Windows, documents, later_windows, read_sketch, repeat_sketch,
+from txnrisk.llm.repeats import (SKETCH_BITS, Windows, documents, grams, later_windows, repeat_sketch,
                                  with_first_windows)
 from txnrisk.llm.texts import slices
-from txnrisk.session import new_work_dir
 
-# Bytes whose suffixes are ordered together, and stretches of one anchor beyond
+# Bytes whose suffixes are ordered together, and occurrences of one anchor beyond
 # which each string is dealt out on its own.
-BUFFER_BYTES, GROUP_ROWS = 1 << 22, 100_000
+BUFFER_BYTES, GROUP_ROWS = 1 << 20, 100_000
 
 
 def _gram(length: int) -> int:
-    return max(1, length * 2 // 5)
+    return max(1, length // 4)
 
 
 def byte_hashes(text: str) -> np.ndarray:
@@ -41,20 +41,24 @@ def byte_hashes(text: str) -> np.ndarray:
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def prefix_ranks(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4 ... and ``length`` bytes; ends sort first.
+def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of all suffixes by their first ``length`` bytes; ends sort before any byte.
 
-    The rank for a doubled width comes from the pair of ranks at its two halves.
+    The first seven bytes fit one integer.  After that, the rank for a doubled
+    width comes from the pair of ranks at its two halves.
     """
-    ranks, width = {1: data.astype(np.int64) + 1}, 1
+    n, width = len(data), min(7, length)
+    padded = np.concatenate([data.astype(np.int64) + 1, np.zeros(width, np.int64)])
+    rank = np.zeros(n, np.int64)
+    for i in range(width):
+        rank = rank << 9 | padded[i:i + n]
+    rank = np.unique(rank, return_inverse=True)[1] + 1
     while width < length:
         step = min(width, length - width)
-        now = ranks[width]
-        later = np.concatenate([now[step:], np.zeros(min(step, len(now)), np.int64)])
-        _, joined = np.unique(now * (int(now.max(initial=0)) + 1) + later, return_inverse=True)
+        later = np.concatenate([rank[step:], np.zeros(min(step, n), np.int64)])
+        rank = np.unique(rank * (n + 2) + later, return_inverse=True)[1] + 1
         width += step
-        ranks[width] = joined + 1
-    return ranks
+    return rank
 
 
 def previous_equal(rank: np.ndarray) -> np.ndarray:
@@ -73,7 +77,7 @@ def previous_equal(rank: np.ndarray) -> np.ndarray:
 def longest_previous_factors(data: bytes, most: int) -> np.ndarray:
     """Length of each position's longest previous factor, counted up to ``most``."""
     values = np.frombuffer(data, np.uint8)
-    order = np.argsort(prefix_ranks(values, most)[most], kind="stable").tolist()
+    order = np.argsort(prefix_ranks(values, most), kind="stable").tolist()
     before, after, stack = {}, {}, []
     for position in order:  # nearest smaller positions on both sides, as for a skyline
         while stack and stack[-1] > position:
@@ -101,35 +105,44 @@ def remove_repeats(texts: DataFrame, length: int = 100, id_column: str = "doc_id
     bytes; rows that share only their id are ordered by a hash of the text; rows
     without an id come last and return a null id.
     """
-    spark = texts.sparkSession
     rows = documents(texts, id_column, text_column)
     gram = _gram(length)
-    sketch = repeat_sketch(rows, byte_hashes, length, gram, sketch_bits)
+    sketch = repeat_sketch(rows, byte_hashes, length, gram, sketch_bits, group_rows)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of possibly repeated strings with one anchor, with the text they span."""
-        marks = read_sketch(sketch)
+        """Runs of possibly repeated strings with one anchor, with the text they span.
+
+        Of equal stretches only the first can hold anything new, so a task gives
+        each once, or again where it meets an earlier place.  Strings with a
+        crowded anchor go each on its own, under its own hash.
+        """
+        marks, seen = sketch.value.rows(), {}
         for part in slices(batches):
             data = [t.encode() for t in part.column(2).to_pylist()]
             windows = Windows([_BYTE_VALUES[np.frombuffer(d, np.uint8)] for d in data], length, gram)
-            found, anchors = windows.possibly_repeated(marks), windows.anchors
-            goes_on = np.concatenate([[False], found[1:] & found[:-1] & (anchors[1:] == anchors[:-1])])
+            found = windows.possibly_repeated(marks)
+            alone = found & sketch.value.is_crowded(windows.anchors)
+            anchors = np.where(alone, grams(windows.symbols, length)[:len(alone)], windows.anchors)
+            goes_on = np.concatenate([[False], found[1:] & found[:-1] & ~alone[1:] & ~alone[:-1]
+                                      & (anchors[1:] == anchors[:-1])])[:len(found)]
             first = np.flatnonzero(found & ~goes_on)
-            last = np.flatnonzero(found & ~np.concatenate([goes_on[1:], [False]]))
+            last = np.flatnonzero(found & ~np.concatenate([goes_on[1:], [False]])[:len(found)])
             owner = np.searchsorted(windows.offsets, first, side="right") - 1
             start, stop = first - windows.offsets[owner], last - windows.offsets[owner] + 1
-            pieces = [data[o][a:b + length - 1] for o, a, b in zip(owner.tolist(), start.tolist(), stop.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors[first].view(np.int64)), pa.array(pieces, pa.binary()),
-                 part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)),
-                 pa.array(start.astype(np.int32))], ["anchor", "bytes", "doc", "version", "start"])
-
-    # Copies of a stretch are equal; only its first occurrence can hold anything new.
-    stored = new_work_dir(spark, "repeated-stretches")
-    rows.mapInArrow(stretches, "anchor long, bytes binary, doc long, version long, start int") \
-        .groupBy("anchor", "bytes").agg(F.min(F.struct("doc", "version", "start")).alias("at")) \
-        .select("anchor", "bytes", "at.*").write.parquet(stored)
-    distinct = spark.read.parquet(stored)
+            docs, versions = part.column(0).to_pylist(), part.column(1).to_pylist()
+            out = []
+            for o, a, b, anchor in zip(owner.tolist(), start.tolist(), stop.tolist(),
+                                       anchors[first].view(np.int64).tolist()):
+                piece, at = data[o][a:b + length - 1], (docs[o], versions[o], a)
+                key = xxh3_128_digest(piece)
+                if key not in seen or at < seen[key]:
+                    seen[key] = at
+                    out.append((anchor, piece, *at))
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.int64(), pa.int32(),
+                                                                pa.int32()))],
+                    ["anchor", "bytes", "doc", "version", "start"])
 
     def new_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ranges of strings without an earlier occurrence among the stretches of their anchor."""
@@ -145,27 +158,12 @@ def remove_repeats(texts: DataFrame, length: int = 100, id_column: str = "doc_id
         if held:
             yield _new_ranges(held, length)
 
-    def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 64):
-            out = [(piece[i:i + length], doc, version, start + i)
-                   for _, piece, doc, version, start in zip(*(c.to_pylist() for c in part.columns))
-                   for i in range(len(piece) - length + 1)]
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.binary(), pa.int64(), pa.int64(), pa.int32()))],
-                    ["bytes", "doc", "version", "start"])
-
-    large = distinct.groupBy("anchor").count().filter(F.col("count") > group_rows).select("anchor")
-    found = "doc long, version long, start int, stop int"
-    firsts = distinct.join(large, "anchor", "left_anti").repartition("anchor") \
-        .sortWithinPartitions("anchor", "doc", "version", "start").mapInArrow(new_strings, found)
-    apart = distinct.join(large, "anchor", "left_semi") \
-        .mapInArrow(single_strings, "bytes binary, doc long, version long, start int") \
-        .groupBy("bytes").agg(F.min(F.struct("doc", "version", "start")).alias("at")) \
-        .select("at.*", (F.col("at.start") + 1).alias("stop"))
+    firsts = rows.mapInArrow(stretches, "anchor long, bytes binary, doc long, version int, start int") \
+        .repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(new_strings, "doc long, version int, start int, stop int")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = read_sketch(sketch)
+        marks = sketch.value.rows()
         for part in slices(batches):
             data = [np.frombuffer(t.encode(), np.uint8) for t in part.column(1).to_pylist()]
             windows = Windows([_BYTE_VALUES[d] for d in data], length, gram)
@@ -178,26 +176,30 @@ def remove_repeats(texts: DataFrame, length: int = 100, id_column: str = "doc_id
                  pa.array([d[~m].tobytes() for d, m in zip(data, masks)], pa.binary())],
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_first_windows(rows, firsts.union(apart)).mapInArrow(
+    return with_first_windows(rows, firsts).mapInArrow(
         keep, "doc long, n_bytes long, n_removed long, n_spans long, kept binary") \
         .select(F.nullif("doc", F.lit((1 << 63) - 1)).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def _new_ranges(held: list[tuple], length: int) -> pa.RecordBatch:
-    """Suffix order over stretches (anchor, bytes, doc, version, start), by place in the corpus."""
+    """Strings that occur nowhere earlier in some stretches (anchor, bytes, doc, version, start).
+
+    The stretches are laid out by their place in the corpus, so that an earlier
+    position in the buffer is an earlier place.
+    """
     held.sort(key=lambda row: row[2:])
     data = np.frombuffer(b"".join(row[1] for row in held), np.uint8)
     sizes = np.array([len(row[1]) for row in held])
     ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(held)), sizes)
     whole = np.arange(len(data)) + length <= ends[owner]  # strings that don't run into the next stretch
-    rank = np.where(whole, prefix_ranks(data, length)[length], -np.arange(len(data)))
+    rank = np.where(whole, prefix_ranks(data, length), -np.arange(len(data)))
     new = whole & (previous_equal(rank) < 0)
-    first = np.flatnonzero(new & ~np.concatenate([[False], new[:-1] & (owner[1:] == owner[:-1])]))
-    last = np.flatnonzero(new & ~np.concatenate([new[1:] & (owner[1:] == owner[:-1]), [False]]))
+    same = np.concatenate([[False], new[1:] & new[:-1] & (owner[1:] == owner[:-1])])
+    first, last = np.flatnonzero(new & ~same), np.flatnonzero(new & ~np.concatenate([same[1:], [False]]))
     row, begin = owner[first], (ends - sizes)[owner[first]]
-    starts = np.array([r[4] for r in held])[row]
+    doc, version, start = (np.array([r[i] for r in held])[row] for i in (2, 3, 4))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.array([r[2] for r in held], np.int64)[row]), pa.array(np.array([r[3] for r in held], np.int64)[row]),
-         pa.array((starts + first - begin).astype(np.int32)), pa.array((starts + last - begin + 1).astype(np.int32))],
+        [pa.array(doc, pa.int64()), pa.array(version.astype(np.int32)),
+         pa.array((start + first - begin).astype(np.int32)), pa.array((start + last - begin + 1).astype(np.int32))],
         ["doc", "version", "start", "stop"])
