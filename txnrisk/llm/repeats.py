@@ -152,12 +152,14 @@ class Sketch:
 def documents(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Columns doc, version and text.
 
-    ``version`` tells apart rows that share an id but not their text.  Rows
+    ``version`` tells apart rows that share an id but not their text; it is zero
+    where no id is shared, which spares four bytes in every shuffled row.  Rows
     without an id come after all others.
     """
+    doc = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("doc")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    return texts.select(F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                        F.hash(text).alias("version"), text.alias("text"))
+    unique = texts.select(doc).groupBy("doc").count().filter("count > 1").isEmpty()
+    return texts.select(doc, (F.lit(0) if unique else F.hash(text)).alias("version"), text.alias("text"))
 
 
 def with_first_windows(texts: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ _SECOND = 0xC2B2AE3D27D4EB4F
 
 
 def _gram(window_words: int) -> int:
-    return max(1, window_words * 2 // 5)
+    return max(1, window_words * 3 // 10)
 
 
 def word_hashes(text: str) -> np.ndarray:
