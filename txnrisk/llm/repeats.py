@@ -47,6 +47,12 @@ def grams(symbols: np.ndarray, size: int, multiplier: int = _COMBINE) -> np.ndar
     return pairs
 
 
+def anchor_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Well-mixed hashes of all runs of ``size`` symbols, of which anchors are the smallest."""
+    mixed = grams(symbols, size)
+    return mixed ^ mixed >> np.uint64(29)
+
+
 def sliding(values: np.ndarray, width: int, smaller: np.ufunc) -> np.ndarray:
     """Minimum or maximum of every run of ``width`` values."""
     size = 1
@@ -66,8 +72,7 @@ class Windows:
         self.symbols = np.concatenate([*texts, np.zeros(length, np.uint64)])
         ends = np.repeat(self.offsets[1:], self.sizes)
         self.valid = np.arange(len(ends)) + length <= ends
-        mixed = grams(self.symbols, gram)
-        self.grams = mixed ^ mixed >> np.uint64(29)
+        self.grams = anchor_hashes(self.symbols, gram)
         self.width = length - gram + 1
         self.anchors = sliding(self.grams, self.width, np.minimum)[:len(ends)]
 

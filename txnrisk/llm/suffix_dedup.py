@@ -12,6 +12,7 @@ each task orders the suffixes of its own stretches.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from txnrisk.llm.repeats import (SKETCH_BITS, Windows, documents, grams, later_windows, repeat_sketch,
-                                 with_first_windows)
+from txnrisk.llm.repeats import (SKETCH_BITS, Windows, anchor_hashes, documents, grams, later_windows,
+                                 repeat_sketch, with_first_windows)
 from txnrisk.llm.texts import slices
 
 # Bytes whose suffixes are ordered together, and occurrences of one anchor beyond
@@ -185,21 +186,46 @@ def _new_ranges(held: list[tuple], length: int) -> pa.RecordBatch:
     """Strings that occur nowhere earlier in some stretches (anchor, bytes, doc, version, start).
 
     The stretches are laid out by their place in the corpus, so that an earlier
-    position in the buffer is an earlier place.
+    position in the buffer is an earlier place.  Copies of a stretch hold nothing
+    new.  A stretch whose anchor occurs at one place only has no equal strings,
+    and needs no order.
     """
     held.sort(key=lambda row: row[2:])
-    data = np.frombuffer(b"".join(row[1] for row in held), np.uint8)
-    sizes = np.array([len(row[1]) for row in held])
-    ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(held)), sizes)
-    whole = np.arange(len(data)) + length <= ends[owner]  # strings that don't run into the next stretch
-    rank = np.where(whole, prefix_ranks(data, length), -np.arange(len(data)))
-    new = whole & (previous_equal(rank) < 0)
-    same = np.concatenate([[False], new[1:] & new[:-1] & (owner[1:] == owner[:-1])])
-    first, last = np.flatnonzero(new & ~same), np.flatnonzero(new & ~np.concatenate([same[1:], [False]]))
-    row, begin = owner[first], (ends - sizes)[owner[first]]
-    doc, version, start = (np.array([r[i] for r in held])[row] for i in (2, 3, 4))
+    distinct: dict[bytes, tuple] = {}
+    for row in held:
+        distinct.setdefault(row[1], row)
+    held = list(distinct.values())
+    places = _anchor_places(held, _gram(length))
+    total = Counter()
+    for row, n in zip(held, places):
+        total[row[0]] += n
+    out = [(*row[2:], row[4] + len(row[1]) - length + 1) for row in held if total[row[0]] <= 1]
+    held = [row for row in held if total[row[0]] > 1]
+    if held:
+        data = np.frombuffer(b"".join(row[1] for row in held), np.uint8)
+        sizes = np.array([len(row[1]) for row in held])
+        ends = np.cumsum(sizes)
+        owner = np.repeat(np.arange(len(held)), sizes)
+        whole = np.arange(len(data)) + length <= ends[owner]  # strings that don't run into the next stretch
+        rank = np.where(whole, prefix_ranks(data, length), -np.arange(len(data)))
+        new = whole & (previous_equal(rank) < 0)
+        same = np.concatenate([[False], new[1:] & new[:-1] & (owner[1:] == owner[:-1])])
+        first, last = np.flatnonzero(new & ~same), np.flatnonzero(new & ~np.concatenate([same[1:], [False]]))
+        for row, a, b in zip(owner[first].tolist(), first.tolist(), last.tolist()):
+            _, _, doc, version, start = held[row]
+            shift = start - int(ends[row] - sizes[row])
+            out.append((doc, version, shift + a, shift + b + 1))
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc, pa.int64()), pa.array(version.astype(np.int32)),
-         pa.array((start + first - begin).astype(np.int32)), pa.array((start + last - begin + 1).astype(np.int32))],
+        [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
         ["doc", "version", "start", "stop"])
+
+
+def _anchor_places(held: list[tuple], gram: int) -> list[int]:
+    """At how many places of each stretch its anchor occurs, but one at least."""
+    sizes = np.array([len(row[1]) for row in held])
+    data = np.frombuffer(b"".join(row[1] for row in held), np.uint8)
+    hashes = anchor_hashes(_BYTE_VALUES[data], gram)
+    anchors = np.repeat(np.array([row[0] for row in held], np.int64).view(np.uint64), sizes)[:len(hashes)]
+    starts = np.cumsum(sizes) - sizes
+    counts = np.add.reduceat(np.append(hashes == anchors, np.zeros(gram, bool)), starts, dtype=np.int64)
+    return np.maximum(counts, 1).tolist()
