@@ -97,10 +97,12 @@ def test_state_table_merge_is_idempotent_and_order_free(spark, tmp_path):
     df = spark.createDataFrame(log_rows(), "txn_id long, amt double, is_fraud int, ingested_at timestamp")
     expected = sorted(current_transactions(df, df.columns).collect())
     late, early = df.filter(F.hour("ingested_at") >= 5), df.filter(F.hour("ingested_at") < 5)
-    table = CurrentStateTable(spark, str(tmp_path / "state"), n_buckets=4)
-    changed, _ = table.merge(late)
-    assert changed.count() == 2
+    table = CurrentStateTable(spark, str(tmp_path / "state"))
+    table.merge(late)
     table.merge(early)        # older versions arrive after newer ones
     table.merge(late)         # and a batch is replayed
-    got = sorted(table.read().select(*df.columns).collect())
-    assert got == sorted(r for r in expected)
+    assert sorted(table.read().select(*df.columns).collect()) == expected
+    table.compact()
+    assert spark.read.parquet(f"{table.path}/{table._generation()}").count() == len(expected)
+    table.merge(early)
+    assert sorted(table.read().select(*df.columns).collect()) == expected

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions.money import MONEY
@@ -67,3 +68,55 @@ def test_card_velocity_counts_late_rows_in_the_rows_they_precede(spark, tmp_path
     assert rows[5]["n_prev_24h"] == 2 and float(rows[5]["amt_prev_24h"]) == 50.5
     # tid 4 (hour 30) counts the late tid 5 (hour 10) and tid 6 (hour 12), not tids 1 and 2.
     assert rows[4]["n_prev_24h"] == 2
+
+
+class Stopped(Exception):
+    """Stands for a lost Spark driver."""
+
+
+@pytest.mark.parametrize("step", ["PaymentDays.read", "replace_days"])
+def test_a_stop_between_two_steps_loses_no_payment(spark, tmp_path, monkeypatch, step):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "job")
+    stage(spark, DELIVERIES, src)
+    owner, name = (J.PaymentDays, "read") if "." in step else (J, step)
+    whole, calls = getattr(owner, name), []
+
+    def stops_in_second_batch(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise Stopped
+        return whole(*args)
+
+    monkeypatch.setattr(owner, name, stops_in_second_batch)
+    with pytest.raises(Exception, match="Stopped"):
+        J.run_hourly_fraud_monitor(spark, src, work)
+    got = J.run_hourly_fraud_monitor(spark, src, work)
+    expected = J.hourly_counts(truth(spark, DELIVERIES).withColumn("day", J.day_of())).drop("day")
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_a_payment_moved_to_another_day_leaves_its_old_one(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "job")
+    moves = [[txn(1, 11, 0, 20.0, 0, 0)], [txn(1, 11, 48, 20.0, 0, 5)], [txn(1, 11, 0, 20.0, 0, 0)]]
+    stage(spark, moves, src)
+    rows = J.run_hourly_fraud_monitor(spark, src, work).collect()
+    assert [(r["hour_start"], r["n_txn"]) for r in rows] == [(T0 + dt.timedelta(hours=48), 1)]
+
+
+def test_alerts_wait_for_their_payment_and_survive_rescores_and_a_restart(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "job")
+
+    def score(tid, value, hour, model="lr_balanced_v3"):
+        return (tid, model, value, U0 + dt.timedelta(hours=hour))
+
+    def deliver(i, rows):
+        spark.createDataFrame(rows, J.TXN_SCORES_SCHEMA).coalesce(1).write.parquet(f"{src}/{i}")
+
+    log = spark.createDataFrame([txn(1, 11, 0, 20.0, 0, 0), txn(1, 11, 0, 15.0, 0, 9)], J.CARD_TXN_SCHEMA)
+    deliver(0, [score(1, 0.9, 1), score(1, 0.95, 1), score(2, 0.99, 1), score(3, 0.5, 1), score(1, 1.0, 0, "other")])
+    alerts = J.run_alert_feed(spark, src, log, work).collect()
+    assert [(r["txn_id"], r["score"], r["amt"]) for r in alerts] == [(1, 0.95, 15.0)]
+    deliver(1, [score(1, 0.99, 5), score(2, 0.86, 7), score(4, float("nan"), 1), score(4, None, 2)])
+    log = log.union(spark.createDataFrame([txn(2, 22, 3, 8.0, 1, 20)], J.CARD_TXN_SCHEMA))
+    alerts = J.run_alert_feed(spark, src, log, work).collect()
+    assert sorted((r["txn_id"], r["score"]) for r in alerts) == [(1, 0.95), (2, 0.99)]

@@ -1,15 +1,14 @@
 """Structured Streaming jobs over the ingest log and the score feed.
 
 Each job reads a folder of Parquet files as a stream and handles every
-micro-batch in ``foreachBatch``.  State lives in tables under the job's
-working folder, and every step of a batch is idempotent, so a restart from
-the stream checkpoint that replays a batch gives the same tables:
+micro-batch in ``foreachBatch``.  A job may stop at any point: the restarted
+stream replays the batch, and every step then gives the same tables.
 
-* ``current``  -- the current version of every transaction (:class:`CurrentStateTable`);
-* ``by_day``   -- the same current rows partitioned by payment day, so a
-  batch only rereads the days it touches;
-* outputs      -- recomputed for the touched days only and written with
-  dynamic partition overwrite, i.e. updated in place.
+* State is only ever appended to (:class:`CurrentStateTable`,
+  :class:`PaymentDays`); reading resolves it to current versions.
+* Outputs are updated in place, one payment day at a time.  The days to
+  recompute follow from the keys of the batch, not from what the state did not
+  hold yet, so a replay recomputes them too.
 
 Late rows are simply rows whose payment day is old; the day they touch is
 recomputed, so counts stay exact however late a row arrives.
@@ -17,13 +16,15 @@ recomputed, so counts stay exact however late a row arrives.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.functions.money import MONEY, money_sum_if
 from txnrisk.operators.card_history import DAY, trailing_counts
-from txnrisk.session import path_exists
+from txnrisk.session import checkpoint_root, stored_table
 from txnrisk.sources.tables import current_transactions, usable_score
 from txnrisk.streaming.state_table import CurrentStateTable
 
@@ -51,45 +52,61 @@ def day_of(ts: str = "trans_date_trans_time"):
     return F.to_date(F.col(ts))
 
 
-class DayIndex:
-    """Current rows partitioned by payment day."""
+class PaymentDays:
+    """Current versions of transactions, found by payment day.
+
+    Every day that any version of a transaction names gets the newest version,
+    so a few days can be resolved without reading the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: list[str]):
+        self.spark, self.path = spark, path
+        self.columns = [*columns, "ingested_at"]
+        types = dict(c.split() for c in CARD_TXN_SCHEMA.split(", "))
+        self.ddl = ", ".join(f"{c} {types[c]}" for c in self.columns) + ", day date, month string"
+
+    def merge(self, batch: DataFrame) -> list[date]:
+        """Append the batch; return the payment days it touches."""
+        incoming = batch.select(*self.columns, day_of().alias("day"))
+        known = stored_table(self.spark, self.path, self.ddl).drop("month") \
+            .join(incoming.select("txn_id"), "txn_id", "left_semi")
+        versions = incoming.unionByName(known)
+        rows = versions.select("txn_id", "day").distinct() \
+            .join(current_transactions(versions, self.columns), "txn_id").checkpoint()
+        rows.withColumn("month", month_of("day")).write.mode("append").partitionBy("month").parquet(self.path)
+        return [r["day"] for r in rows.select("day").distinct().collect()]
 
-    def __init__(self, spark: SparkSession, path: str, columns):
-        self.spark, self.path, self.columns = spark, path, list(columns)
+    def read(self, days: list[date]) -> DataFrame:
+        """Current rows paid on ``days``, with their day."""
+        months = sorted({f"m{d:%Y-%m}" for d in days})
+        rows = stored_table(self.spark, self.path, self.ddl).filter(F.col("month").isin(months) & F.col("day").isin(days))
+        return current_transactions(rows, self.columns).withColumn("day", day_of()).filter(F.col("day").isin(days))
 
-    def read_days(self, days: DataFrame) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], CARD_TXN_SCHEMA).select(*self.columns) \
-                .withColumn("day", day_of())
-        return self.spark.read.parquet(self.path).join(F.broadcast(days), "day")
 
-    def update(self, changed: DataFrame, replaced: DataFrame) -> DataFrame:
-        """Swap changed transactions into their days; returns the touched days."""
-        # changed and replaced come from checkpoints, so the day set survives the rewrite.
-        touched = changed.select(day_of().alias("day")).union(replaced.select(day_of().alias("day"))) \
-            .distinct()
-        stored = self.read_days(touched)
-        kept = stored.join(changed.select("txn_id"), "txn_id", "left_anti")
-        fresh = changed.select(*self.columns).withColumn("day", day_of())
-        rows = kept.select(*self.columns, "day").unionByName(fresh).checkpoint(eager=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.path))
-        return touched
+def month_of(day: str):
+    # The letter keeps partition discovery from reading the label as a date.
+    return F.concat(F.lit("m"), F.date_format(day, "yyyy-MM"))
 
 
-def _state(spark, work_dir):
-    return CurrentStateTable(spark, f"{work_dir}/current")
+def replace_days(rows: DataFrame, days: list[date], path: str) -> None:
+    """Put ``rows`` in the place of what ``path`` holds for ``days``.
+
+    A day that is left without rows gets one row of nulls, which readers skip.
+    """
+    touched = rows.sparkSession.createDataFrame([(d,) for d in days], "day date")
+    touched.join(rows, "day", "left").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("day").parquet(path)
 
 
 def run_current_state(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Upsert every micro-batch of the log into the current-state table; return the table."""
-    table = _state(spark, work_dir)
+    table = CurrentStateTable(spark, f"{work_dir}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
 
     _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA), handle, f"{work_dir}/_stream")
-    return table.read()
+    return table.read() if table.exists() else spark.createDataFrame([], CARD_TXN_SCHEMA)
 
 
 HOURLY_COLUMNS = ["txn_id", "trans_date_trans_time", "amt", "is_fraud"]
@@ -104,56 +121,55 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
         money_sum_if(fraud, "amt").cast(MONEY).alias("fraud_amt"))
 
 
+HOURLY_SCHEMA = ("hour_start timestamp_ntz, n_txn bigint, n_labelled bigint, n_fraud bigint, "
+                 "fraud_amt decimal(18,2), day date")
+
+
 def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Hourly payments, labelled rows, frauds and fraud amount by payment hour, kept in place."""
-    table = _state(spark, work_dir)
-    index = DayIndex(spark, f"{work_dir}/by_day", HOURLY_COLUMNS)
+    checkpoint_root(spark)
+    payments = PaymentDays(spark, f"{work_dir}/by_day", HOURLY_COLUMNS)
     out_path = f"{work_dir}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed, replaced = table.merge(batch)
-        touched = index.update(changed, replaced)
-        hourly_counts(index.read_days(touched)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out_path)
+        days = payments.merge(batch)
+        replace_days(hourly_counts(payments.read(days)), days, out_path)
 
     _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA), handle, f"{work_dir}/_stream")
-    if not path_exists(spark, out_path):
-        return spark.createDataFrame([], "hour_start timestamp_ntz, n_txn bigint, n_labelled bigint, "
-                                         "n_fraud bigint, fraud_amt decimal(18,2)")
-    return spark.read.parquet(out_path).drop("day")
+    return stored_table(spark, out_path, HOURLY_SCHEMA).filter("hour_start is not null").drop("day")
 
 
 VELOCITY_COLUMNS = ["txn_id", "cc_num", "trans_date_trans_time", "amt"]
+VELOCITY_SCHEMA = ("txn_id bigint, cc_num bigint, trans_date_trans_time timestamp_ntz, n_prev_24h bigint, "
+                   "amt_prev_24h decimal(18,2), day date")
 
 
 def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Per-card 24-hour count and spend before each payment, kept up to date as rows stream in.
 
     A changed payment on day d can alter counts of rows on d and d + 1, so
-    those days are recomputed from the day index with d - 1 as context.
+    those days are recomputed, with the day before each as context.
     """
-    table = _state(spark, work_dir)
-    index = DayIndex(spark, f"{work_dir}/by_day", VELOCITY_COLUMNS)
+    checkpoint_root(spark)
+    payments = PaymentDays(spark, f"{work_dir}/by_day", VELOCITY_COLUMNS)
     out_path = f"{work_dir}/velocity"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed, replaced = table.merge(batch)
-        touched = index.update(changed, replaced)
-        targets = touched.union(touched.select(F.date_add("day", 1).alias("day"))).distinct()
-        reads = targets.union(targets.select(F.date_sub("day", 1).alias("day"))).distinct()
-        rows = index.read_days(reads)
+        touched = payments.merge(batch)
+        targets = sorted({d + timedelta(days=i) for d in touched for i in (0, 1)})
+        rows = payments.read(sorted({d - timedelta(days=i) for d in targets for i in (0, 1)}))
         counted = trailing_counts(rows, {"n_prev_24h": DAY}, sums={"amt_prev_24h": ("amt", DAY)})
-        result = counted.join(F.broadcast(targets), "day").select(
-            "txn_id", "cc_num", "trans_date_trans_time", F.col("n_prev_24h").cast("bigint"),
-            "amt_prev_24h", "day")
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day").parquet(out_path)
+        replace_days(counted.filter(F.col("day").isin(targets)).select(
+            "txn_id", "cc_num", "trans_date_trans_time", "n_prev_24h", "amt_prev_24h", "day"), targets, out_path)
 
     _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA), handle, f"{work_dir}/_stream")
-    return spark.read.parquet(out_path).drop("day")
+    return stored_table(spark, out_path, VELOCITY_SCHEMA).filter("txn_id is not null").drop("day")
 
 
 ALERT_THRESHOLD = 0.85
+QUALIFYING_SCHEMA = "txn_id bigint, score double, scored_at timestamp"
+ALERT_SCHEMA = ("txn_id bigint, cc_num bigint, amt double, trans_date_trans_time timestamp_ntz, "
+                "score double, scored_at timestamp")
 
 
 def run_alert_feed(spark: SparkSession, score_source_dir: str, card_txn: DataFrame, work_dir: str,
@@ -162,36 +178,24 @@ def run_alert_feed(spark: SparkSession, score_source_dir: str, card_txn: DataFra
 
     The first qualifying score of a transaction (earliest scored_at, then the
     higher score) raises its alert; later rescores never add or change one.
-    Qualifying scores whose transaction is not yet known wait in a pending
-    table and are retried on every batch.  Alerts are appended only for
-    transactions not already alerted, so a replayed batch adds nothing.
+    Qualifying scores are kept, so one whose transaction is not yet known is
+    tried again with every batch.  Both tables are only appended to, and alerts
+    only for transactions without one, so a replayed batch adds none.
     """
-    alerts_path, pending_path = f"{work_dir}/alerts", f"{work_dir}/pending"
-    details = current_transactions(card_txn, ["cc_num", "amt", "trans_date_trans_time"])
-
-    def first_per_txn(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("txn_id").agg(
-            F.min(F.struct(F.col("scored_at"), (-F.col("score")).alias("neg"), F.col("score"))).alias("b"))
-        return best.select("txn_id", F.col("b.score").alias("score"), F.col("b.scored_at").alias("scored_at"))
+    alerts_path, qualifying_path = f"{work_dir}/alerts", f"{work_dir}/qualifying"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        qualifying = batch.filter((F.col("model_id") == model_id) & usable_score()
-                                  & (F.col("score") >= F.lit(threshold))).select("txn_id", "score", "scored_at")
-        if path_exists(spark, pending_path):
-            qualifying = qualifying.unionByName(spark.read.parquet(pending_path))
-        candidates = first_per_txn(qualifying)
-        if path_exists(spark, alerts_path):
-            candidates = candidates.join(spark.read.parquet(alerts_path).select("txn_id"), "txn_id", "left_anti")
-        candidates = candidates.checkpoint(eager=True)
-        matched = candidates.join(details, "txn_id")
-        new_alerts = matched.select("txn_id", "cc_num", "amt", "trans_date_trans_time", "score", "scored_at")
-        new_alerts.write.mode("append").parquet(alerts_path)
-        waiting = candidates.join(details.select("txn_id"), "txn_id", "left_anti")
-        waiting.write.mode("overwrite").parquet(pending_path)
+        batch.filter((F.col("model_id") == model_id) & usable_score() & (F.col("score") >= F.lit(threshold))) \
+            .select("txn_id", "score", "scored_at").write.mode("append").parquet(qualifying_path)
+        first = stored_table(spark, qualifying_path, QUALIFYING_SCHEMA) \
+            .join(stored_table(spark, alerts_path, ALERT_SCHEMA), "txn_id", "left_anti") \
+            .groupBy("txn_id").agg(F.min_by("score", F.struct("scored_at", -F.col("score"))).alias("score"),
+                                   F.min("scored_at").alias("scored_at"))
+        # Only the versions of candidates are resolved, not the whole log.
+        details = current_transactions(card_txn.join(first, "txn_id", "left_semi"),
+                                       ["cc_num", "amt", "trans_date_trans_time"])
+        first.join(details, "txn_id").select("txn_id", "cc_num", "amt", "trans_date_trans_time", "score", "scored_at") \
+            .write.mode("append").parquet(alerts_path)
 
     _run(file_stream(spark, score_source_dir, TXN_SCORES_SCHEMA), handle, f"{work_dir}/_stream")
-    if not path_exists(spark, alerts_path):
-        return spark.createDataFrame([], "txn_id bigint, cc_num bigint, amt double, "
-                                         "trans_date_trans_time timestamp_ntz, score double, scored_at timestamp")
-    return spark.read.parquet(alerts_path)
-
+    return stored_table(spark, alerts_path, ALERT_SCHEMA)

@@ -1,115 +1,52 @@
-"""A current-state table maintained by merging batches of versioned rows.
-
-Rows are versioned by ``ingested_at``; the table keeps, per key, the row
-with the greatest version.  Merging is idempotent (re-merging a batch
-changes nothing) and order-free (an older version never replaces a newer
-one), so a stream can restart from its checkpoint and replay a batch.
-
-Layout: the table is partitioned into cells of (period, bucket).  The period
-is the payment month of the key's first stored version and the bucket a
-hash of the key; both stay fixed for the key's life, so every version of a
-key lives in one cell.  A merge
-
-1. scans only the key and cell columns of the table (a column-pruned
-   index read) to find the cells that already hold incoming keys;
-2. reads just those cells plus the cells of new keys (partition pruning);
-3. rewrites them with dynamic partition overwrite.
-
-New payments land in recent months, and late rows and label corrections
-touch a few (month, bucket) cells each, so a batch rewrites a bounded slice
-of the table instead of all of it.  The merged cells are cut from their
-lineage with a reliable ``checkpoint()`` before they are written back, so the
-write never reads the files it replaces.
+"""A current-state table that takes in batches of versioned rows by appending them.
+
+Rows are versioned by ``ingested_at``.  A merge appends the newest row that the
+batch holds for each key, and reading keeps the row with the greatest version.
+A merge therefore costs as much as its batch, however large the table is, and
+stored rows are never rewritten: a job may stop at any point without losing
+any, a replayed batch only adds copies that reading drops, and an older version
+never replaces a newer one.
+
+Superseded rows pile up until ``compact`` writes the current rows into a new
+generation of the table.  A generation counts once it is complete; older ones
+stay until the owner of the folder deletes them.  One writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.session import checkpoint_root, path_exists
+from txnrisk.session import complete_folders
 from txnrisk.sources.tables import current_transactions
 
-PERIOD = "_period"
-BUCKET = "_bucket"
-LAYOUT = (PERIOD, BUCKET)
+FIRST_GENERATION = "000000"
 
 
 class CurrentStateTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "txn_id",
-                 version: str = "ingested_at", n_buckets: int = 8,
-                 period_source: str = "trans_date_trans_time"):
-        self.spark, self.path, self.key, self.version = spark, path, key, version
-        self.n_buckets, self.period_source = n_buckets, period_source
-        checkpoint_root(spark)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _generation(self) -> str:
+        return max(complete_folders(self.spark, self.path), default=FIRST_GENERATION)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return bool(complete_folders(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(*LAYOUT)
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
-
-    def _period(self, df: DataFrame):
-        if self.period_source in df.columns:
-            # The letter keeps partition discovery from reading the label as a date.
-            return F.coalesce(F.concat(F.lit("m"), F.date_format(F.col(self.period_source), "yyyy-MM")),
-                              F.lit("none"))
-        return F.lit("all")
-
-    def _latest(self, df: DataFrame) -> DataFrame:
-        cols = list(df.columns)
-        if self.key == "txn_id" and self.version == "ingested_at":
-            return current_transactions(df.select(*cols), cols)
-        packed = F.struct(F.col(self.version), *[F.col(c) for c in cols if c not in (self.key, self.version)])
-        latest = df.groupBy(self.key).agg(F.max(packed).alias("_v"))
-        return latest.select(*[F.col(self.key) if c == self.key else F.col(f"_v.{c}").alias(c) for c in cols])
-
-    def merge(self, batch: DataFrame, track_changes: bool = True) -> tuple[DataFrame, DataFrame] | None:
-        """Merge a batch.
-
-        With ``track_changes`` returns (new current rows that changed, the rows
-        they replaced); both derive from checkpoints only, so they stay valid
-        after the table is rewritten.  Without it returns None and skips
-        that work.
-        """
-        spark = self.spark
-        incoming = self._latest(batch)
-        columns = incoming.columns
-        fresh_cell = incoming.select(self.key, self._period(incoming).alias(PERIOD),
-                                     self._bucket().alias(BUCKET))
-        if self.exists():
-            index = spark.read.parquet(self.path).select(self.key, *LAYOUT)
-            hits = index.join(incoming.select(self.key), self.key, "left_semi").distinct()
-            # A key keeps the cell of its first stored version; new keys get their own.
-            cell = fresh_cell.join(hits.withColumnRenamed(PERIOD, "_kept").drop(BUCKET), self.key, "left") \
-                .select(self.key, F.coalesce("_kept", PERIOD).alias(PERIOD), BUCKET)
-            cells = cell.select(*LAYOUT).distinct()
-            # The touched cells: at most periods x buckets labels reach the Spark driver.
-            labels = [f"{r[PERIOD]}/{r[BUCKET]}" for r in cells.collect()]
-            label = F.concat_ws("/", F.col(PERIOD), F.col(BUCKET).cast("string"))
-            stored = spark.read.parquet(self.path).filter(label.isin(labels))
-            placed = incoming.join(cell, self.key)
-            # The winning version carries its cell, which is the key's only cell.
-            merged = self._latest(stored.unionByName(placed))
-            old = stored.join(incoming.select(self.key), self.key, "left_semi").select(*columns)
-        else:
-            merged = incoming.join(fresh_cell, self.key)
-            old = None
-        merged = merged.select(*columns, *LAYOUT).checkpoint(eager=True)
-        changed = replaced = None
-        if track_changes:
-            old = (old if old is not None else incoming.limit(0)).checkpoint(eager=True)
-            changed = merged.join(incoming.select(self.key, self.version), [self.key, self.version], "left_semi") \
-                .join(old.select(self.key, self.version), [self.key, self.version], "left_anti")
-            # Small and used several times downstream, so it is materialized once.
-            changed = changed.select(*columns).checkpoint(eager=True)
-            replaced = old.join(changed.select(self.key), self.key, "left_semi")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*LAYOUT).parquet(self.path))
-        return (changed, replaced) if track_changes else None
+        """One row per txn_id: its newest version."""
+        rows = self.spark.read.parquet(f"{self.path}/{self._generation()}")
+        return current_transactions(rows, rows.columns)
+
+    def merge(self, batch: DataFrame) -> None:
+        current_transactions(batch, batch.columns).write.mode("append").parquet(f"{self.path}/{self._generation()}")
+
+    def compact(self) -> None:
+        """Start a generation that holds the current rows only."""
+        number = int(self._generation()[:len(FIRST_GENERATION)]) + 1
+        self.read().write.parquet(f"{self.path}/{number:06d}-{uuid.uuid4().hex}")
 
 
 def merge_in_batches(table: CurrentStateTable, log: DataFrame, batch_of) -> DataFrame:
@@ -120,11 +57,10 @@ def merge_in_batches(table: CurrentStateTable, log: DataFrame, batch_of) -> Data
     ranges reach the Spark driver.
     """
     labelled = log.withColumn("_batch", batch_of)
-    v = table.version
-    bounds = labelled.groupBy("_batch").agg(F.min(v).alias("lo"), F.max(v).alias("hi")).orderBy("_batch")
+    version = F.col("ingested_at")
+    bounds = labelled.groupBy("_batch").agg(F.min(version).alias("lo"), F.max(version).alias("hi")).orderBy("_batch")
     for r in bounds.collect():
         # The version range is pushed to the scan, so a batch skips row groups outside it.
-        rows = labelled.filter(F.col(v).between(F.lit(r["lo"]), F.lit(r["hi"]))
-                               & (F.col("_batch") == F.lit(r["_batch"])))
-        table.merge(rows.drop("_batch"), track_changes=False)
+        rows = labelled.filter(version.between(F.lit(r["lo"]), F.lit(r["hi"])) & (F.col("_batch") == F.lit(r["_batch"])))
+        table.merge(rows.drop("_batch"))
     return table.read()
