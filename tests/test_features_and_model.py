@@ -63,12 +63,35 @@ def test_vocabulary_alignment(spark):
     assert [tuple(r) for r in aligned.collect()] == [(1, 0, 0), (0, 0, 1), (0, 0, 0), (0, 0, 0)]
 
 
-def test_constant_feature_scales_to_zero(spark):
-    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, k double")
+def test_scaling_of_numbers_and_indicators(spark):
+    df = spark.createDataFrame([(1.0, 5.0, "a"), (2.0, 5.0, "b"), (3.0, 5.0, "a"), (4.0, 5.0, None)],
+                               "x double, k double, category string")
     sc = fm.learn_scaling(df, ["x", "k"])
-    assert sc.scales[1] == 1.0 and sc.stds[0] == pytest.approx(np.std([1, 2, 3]))
-    z = df.select(*[c.alias(n) for n, c in fm.standardized(df, sc).items()]).collect()
-    assert all(r["k"] == 0.0 for r in z)
+    assert sc.names == ["x", "k", "cat_a", "cat_b"] and sc.vocabulary == ["a", "b"]
+    columns = [[1, 2, 3, 4], [5] * 4, [1, 0, 1, 0], [0, 1, 0, 0]]
+    assert sc.means == pytest.approx([np.mean(c) for c in columns])
+    assert sc.stds == pytest.approx([np.std(c) for c in columns])
+    assert sc.scales[1] == 1.0
+
+
+def test_names_that_differ_in_case_stay_apart(spark):
+    df = spark.createDataFrame([("home",), ("HOME",)], "category string")
+    own = df.select(*[c.alias(n) for n, c in fm.one_hot(df, ["HOME", "home"]).items()])
+    rows = fm.align_features(own, ["cat_home", "cat_x", "cat_HOME"]).collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 0), (0, 0, 1)]
+
+
+@pytest.mark.parametrize("others", [0, 6000])
+def test_model_tells_categories_apart_that_differ_in_case(spark, others):
+    rows = [("home", i % 10 == 0) for i in range(200)] + [("HOME", i % 10 != 0) for i in range(200)] \
+        + [(f"c{i}", i % 2 == 0) for i in range(others)]
+    df = spark.createDataFrame([(float(i % 7), c, int(y)) for i, (c, y) in enumerate(rows)],
+                               "x double, category string, is_fraud int")
+    model = M.fit_logistic(df, ["x"], tol=1e-8)
+    assert len(model.vocabulary) == others + 2
+    new = spark.createDataFrame([(3.0, "home"), (3.0, "HOME"), (3.0, "unseen"), (3.0, None)], "x double, category string")
+    low, high, unseen, null = [r[0] for r in new.select(model.score()).collect()]
+    assert low < 0.3 < 0.7 < high and low < unseen < high and unseen == null
 
 
 def newton(Z, y, w, iters=100):
@@ -98,9 +121,8 @@ def test_fit_matches_newton_and_round_trips(spark, tmp_path):
     rows = [(float(a), float(b), str(c), int(d)) for a, b, c, d in zip(x1, x2, cat, y)]
     df = spark.createDataFrame(rows, "x1 double, x2 double, category string, is_fraud int")
     vocab = fm.learn_vocabulary(df)
-    mat = df.select("x1", "x2", "is_fraud", *[c.alias(k) for k, c in fm.one_hot(df, vocab).items()])
     names = ["x1", "x2"] + [fm.indicator_name(v) for v in vocab]
-    model = M.fit_logistic(mat, vocab, names)
+    model = M.fit_logistic(df, ["x1", "x2"])
     X = np.column_stack([x1, x2] + [(cat == v).astype(float) for v in vocab])
     sd = X.std(0)
     sd[sd == 0] = 1
@@ -113,8 +135,8 @@ def test_fit_matches_newton_and_round_trips(spark, tmp_path):
     M.save_model(spark, model, path)
     again = M.load_model(spark, path)
     assert again.vocabulary == vocab and again.coefficients == model.coefficients
-    s1 = mat.select(model.score().alias("s")).collect()
-    s2 = mat.select(again.score().alias("s")).collect()
+    s1 = df.select(model.score().alias("s")).collect()
+    s2 = df.select(again.score().alias("s")).collect()
     assert s1 == s2
     p = 1 / (1 + np.exp(-(np.hstack([Z, np.ones((n, 1))]) @ beta)))
     assert np.abs(np.array([r["s"] for r in s1]) - p).max() < 1e-5
@@ -123,6 +145,6 @@ def test_fit_matches_newton_and_round_trips(spark, tmp_path):
 
 
 def test_single_class_training_is_rejected(spark):
-    df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, is_fraud int")
+    df = spark.createDataFrame([(1.0, "a", 0), (2.0, "a", 0)], "x double, category string, is_fraud int")
     with pytest.raises(ValueError):
-        M.fit_logistic(df, [], ["x"])
+        M.fit_logistic(df, ["x"])

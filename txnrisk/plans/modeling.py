@@ -57,23 +57,26 @@ def customer_age_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ training data
 
 class Splits:
-    """Current model-ready rows of both periods, resolved once and persisted."""
+    """Model-ready rows of an earlier and a later period, with their numeric features."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, extra=()):
-        cur = current_rows(spark, base_dir, list(dict.fromkeys([*fm.FEATURE_SOURCE_COLUMNS, *extra])))
-        self.current = cur
-        ready = cur.filter(fm.model_ready(cur))
-        self.train = ready.filter(schema.is_train())
-        self.test = ready.filter(schema.is_test())
-        self.vocabulary = fm.learn_vocabulary(self.train)
+    def __init__(self, train: DataFrame, test: DataFrame):
+        self.train = fm.with_numeric_features(train.filter(fm.model_ready(train)))
+        self.test = fm.with_numeric_features(test.filter(fm.model_ready(test)))
 
-    def matrix(self, rows: DataFrame, keep=("txn_id", "amt", "is_fraud")) -> DataFrame:
-        return fm.feature_matrix(rows, self.vocabulary, keep)
 
+def stored_current_rows(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
+    """Current rows with the columns a model needs, stored so that its many passes resolve the log once."""
+    path = new_work_dir(spark, "model-rows")
+    current_rows(spark, base_dir, [*fm.FEATURE_SOURCE_COLUMNS, *extra]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def split_by_time(current: DataFrame) -> Splits:
+    return Splits(current.filter(schema.is_train()), current.filter(schema.is_test()))
 
-def category_vocabulary_list(spark: SparkSession, base_dir: str) -> list[str]:
-    cur = current_rows(spark, base_dir, ["trans_date_trans_time", "category"])
-    return fm.learn_vocabulary(cur.filter(schema.is_train()))
+
+def stored_splits(spark: SparkSession, base_dir: str) -> Splits:
+    return split_by_time(stored_current_rows(spark, base_dir))
 
 
 def category_one_hot_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,64 +88,56 @@ def category_one_hot_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def align_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split features built with the test split's own categories, forced onto training columns."""
-    s = Splits(spark, base_dir)
-    train_cols = fm.feature_names(s.vocabulary)
-    test_vocab = fm.learn_vocabulary(s.current.filter(schema.is_test()))
-    test_fm = fm.feature_matrix(s.test, test_vocab, ["txn_id"])
-    return fm.align_features(test_fm, train_cols, ["txn_id"])
+    current = stored_current_rows(spark, base_dir)
+    s = split_by_time(current)
+    test_vocabulary = fm.learn_vocabulary(current.filter(schema.is_test()))
+    return fm.align_features(fm.feature_matrix(s.test, test_vocabulary, ["txn_id"]),
+                             fm.feature_names(fm.learn_vocabulary(s.train)), ["txn_id"])
 
 
 def feature_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model input for every model-ready current row of both periods."""
-    s = Splits(spark, base_dir)
-    ready = s.current.filter(fm.model_ready(s.current)).withColumn("split", schema.split_label())
-    return fm.feature_matrix(ready, s.vocabulary, ["txn_id", "split", "is_fraud"])
+    current = stored_current_rows(spark, base_dir)
+    ready = current.filter(fm.model_ready(current)).withColumn("split", schema.split_label())
+    return fm.feature_matrix(ready, fm.learn_vocabulary(split_by_time(current).train), ["txn_id", "split", "is_fraud"])
 
 
 def standardization_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = Splits(spark, base_dir)
-    names = fm.feature_names(s.vocabulary)
-    scaling = fm.learn_scaling(s.matrix(s.train), names)
-    return fm.scaling_frame(spark, scaling)
+    return fm.scaling_frame(spark, fm.learn_scaling(stored_splits(spark, base_dir).train))
 
 
 def class_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fm.class_weights(Splits(spark, base_dir).train)
-
-
-def fit_champion(s: Splits, extra_features=()) -> M.LogisticModel:
-    names = fm.feature_names(s.vocabulary) + list(extra_features)
-    keep = ("txn_id", "amt", "is_fraud", *extra_features)
-    return M.fit_logistic(s.matrix(s.train, keep), s.vocabulary, names)
+    return fm.class_weights(split_by_time(current_rows(spark, base_dir, fm.FEATURE_SOURCE_COLUMNS)).train)
 
 
 def fit_logistic_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fit_champion(Splits(spark, base_dir)).coefficient_frame(spark)
+    return M.fit_logistic(stored_splits(spark, base_dir).train).coefficient_frame(spark)
 
 
 def top_coefficients_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.top_coefficients(fit_champion(Splits(spark, base_dir)), spark)
+    return M.top_coefficients(M.fit_logistic(stored_splits(spark, base_dir).train), spark)
 
 
-def score_test(s: Splits, model: M.LogisticModel, extra_features=()) -> DataFrame:
-    keep = ("txn_id", "amt", "is_fraud", *extra_features)
-    return s.matrix(s.test, keep).select("txn_id", "amt", "is_fraud", model.score().alias("score"))
+def score_rows(rows: DataFrame, model: M.LogisticModel, keys=("txn_id",)) -> DataFrame:
+    return rows.select(*keys, "amt", "is_fraud", model.score().alias("score"))
 
 
 def train_score_export(spark: SparkSession, base_dir: str, out_dir: str | None = None):
     """Fit on the train split, score the test split and write the score table.
 
-    Returns (scores, split_summary, path): scores keyed by txn_id, the class
-    balance of both splits, and the folder of the headed CSV score table.
+    Returns (scores, balance, path): scores keyed by txn_id, the class balance
+    of both splits (also written, to ``balance`` beside the scores), and the
+    folder that holds the headed CSV score table in ``scores``.
     """
     from txnrisk.operators.profiles import split_summary
     from txnrisk.sources.csv_files import write_score_table
-    s = Splits(spark, base_dir)
-    model = fit_champion(s)
-    scores = score_test(s, model)
+    current = stored_current_rows(spark, base_dir)
+    s = split_by_time(current)
+    scores = score_rows(s.test, M.fit_logistic(s.train))
     path = out_dir or new_work_dir(spark, "scores")
-    write_score_table(scores, path)
-    return scores, split_summary(s.current), path
+    write_score_table(scores, f"{path}/scores")
+    split_summary(current).write.parquet(f"{path}/balance")
+    return scores, spark.read.parquet(f"{path}/balance"), path
 
 
 def train_score_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,20 +158,24 @@ def evaluation_row(scored: DataFrame, n_label="n_test") -> DataFrame:
         "optimal_threshold", "optimal_cost", "baseline_cost", "reduction_pct")
 
 
-def out_of_time_evaluation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Learn on the earlier period, score the later one, persist the scores, then decide.
+def out_of_time(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Learn on ``train``, score ``test``, store the scores, then decide on them.
 
-    The score table is written as a table in the shared working folder and
-    read back, so the decision step never recomputes the model and its
-    lineage is cut at the hand-off.
+    Both frames hold transactions, from the stored tables or from exported
+    files.  The scores are read back from the shared working folder, so the
+    decision never recomputes the model.
     """
-    s = Splits(spark, base_dir)
-    model = fit_champion(s)
-    scores = score_test(s, model)
+    spark = train.sparkSession
+    s = Splits(train, test)
     path = new_work_dir(spark, "oot-scores")
-    scores.write.mode("errorifexists").parquet(path)
-    persisted = spark.read.parquet(path)
-    return evaluation_row(persisted)
+    score_rows(s.test, M.fit_logistic(s.train), keys=()).write.parquet(path)
+    return evaluation_row(spark.read.parquet(path))
+
+
+def out_of_time_evaluation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn on the earlier period of the stored payments and judge the model on the later one."""
+    current = stored_current_rows(spark, base_dir)
+    return out_of_time(current.filter(schema.is_train()), current.filter(schema.is_test()))
 
 
 def _model_summary(scored: DataFrame, label: str) -> DataFrame:
@@ -191,46 +190,33 @@ def _model_summary(scored: DataFrame, label: str) -> DataFrame:
 
 def velocity_challenger_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base model against one with per-card trailing counts, both priced on the test split."""
-    s = Splits(spark, base_dir, extra=["cc_num"])
-    counts = trailing_counts(s.current.select("txn_id", "cc_num", "trans_date_trans_time"),
-                             VELOCITY_WINDOWS).select("txn_id", *VELOCITY_WINDOWS)
-    base_model = fit_champion(s)
-    base_scores = score_test(s, base_model)
-    v = Splits.__new__(Splits)
-    v.current, v.vocabulary = s.current, s.vocabulary
-    v.train = s.train.join(counts, "txn_id")
-    v.test = s.test.join(counts, "txn_id")
-    vel_model = fit_champion(v, list(VELOCITY_WINDOWS))
-    vel_scores = score_test(v, vel_model, list(VELOCITY_WINDOWS))
-    return _model_summary(base_scores, "base").unionByName(_model_summary(vel_scores, "velocity"))
+    current = stored_current_rows(spark, base_dir, ["cc_num"])
+    counts = trailing_counts(current.select("txn_id", "cc_num", "trans_date_trans_time"), VELOCITY_WINDOWS)
+    path = new_work_dir(spark, "velocity-rows")
+    current.join(counts.select("txn_id", *VELOCITY_WINDOWS), "txn_id").write.parquet(path)
+    s = split_by_time(spark.read.parquet(path))
+    base = score_rows(s.test, M.fit_logistic(s.train))
+    velocity = score_rows(s.test, M.fit_logistic(s.train, [*schema.NUMERIC_FEATURES, *VELOCITY_WINDOWS]))
+    return _model_summary(base, "base").unionByName(_model_summary(velocity, "velocity"))
 
 
 def gbt_challenger_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A class-weighted boosted-tree challenger on the same features, compared in dollars."""
     from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    s = Splits(spark, base_dir)
-    names = fm.feature_names(s.vocabulary)
-    lr = fit_champion(s)
-    weights = lr.class_weights
-    w = F.when(F.col("is_fraud") == 1, F.lit(weights[1])).otherwise(F.lit(weights[0]))
-    cols = [f"f{i}" for i in range(len(names))]
-
-    def prep(rows):
-        m = s.matrix(rows)
-        return VectorAssembler(inputCols=cols, outputCol="features").transform(
-            m.select("txn_id", "amt", "is_fraud", w.alias("w"),
-                     F.col("is_fraud").cast("double").alias("label"),
-                     *[F.col(f"`{n}`").cast("double").alias(c) for n, c in zip(names, cols)]))
-
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", maxIter=50,
-                        maxDepth=4, stepSize=0.1, seed=7)
-    fitted = gbt.fit(prep(s.train))
-    g_scores = fitted.transform(prep(s.test)).select(
+    s = stored_splits(spark, base_dir)
+    logistic = M.fit_logistic(s.train)
+
+    def prepare(rows):
+        vectors = fm.with_vector(rows, [F.col(n) for n in schema.NUMERIC_FEATURES], logistic.vocabulary)
+        return vectors.select("txn_id", "amt", "is_fraud", "features", M.class_weight(logistic.class_weights).alias("w"),
+                              F.col("is_fraud").cast("double").alias("label"))
+
+    fitted = GBTClassifier(weightCol="w", maxIter=50, maxDepth=4, stepSize=0.1, seed=7).fit(prepare(s.train))
+    trees = fitted.transform(prepare(s.test)).select(
         "txn_id", "amt", "is_fraud", vector_to_array("probability")[1].alias("score"))
-    return _model_summary(score_test(s, lr), "logistic").unionByName(_model_summary(g_scores, "gbt"))
+    return _model_summary(score_rows(s.test, logistic), "logistic").unionByName(_model_summary(trees, "gbt"))
 
 
 # ------------------------------------------------------------------ drift

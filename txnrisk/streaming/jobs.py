@@ -73,7 +73,7 @@ class PaymentDays:
         versions = incoming.unionByName(known)
         rows = versions.select("txn_id", "day").distinct() \
             .join(current_transactions(versions, self.columns), "txn_id").checkpoint()
-        rows.withColumn("month", month_of("day")).write.mode("append").partitionBy("month").parquet(self.path)
+        rows.withColumn("month", month_of("day")).hint("rebalance", F.col("month")).write.mode("append").partitionBy("month").parquet(self.path)
         return [r["day"] for r in rows.select("day").distinct().collect()]
 
     def read(self, days: list[date]) -> DataFrame:
@@ -94,7 +94,8 @@ def replace_days(rows: DataFrame, days: list[date], path: str) -> None:
     A day that is left without rows gets one row of nulls, which readers skip.
     """
     touched = rows.sparkSession.createDataFrame([(d,) for d in days], "day date")
-    touched.join(rows, "day", "left").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    touched.join(rows, "day", "left").hint("rebalance", F.col("day")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("day").parquet(path)
 
 
