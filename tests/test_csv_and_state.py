@@ -46,6 +46,8 @@ def test_tokenizer_handles_quotes_and_rejects_bad_lines(spark):
 def test_strict_read_fails_on_malformed_and_passes_clean(spark):
     ok = csv_lines.strict_transactions(lines_frame(spark, [HEADER, GOOD])).collect()
     assert len(ok) == 1 and ok[0]["row_id"] == 7
+    no_city = csv_lines.strict_transactions(lines_frame(spark, [HEADER, GOOD.replace(",Town,", ",,")])).first()
+    assert no_city["city"] is None and no_city["state"] == "TX"
     with pytest.raises(PySparkException):
         csv_lines.strict_transactions(lines_frame(spark, [HEADER, GOOD, ""])).collect()
     with pytest.raises(PySparkException):

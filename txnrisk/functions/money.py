@@ -41,17 +41,9 @@ def ratio_round_half_away(num: Column, den: Column, digits: int) -> Column:
     Null when den is 0 or null.
     """
     scale = 10 ** digits
-    a = F.abs(num).cast("bigint") * F.lit(scale)
-    d = den.cast("bigint")
-    top = a * 2 + d
-    q = ((top - F.pmod(top, d * 2)) / (d * 2)).cast("bigint")
-    out = (F.signum(num) * q / F.lit(float(scale))).cast("double")
-    return F.when(den > 0, out)
-
-
-def decimal_round_half_away(value: Column, digits: int) -> Column:
-    """Round an exact decimal half away from zero and return a double."""
-    return F.round(value, digits).cast("double")
+    top = F.abs(num).cast("decimal(38,0)") * F.lit(2 * scale) + den
+    q = F.call_function("div", top, den.cast("decimal(38,0)") * F.lit(2))
+    return F.when(den > 0, (F.signum(num) * q / F.lit(float(scale))).cast("double"))
 
 
 def bankers_dollars(value: Column) -> Column:

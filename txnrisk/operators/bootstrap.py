@@ -17,22 +17,21 @@ from pyspark.sql import functions as F
 from txnrisk import schema
 from txnrisk.operators.costs import N_GRID, exact_total, grid_level, grid_threshold
 
-POISSON_MAX = 12   # P(Poisson(1) > 12) is below 1e-9
-
 
 def poisson_one(u: Column) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform u in [0, 1)."""
-    cdf, p, expr = 0.0, math.exp(-1.0), None
-    for k in range(POISSON_MAX):
+    """Inverse-CDF Poisson(1) draw from a uniform u in [0, 1), for every k that a double can tell apart."""
+    cdf, p, k = math.exp(-1.0), math.exp(-1.0), 0
+    draw = F.when(u < F.lit(cdf), F.lit(0))
+    while cdf + p / (k + 1) > cdf:
+        k += 1
+        p /= k
         cdf += p
-        expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
-        p = p / (k + 1)
-    return expr.otherwise(F.lit(POISSON_MAX))
+        draw = draw.when(u < F.lit(cdf), F.lit(k))
+    return draw.otherwise(F.lit(k + 1))
 
 
 def uniform(*cols: Column) -> Column:
-    h = F.xxhash64(*cols)
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
+    return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
 def bootstrap_cost_interval(scored: DataFrame, replicates: int = 200, seed: int = 20240,
@@ -42,8 +41,11 @@ def bootstrap_cost_interval(scored: DataFrame, replicates: int = 200, seed: int
 
     In each replicate the threshold is re-chosen on that replicate (least
     rounded cost, lowest threshold on ties), as the decision itself would be.
+    The baseline must be a grid threshold, as rows are counted per grid step.
     """
-    base_i = int(round(baseline * schema.GRID_DENOMINATOR))
+    base_i = round(baseline * schema.GRID_DENOMINATOR)
+    if not math.isclose(base_i, baseline * schema.GRID_DENOMINATOR) or not 1 <= base_i <= N_GRID:
+        raise ValueError(f"baseline {baseline} is not a threshold of the grid")
     b = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b")
     expanded = scored.select("txn_id", "amt", "is_fraud", grid_level(F.col("score")).alias("level"), b)
     w = poisson_one(uniform(F.col("txn_id"), F.col("b"), F.lit(seed)))
@@ -76,6 +78,3 @@ def bootstrap_cost_interval(scored: DataFrame, replicates: int = 200, seed: int
         F.percentile("saving_pct", hi).alias("saving_pct_high"),
         F.mode("t").alias("modal_threshold"),
     )
-
-
-

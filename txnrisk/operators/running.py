@@ -65,8 +65,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, measures:
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 
-    The one-row side is broadcast and matched on a constant key, so this is a
-    map-side hash join whose build side is a single row.
+    The other side of the join is a single row, which is broadcast; Spark may
+    run it as a nested loop over that one row.
     """
     left = df.withColumn("_one", F.lit(1))
     right = one_row.withColumn("_one", F.lit(1))

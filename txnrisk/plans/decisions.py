@@ -154,9 +154,9 @@ def cost_threshold_report(spark: SparkSession, scored: DataFrame, scenarios: Dat
     Returns (table, summary, sensitivity).  The table is the 19-row sweep at
     15 dollars per false alarm with the cheapest row marked; it is written
     as one CSV in threshold order with the money headers ending in ``_$``.
+    ``scored`` needs amt, is_fraud and score only, as in a handed-off score table.
     """
     from txnrisk.sources.csv_files import write_threshold_table
-    scored = scored.select("txn_id", "amt", "is_fraud", "score")
     sweep = costs.mark_optimal(costs.threshold_sweep(scored), "total_cost_usd")
     write_threshold_table(sweep.drop("is_optimal"), f"{out_dir}/threshold_table")
     summary = costs.cost_reduction(scored)

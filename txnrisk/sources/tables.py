@@ -13,9 +13,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, TimestampNTZType, TimestampType
 
 from txnrisk import schema
 
+FIXED_WIDTH = (DateType, DoubleType, IntegerType, LongType, TimestampNTZType, TimestampType)
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -43,12 +46,18 @@ def current_transactions(log: DataFrame, columns: Iterable[str] | None = None) -
     ``columns`` limits the carried columns (txn_id and ingested_at are always
     kept), so the scan reads only what the caller needs.  Output columns keep
     the log's order.
+
+    Values of fixed width are taken one by one, which lets Spark aggregate by
+    hash; a text among them makes it sort, and then one struct is compared.
     """
     wanted = list(schema.CARD_TXN_COLUMNS if columns is None else columns)
     keep = [c for c in log.columns if c in wanted and c not in ("txn_id", "ingested_at")]
+    order = [c for c in log.columns if c in ("txn_id", "ingested_at") or c in keep]
+    if all(isinstance(log.schema[c].dataType, FIXED_WIDTH) for c in keep):
+        return log.groupBy("txn_id").agg(
+            F.max("ingested_at").alias("ingested_at"), *[F.max_by(c, "ingested_at").alias(c) for c in keep]).select(*order)
     packed = F.struct(F.col("ingested_at"), *[F.col(c) for c in keep])
     latest = log.groupBy("txn_id").agg(F.max(packed).alias("_v"))
-    order = [c for c in log.columns if c == "txn_id" or c == "ingested_at" or c in keep]
     return latest.select(*[F.col("txn_id") if c == "txn_id" else F.col(f"_v.{c}").alias(c)
                            for c in order])
 
