@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk import schema
-from txnrisk.operators.costs import N_GRID, exact_total, grid_level, grid_threshold
+from txnrisk.operators.costs import GRID, exact_total, grid_level
 
 
 def poisson_one(u: Column) -> Column:
@@ -43,22 +43,22 @@ def bootstrap_cost_interval(scored: DataFrame, replicates: int = 200, seed: int
     rounded cost, lowest threshold on ties), as the decision itself would be.
     The baseline must be a grid threshold, as rows are counted per grid step.
     """
-    base_i = round(baseline * schema.GRID_DENOMINATOR)
-    if not math.isclose(base_i, baseline * schema.GRID_DENOMINATOR) or not 1 <= base_i <= N_GRID:
+    base_i = next((i for i, t in enumerate(GRID, 1) if math.isclose(t, baseline)), None)
+    if base_i is None:
         raise ValueError(f"baseline {baseline} is not a threshold of the grid")
     b = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b")
     expanded = scored.select("txn_id", "amt", "is_fraud", grid_level(F.col("score")).alias("level"), b)
     w = poisson_one(uniform(F.col("txn_id"), F.col("b"), F.lit(seed)))
     buckets = expanded.withColumn("w", w).filter(F.col("w") > 0).groupBy("b", "level", "is_fraud").agg(
         F.sum("w").alias("n"), F.sum(F.col("amt").cast("decimal(18,2)") * F.col("w")).alias("amt_sum"))
-    idx = buckets.select("*", F.explode(F.sequence(F.lit(1), F.lit(N_GRID))).alias("i"))
+    idx = buckets.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(GRID)))).alias("i"))
     flagged = F.col("level") >= F.col("i")
     sweep = idx.groupBy("b", "i").agg(
         F.coalesce(F.sum(F.when((F.col("is_fraud") == 1) & ~flagged, F.col("amt_sum"))), F.lit(0))
         .cast("decimal(28,2)").alias("missed_amt"),
         F.coalesce(F.sum(F.when((F.col("is_fraud") == 0) & flagged, F.col("n"))), F.lit(0))
         .cast("bigint").alias("false_positives"))
-    costs = sweep.select("b", "i", grid_threshold(F.col("i")).alias("threshold"),
+    costs = sweep.select("b", "i", F.element_at(F.array(*map(F.lit, GRID)), F.col("i")).alias("threshold"),
                          exact_total(fp_cost).alias("exact"))
     rounded = costs.withColumn("rounded", F.bround("exact", 0))
     per = rounded.groupBy("b").agg(

@@ -1,23 +1,24 @@
 """Per-card history features: trailing-window counts, amount z-scores, first-seen merchants, bursts.
 
 One fleet card can hold a large share of all rows, so no operator here
-partitions a window by card alone.  Each card's timeline is cut into
-fixed time chunks:
+gathers the rows of a card.  What a row needs to know about its card depends
+only on the card and the moment of payment:
 
-* trailing windows no longer than a chunk only need the row's own chunk and
-  the previous one, so rows are copied once into the next chunk as read-only
-  context and the window is partitioned by (card, chunk);
-* running totals over a card's whole history add per-chunk offsets (a small
-  per-(card, chunk) table) to a running sum inside the chunk.
+* rows are first summed up per (card, moment), before anything is shuffled;
+* each card's timeline is cut into chunks of fixed length, so that a window
+  sees at most one row per second of a chunk (two for trailing windows, which
+  also read the previous chunk), however many rows the card has;
+* totals over a card's whole history add the totals of earlier chunks;
+* the result is joined back to the rows by card and moment.
 
-Work per task is then bounded by one card-week, not by one card.
+A row without a card or a time has no history: its counts are 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.money import MONEY
@@ -38,6 +39,17 @@ def epoch_micros(ts: str = "trans_date_trans_time"):
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {ts})")
 
 
+def _join_moments(rows: DataFrame, moments: DataFrame, key: str, ts: str, names: Sequence[str]) -> DataFrame:
+    """Adds the columns ``names`` of the row's (key, time), 0 where there are none."""
+    found = moments.select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), *[F.col(n).alias(f"_m_{n}") for n in names])
+    joined = rows.join(found, (F.col(key) == F.col("_key")) & (F.col(ts) == F.col("_ts")), "left")
+    return joined.select(*rows.columns, *[F.coalesce(F.col(f"_m_{n}"), F.lit(0)).alias(n) for n in names])
+
+
+def _chunk(seconds: int) -> Column:
+    return F.floor(F.col("_us") / F.lit(seconds * SECOND_US)).cast("bigint")
+
+
 def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num",
                     ts: str = "trans_date_trans_time", chunk_seconds: int | None = None,
                     sums: dict[str, tuple[str, int]] | None = None) -> DataFrame:
@@ -47,25 +59,40 @@ def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num"
     t, including the row itself, are not counted.  ``sums`` maps output name ->
     (column, window seconds) for exact-cents sums over such a window.
     """
-    longest = max([*windows.values(), *[w for _, w in (sums or {}).values()]])
+    sums = sums or {}
+    longest = max([*windows.values(), *[w for _, w in sums.values()]])
     chunk = chunk_seconds or max(longest, DEFAULT_CHUNK_SECONDS)
     if chunk < longest:
         raise ValueError("chunk must be at least as long as the longest window")
-    base = txn.withColumn("_us", epoch_micros(ts)).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(chunk * SECOND_US)).cast("bigint"))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
+    moments = txn.groupBy(key, ts).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(F.col(c).cast(MONEY)).alias(f"_sum_{name}") for name, (c, _) in sums.items()])
+    moments = moments.withColumn("_us", epoch_micros(ts)).withColumn("_chunk", _chunk(chunk))
+    context = moments.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
+    both = moments.withColumn("_own", F.lit(True)).unionByName(context)
     order = Window.partitionBy(key, "_chunk").orderBy("_us")
-    out = both
-    for name, w in windows.items():
-        frame = order.rangeBetween(-w * SECOND_US, -1)
-        out = out.withColumn(name, F.count(F.lit(1)).over(frame))
-    for name, (c, w) in (sums or {}).items():
-        frame = order.rangeBetween(-w * SECOND_US, -1)
-        out = out.withColumn(name, F.coalesce(F.sum(F.col(c).cast(MONEY)).over(frame),
-                                              F.lit(0).cast(MONEY)).cast(MONEY))
-    return out.filter(F.col("_own")).drop("_us", "_chunk", "_own")
+    totals = {name: F.sum("_n").over(order.rangeBetween(-w * SECOND_US, -1)) for name, w in windows.items()}
+    totals |= {name: F.sum(f"_sum_{name}").over(order.rangeBetween(-w * SECOND_US, -1)).cast(MONEY)
+               for name, (_, w) in sums.items()}
+    known = both.withColumns(totals).filter("_own")
+    out = _join_moments(txn, known, key, ts, list(totals))
+    return out.withColumns({name: F.col(name).cast(MONEY) for name in sums}) if sums else out
+
+
+def sums_before(moments: DataFrame, key: str, measures: Sequence[str],
+                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Adds ``before_<m>``: the sum of each measure over strictly earlier moments of the key.
+
+    ``moments`` has one row per key and ``_us``, the moment in microseconds.
+    """
+    parts = moments.withColumn("_chunk", _chunk(chunk_seconds))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy(key, "_chunk").agg(*[F.sum(m).alias(m) for m in measures]).select(
+        key, "_chunk", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_off_{m}") for m in measures])
+    inside = Window.partitionBy(key, "_chunk").orderBy("_us").rowsBetween(Window.unboundedPreceding, -1)
+    local = parts.withColumns({f"_in_{m}": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures})
+    return local.join(offsets, [key, "_chunk"]).select(
+        *moments.columns, *[(F.col(f"_off_{m}") + F.col(f"_in_{m}")).alias(f"before_{m}") for m in measures])
 
 
 def prior_amount_stats(txn: DataFrame, key: str = "cc_num", ts: str = "trans_date_trans_time",
@@ -75,30 +102,13 @@ def prior_amount_stats(txn: DataFrame, key: str = "cc_num", ts: str = "trans_dat
     Sums are exact integers of cents and cents squared, so the variance has no
     cancellation error.  Adds n_prior, prior_mean, prior_std and z.
     """
-    cents = F.round(F.col(amt) * 100).cast("bigint")
-    base = txn.withColumn("_us", epoch_micros(ts)).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * SECOND_US)).cast("bigint")
-    ).withColumn("_c", cents).withColumn("_c2", F.col("_c").cast("decimal(38,0)") * F.col("_c"))
-    chunks = base.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_cn"), F.sum("_c").cast("decimal(38,0)").alias("_cs"),
-        F.sum("_c2").alias("_cs2"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select(
-        key, "_chunk",
-        F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_cs").over(before), F.lit(0)).alias("_os"),
-        F.coalesce(F.sum("_cs2").over(before), F.lit(0)).alias("_os2"),
-    )
-    inside = Window.partitionBy(key, "_chunk").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    local = base.withColumns({
-        "_ln": F.count(F.lit(1)).over(inside),
-        "_ls": F.coalesce(F.sum("_c").over(inside), F.lit(0)),
-        "_ls2": F.coalesce(F.sum("_c2").over(inside), F.lit(0)),
-    })
-    joined = local.join(offsets, [key, "_chunk"])
-    n = (F.col("_on") + F.col("_ln")).cast("bigint")
-    s = (F.col("_os") + F.col("_ls")).cast("decimal(38,0)")
-    s2 = (F.col("_os2") + F.col("_ls2")).cast("decimal(38,0)")
+    cents = F.round(F.col(amt) * 100).cast("decimal(18,0)")
+    moments = txn.groupBy(key, ts).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(cents).cast("decimal(38,0)").alias("_c"),
+        F.sum(cents * cents).cast("decimal(38,0)").alias("_c2")).withColumn("_us", epoch_micros(ts))
+    names = ["before__n", "before__c", "before__c2"]
+    joined = _join_moments(txn, sums_before(moments, key, ["_n", "_c", "_c2"], chunk_seconds), key, ts, names)
+    n, s, s2 = F.col(names[0]).cast("bigint"), *[F.col(c).cast("decimal(38,0)") for c in names[1:]]
     var_num = (s2 * n - s * s)          # n^2 * variance, in cents^2, exact
     mean = s.cast("double") / n / 100.0
     std = F.sqrt(F.greatest(var_num.cast("double"), F.lit(0.0))) / n / 100.0
@@ -109,7 +119,7 @@ def prior_amount_stats(txn: DataFrame, key: str = "cc_num", ts: str = "trans_dat
     })
     out = out.withColumn("z", F.when(F.col("prior_std") > 0,
                                      (F.col(amt) - F.col("prior_mean")) / F.col("prior_std")))
-    return out.drop("_us", "_chunk", "_c", "_c2", "_on", "_os", "_os2", "_ln", "_ls", "_ls2")
+    return out.drop(*names)
 
 
 def first_seen_flags(txn: DataFrame, keys: Sequence[str] = ("cc_num", "merchant"),
@@ -125,19 +135,54 @@ def first_seen_flags(txn: DataFrame, keys: Sequence[str] = ("cc_num", "merchant"
     return joined.withColumn(name, (F.col(ts) == F.col("_first")).cast("int")).drop("_first")
 
 
+def burst_moments(frauds: DataFrame, gap_hours: int = 72, key: str = "cc_num", ts: str = "trans_date_trans_time",
+                  totals: Sequence[Column] = (), chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """One row per key and time of a fraud, with ``burst_start``; a gap strictly over ``gap_hours`` starts a burst.
+
+    ``totals`` are aggregates to keep per moment.  Starts are found inside each
+    chunk; a chunk whose first fraud follows closely on the last one before it
+    goes on with the burst that was open there.
+    """
+    gap = gap_hours * HOUR * SECOND_US
+    moments = frauds.groupBy(key, ts).agg(F.count(F.lit(1)).alias("n_txn"), *totals) \
+        .withColumn("_us", epoch_micros(ts)).withColumn("_chunk", _chunk(chunk_seconds))
+    inside = Window.partitionBy(key, "_chunk").orderBy("_us")
+    marked = moments.withColumn("_start", F.when(F.col("_us") - F.lag("_us").over(inside) > gap, F.col(ts)))
+    along = Window.partitionBy(key).orderBy("_chunk")
+    chunks = marked.groupBy(key, "_chunk").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.min(ts).alias("_first_ts"),
+        F.max("_start").alias("_inner")).withColumn(
+        "_goes_on", F.coalesce(F.col("_first") - F.lag("_last").over(along) <= gap, F.lit(False)))
+    last_start = F.coalesce("_inner", F.when(~F.col("_goes_on"), F.col("_first_ts")))
+    opened = F.last(last_start, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    leading = chunks.select(key, "_chunk", F.when(F.col("_goes_on"), opened).otherwise(F.col("_first_ts")).alias("_lead"))
+    found = marked.withColumn("_start", F.max("_start").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    return found.join(leading, [key, "_chunk"]).withColumn("burst_start", F.coalesce("_start", "_lead")) \
+        .drop("_us", "_chunk", "_start", "_lead")
+
+
 def burst_sessions(frauds: DataFrame, gap_hours: int = 72, key: str = "cc_num",
                    ts: str = "trans_date_trans_time") -> DataFrame:
-    """Group each key's rows into bursts; a gap strictly over ``gap_hours`` starts a new burst.
+    """Each key's bursts, with their span, size and exact total amount."""
+    moments = burst_moments(frauds, gap_hours, key, ts, [F.sum(F.col("amt").cast(MONEY)).alias("_amt")])
+    return moments.groupBy(key, "burst_start").agg(
+        F.max(ts).alias("burst_end"), F.sum("n_txn").alias("n_txn"), F.sum("_amt").cast(MONEY).alias("total_amt"))
+
+
+def burst_detection(frauds: DataFrame, gap_hours: int = 72) -> DataFrame:
+    """Per burst: its first alert, and the frauds and money lost before it.
 
-    Built on Spark's session windows.  A session window closes at the last
-    event + gap, and an event exactly at that end starts a new one, so the
-    gap is widened by one microsecond to keep an exact 72-hour gap inside.
+    ``frauds`` carries ``alerted``.  Without an alert every fraud of the burst
+    is lost; frauds in the same second as the first alert are not.
     """
-    gap = f"{gap_hours} hours 1 microsecond"
-    # An instant built from zone-free epoch micros: gaps never move with a session zone.
-    stamped = frauds.withColumn("_t", F.timestamp_micros(epoch_micros(ts)))
-    sessions = stamped.groupBy(key, F.session_window("_t", gap).alias("_s")).agg(
-        F.min(ts).alias("burst_start"), F.max(ts).alias("burst_end"),
-        F.count(F.lit(1)).alias("n_txn"),
-        F.sum(F.col("amt").cast(MONEY)).cast(MONEY).alias("total_amt"))
-    return sessions.drop("_s")
+    ts = "trans_date_trans_time"
+    moments = burst_moments(frauds, gap_hours, ts=ts, totals=[
+        F.sum(F.col("amt").cast(MONEY)).alias("_amt"), F.max("alerted").alias("_alerted")])
+    burst = ["cc_num", "burst_start"]
+    alerts = moments.filter("_alerted").groupBy(*burst).agg(F.min(ts).alias("first_alert"))
+    lost = F.col("first_alert").isNull() | (F.col(ts) < F.col("first_alert"))
+    return moments.join(alerts, burst, "left").groupBy(*burst).agg(
+        F.sum("n_txn").alias("n_txn"), F.sum("_amt").cast(MONEY).alias("total_amt"),
+        F.first("first_alert").alias("first_alert"),
+        F.sum(F.when(lost, F.col("n_txn")).otherwise(0)).alias("n_before"),
+        F.sum(F.when(lost, F.col("_amt")).otherwise(0)).cast(MONEY).alias("lost_before"))

@@ -17,27 +17,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk import schema
+from txnrisk.functions.features import hour_of_day
 from txnrisk.functions.money import MONEY, as_money, bankers_dollars, money_sum, money_sum_if
 from txnrisk.operators.running import attach_one_row
 
-N_GRID = schema.GRID_DENOMINATOR - 1
+GRID = tuple(i / schema.GRID_DENOMINATOR for i in range(1, schema.GRID_DENOMINATOR))
 
 
-def grid_threshold(i: Column) -> Column:
-    """Grid value i / 20 as a double, equal to the literal 0.05, 0.10, ..."""
-    return i.cast("double") / F.lit(float(schema.GRID_DENOMINATOR))
-
-
-def grid_level(score: Column) -> Column:
-    """Number of grid thresholds t = i/20 with score >= t (0 .. 19)."""
+def grid_level(score: Column, thresholds: Sequence[float] = GRID) -> Column:
+    """Number of thresholds t with score >= t."""
     total = F.lit(0)
-    for i in range(1, schema.GRID_DENOMINATOR):
-        t = i / schema.GRID_DENOMINATOR
-        total = total + F.when(score >= F.lit(t), 1).otherwise(0)
+    for t in thresholds:
+        total = total + F.when(score >= F.lit(float(t)), 1).otherwise(0)
     return total
 
 
@@ -62,20 +57,21 @@ def cost_at_threshold(scored: DataFrame, threshold: float = schema.DEFAULT_THRES
     )
 
 
-def _level_buckets(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scored.groupBy(*by, grid_level(F.col("score")).alias("level"), "is_fraud").agg(
+def _level_buckets(scored: DataFrame, by: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    return scored.groupBy(*by, grid_level(F.col("score"), thresholds).alias("level"), "is_fraud").agg(
         F.count(F.lit(1)).alias("n"),
         money_sum("amt").alias("amt_sum"),
     )
 
 
-def sweep_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per (by, grid index i): caught, missed, false alarms, true negatives, missed amount.
+def sweep_counts(scored: DataFrame, by: Sequence[str] = (), thresholds: Sequence[float] = GRID) -> DataFrame:
+    """Per (by, threshold number i): caught, missed, false alarms, true negatives, missed amount.
 
-    Without ``by`` an empty input still yields 19 zero rows.
+    Without ``by`` an empty input still yields a zero row per threshold.
     """
-    buckets = _level_buckets(scored, by)
-    idx = F.explode(F.sequence(F.lit(1), F.lit(N_GRID))).alias("i")
+    thresholds = sorted({float(t) for t in thresholds})
+    buckets = _level_buckets(scored, by, thresholds)
+    idx = F.explode(F.sequence(F.lit(1), F.lit(len(thresholds)))).alias("i")
     expanded = buckets.select(*by, "level", "is_fraud", "n", "amt_sum", idx)
     flagged = F.col("level") >= F.col("i")
     fraud = F.col("is_fraud") == 1
@@ -94,14 +90,14 @@ def sweep_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     if not by:
         spark = scored.sparkSession
-        grid = spark.range(1, N_GRID + 1).select(F.col("id").cast("int").alias("i"))
+        grid = spark.range(1, len(thresholds) + 1).select(F.col("id").cast("int").alias("i"))
         counts = grid.join(F.broadcast(counts), "i", "left").select(
             "i",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
               for c in ("frauds_caught", "frauds_missed", "false_positives", "true_negatives")],
             F.coalesce(F.col("missed_amt"), F.lit(0).cast("decimal(28,2)")).alias("missed_amt"),
         )
-    return counts.withColumn("threshold", grid_threshold(F.col("i")))
+    return counts.withColumn("threshold", F.element_at(F.array(*map(F.lit, thresholds)), F.col("i")))
 
 
 def _fee(fp_cost) -> Column:
@@ -116,9 +112,9 @@ def exact_total(fp_cost) -> Column:
 
 
 def threshold_sweep(scored: DataFrame, fp_cost: float = schema.DEFAULT_FP_COST,
-                    by: Sequence[str] = ()) -> DataFrame:
-    """One row per grid threshold; money columns rounded alone, half to even."""
-    counts = sweep_counts(scored, by)
+                    by: Sequence[str] = (), thresholds: Sequence[float] = GRID) -> DataFrame:
+    """One row per threshold; money columns rounded alone, half to even."""
+    counts = sweep_counts(scored, by, thresholds)
     review = _fee(fp_cost) * F.col("false_positives")
     return counts.select(
         *by,
@@ -207,12 +203,6 @@ def cost_sensitivity(scored: DataFrame, scenarios: DataFrame) -> DataFrame:
                        F.col("b._exact").cast("double").alias("min_total_cost"))
 
 
-def fp_cost_scenario_frame(spark: SparkSession, costs=schema.FP_COST_SCENARIOS) -> DataFrame:
-    names = {5.0: "low", 15.0: "base", 30.0: "high"}
-    rows = [(names.get(float(c), f"fp_{c:g}"), float(c)) for c in costs]
-    return spark.createDataFrame(rows, "scenario string, fp_cost_usd double")
-
-
 def optimal_threshold_cost_range(scored: DataFrame) -> DataFrame:
     """For each grid threshold, the false-alarm costs c >= 0 at which it is cheapest.
 
@@ -301,7 +291,10 @@ def classification_report(scored: DataFrame, threshold: float = schema.DEFAULT_T
         div(tp, tp + fp).alias("p1"), div(tp, tp + fn).alias("r1"), (tp + fn).alias("s1"),
         div(tp + tn, n).alias("acc"), n.alias("n"),
     ).withColumns({"f0": f1(F.col("p0"), F.col("r0")), "f1": f1(F.col("p1"), F.col("r1"))})
-    w = lambda a, b: div(a * F.col("s0") + b * F.col("s1"), F.col("n"))
+
+    def weighted(a, b):
+        return div(a * F.col("s0") + b * F.col("s1"), F.col("n"))
+
     def row(label, p, r, f, sup):
         return F.struct(F.lit(label).alias("label"), p.cast("double").alias("precision"),
                         r.cast("double").alias("recall"), f.cast("double").alias("f1"),
@@ -314,8 +307,8 @@ def classification_report(scored: DataFrame, threshold: float = schema.DEFAULT_T
         row("accuracy", col("acc"), col("acc"), col("acc"), col("n")),
         row("macro avg", (col("p0") + col("p1")) / 2, (col("r0") + col("r1")) / 2,
             (col("f0") + col("f1")) / 2, col("n")),
-        row("weighted avg", w(col("p0"), col("p1")), w(col("r0"), col("r1")),
-            w(col("f0"), col("f1")), col("n")),
+        row("weighted avg", weighted(col("p0"), col("p1")), weighted(col("r0"), col("r1")),
+            weighted(col("f0"), col("f1")), col("n")),
     ).alias("r")).select(F.explode("r").alias("r"))
     return rows.select(
         F.col("r.label").alias("label"),
@@ -379,3 +372,54 @@ def top_missed_frauds(scored: DataFrame, threshold: float, k: int = 20) -> DataF
     """The k largest frauds scored below the threshold (ties by txn_id)."""
     missed = scored.filter((F.col("is_fraud") == 1) & (F.col("score") < F.lit(float(threshold))))
     return missed.orderBy(F.col("amt").desc(), F.col("txn_id").asc()).limit(k)
+
+
+def threshold_by_category(scored: DataFrame, fp_cost: float = schema.DEFAULT_FP_COST) -> DataFrame:
+    """Each category's cheapest threshold, beside the one that is cheapest over all rows.
+
+    Categories that differ only in case or outer spaces are one; rows without
+    a category form a group of their own.
+    """
+    named = scored.withColumn("category", F.lower(F.trim("category")))
+    counts = sweep_counts(named, ["category"]).withColumn("_exact", exact_total(fp_cost))
+    everywhere = counts.groupBy("threshold").agg(bankers_dollars(F.sum("_exact")).alias("cost")).agg(
+        F.min(F.struct("cost", "threshold"))["threshold"].alias("global_threshold"))
+    choice = F.struct(bankers_dollars(F.col("_exact")).alias("cost"), F.col("threshold"), F.col("false_positives"))
+    best = attach_one_row(counts, everywhere).groupBy("category", "global_threshold").agg(
+        F.max(F.col("frauds_caught") + F.col("frauds_missed") + F.col("false_positives") + F.col("true_negatives")).alias("n"),
+        F.min(choice).alias("own"), F.max(F.when(F.col("threshold") == F.col("global_threshold"), choice)).alias("shared"))
+    return best.select(
+        "category", "n", F.col("own.threshold").alias("best_threshold"), F.col("own.cost").alias("best_cost"),
+        "global_threshold", F.col("shared.cost").alias("global_cost"),
+        (F.col("shared.false_positives") - F.col("own.false_positives")).alias("extra_false_alarms"))
+
+
+def alert_precision_by_hour(scored: DataFrame, threshold: float) -> DataFrame:
+    """Alerts and the share of them that is fraud, for every hour of the day."""
+    alerts = scored.filter(F.col("score") >= F.lit(float(threshold)))
+    found = alerts.groupBy(hour_of_day().cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("a"), F.count_if(F.col("is_fraud") == 1).alias("f"))
+    hours = scored.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    return hours.join(found, "hour", "left").select(
+        "hour", F.coalesce("a", F.lit(0)).alias("n_alerts"), F.coalesce("f", F.lit(0)).alias("n_fraud"),
+        (F.col("f") / F.col("a")).alias("precision"))
+
+
+def settled_cost(scored: DataFrame, as_of: DataFrame, threshold: float, settle_days: int = 60,
+                 fp_cost: float = schema.DEFAULT_FP_COST) -> DataFrame:
+    """Alerting cost over rows whose label has had ``settle_days`` to be corrected, as one row.
+
+    ``scored`` carries ``first_stored``; ``as_of`` is one row with the time up
+    to which the log reaches.  Days are of 24 hours in every time zone.
+    """
+    age = F.unix_micros("as_of") - F.unix_micros("first_stored")
+    rows = attach_one_row(scored, as_of).withColumn("_final", age >= settle_days * 86_400_000_000)
+    flag = F.col("score") >= F.lit(float(threshold))
+    missed = F.col("_final") & (F.col("is_fraud") == 1) & ~flag
+    found = rows.agg(
+        F.count_if("_final").alias("n_final"), F.count_if(~F.col("_final")).alias("n_pending"),
+        F.count_if(missed).alias("frauds_missed"),
+        F.count_if(F.col("_final") & (F.col("is_fraud") == 0) & flag).alias("false_positives"),
+        as_money(money_sum_if(missed, "amt")).alias("missed_amt"))
+    total = as_money(F.col("missed_amt") + _fee(fp_cost) * F.col("false_positives"))
+    return attach_one_row(found, as_of).select("as_of", *found.columns, total.alias("total_cost"))

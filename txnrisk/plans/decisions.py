@@ -148,6 +148,42 @@ def bootstrap_cost_interval_job(spark: SparkSession, base_dir: str) -> DataFrame
     return bootstrap_cost_interval(_scored(spark, base_dir))
 
 
+def threshold_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cheapest alert threshold of each merchant category, beside the global one."""
+    return costs.threshold_by_category(_scored(spark, base_dir, ("category",)))
+
+
+def alert_precision_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of alerts that are fraud, by hour of day."""
+    return costs.alert_precision_by_hour(champion_test_scores(spark, base_dir), ALERT_THRESHOLD)
+
+
+def label_delay_adjusted_cost_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerting cost of the test period over payments whose label can no longer change."""
+    log = T.card_txn(spark, base_dir)
+    first = log.groupBy("txn_id").agg(F.min("ingested_at").alias("first_stored"))
+    return costs.settled_cost(_scored(spark, base_dir).join(first, "txn_id"),
+                              log.agg(F.max("ingested_at").alias("as_of")), ALERT_THRESHOLD)
+
+
+def score_file_costs(spark: SparkSession, scores_path: str, thresholds, fp_cost: float, table_path: str) -> DataFrame:
+    """Price handed-off score files at the given thresholds, write the threshold table and return it."""
+    from txnrisk.sources.csv_files import read_score_table, write_threshold_table
+    sweep = costs.threshold_sweep(read_score_table(spark, scores_path), fp_cost, thresholds=thresholds)
+    write_threshold_table(sweep, table_path)
+    return costs.mark_optimal(sweep, "total_cost_usd")
+
+
+def score_file_cost_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the champion's score files, then price them alone at 0.01, 0.02 and so on to 0.99."""
+    from txnrisk.session import new_work_dir
+    from txnrisk.sources.csv_files import write_score_table
+    root = new_work_dir(spark, "score-files")
+    write_score_table(champion_test_scores(spark, base_dir), f"{root}/scores")
+    return score_file_costs(spark, f"{root}/scores", [i / 100 for i in range(1, 100)], schema.DEFAULT_FP_COST,
+                            f"{root}/threshold_table")
+
+
 def cost_threshold_report(spark: SparkSession, scored: DataFrame, scenarios: DataFrame, out_dir: str):
     """Write the threshold cost table, the optimum against 0.5, and the optimum per scenario.
 

@@ -224,20 +224,40 @@ def gbt_challenger_job(spark: SparkSession, base_dir: str) -> DataFrame:
 PSI_FEATURES = ["log_amt", "hour", "dist_km", "age", "log_city_pop"]
 
 
-def feature_psi_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PSI of each numeric feature, test split against train, on train-split decile edges."""
-    cur = current_rows(spark, base_dir, ["trans_date_trans_time", "amt", "lat", "long", "merch_lat",
-                                         "merch_long", "dob", "city_pop"])
-    f = feat.numeric_feature_columns()
-    pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in PSI_FEATURES)
-    long = cur.select(schema.split_label().alias("split"), *[f[n].alias(n) for n in PSI_FEATURES]) \
-        .select("split", F.expr(f"stack({len(PSI_FEATURES)}, {pairs}) AS (feature, value)")) \
+PSI_SOURCE_COLUMNS = ["trans_date_trans_time", "amt", "lat", "long", "merch_lat", "merch_long", "dob", "city_pop"]
+
+
+def feature_psi(rows: DataFrame, features) -> DataFrame:
+    """PSI of each feature column, test period against train, on the deciles of the train period.
+
+    Null where a period has no value of the feature.
+    """
+    pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in features)
+    long = rows.select(schema.split_label().alias("split"), *features) \
+        .select("split", F.expr(f"stack({len(features)}, {pairs}) AS (feature, value)")) \
         .filter(F.col("value").isNotNull())
     edges = drift.decile_edges(long.filter(F.col("split") == "train"), ["feature"])
     binned = long.join(F.broadcast(edges), "feature").select(
         "feature", "split", F.size(F.filter("edges", lambda e: e < F.col("value"))).alias("bin"))
-    psi = drift.psi_by_group(binned, ["feature"], "split", "train", 10)
-    return psi.filter(F.col("split") == "test").select("feature", "psi").orderBy("feature")
+    psi = drift.psi_by_group(binned, ["feature"], "split", "train", 10).filter(F.col("split") == "test")
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return names.join(psi, "feature", "left").select("feature", "psi").orderBy("feature")
+
+
+def _with_psi_features(rows: DataFrame) -> DataFrame:
+    columns = feat.numeric_feature_columns()
+    return rows.withColumns({n: columns[n] for n in PSI_FEATURES})
+
+
+def feature_psi_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PSI of each numeric feature, test split against train, on train-split decile edges."""
+    return feature_psi(_with_psi_features(current_rows(spark, base_dir, PSI_SOURCE_COLUMNS)), PSI_FEATURES)
+
+
+def velocity_feature_psi_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PSI of the per-card trailing counts, beside that of the numeric features."""
+    current = _with_psi_features(current_rows(spark, base_dir, [*PSI_SOURCE_COLUMNS, "cc_num"]))
+    return feature_psi(trailing_counts(current, VELOCITY_WINDOWS), [*VELOCITY_WINDOWS, *PSI_FEATURES])
 
 
 def score_psi_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:

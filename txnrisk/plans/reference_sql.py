@@ -420,9 +420,93 @@ SELECT tot.model_id, tot.n, CASE WHEN npos > 0 AND nneg > 0 THEN ap.a END AS pr_
        best.threshold AS optimal_threshold, CAST(best.cost AS DOUBLE) AS optimal_cost
 FROM tot JOIN ap USING (model_id) JOIN best USING (model_id)"""
 
-APPROX_DISTINCT_CARDS_SQL = """
-SELECT CAST(date_trunc('month', trans_date_trans_time) AS DATE) AS month, count(DISTINCT cc_num) AS n_cards
-FROM card_txn GROUP BY 1"""
+THRESHOLD_BY_CATEGORY_SQL = "WITH " + SCORED_TEST + "," + GRID + """,
+k AS (SELECT lower(trim(category)) AS category, amt, is_fraud, score FROM s),
+cc AS (SELECT category, t, count(*) AS n,
+              count(*) FILTER (WHERE is_fraud = 0 AND score >= t) AS fp,
+              round_even(coalesce(sum(CAST(amt AS DECIMAL(18,2))) FILTER (WHERE is_fraud = 1 AND score < t), 0)
+                         + 15 * count(*) FILTER (WHERE is_fraud = 0 AND score >= t), 0) AS cost
+       FROM k CROSS JOIN grid GROUP BY category, t),
+gb AS (SELECT t FROM k CROSS JOIN grid GROUP BY t
+       ORDER BY round_even(coalesce(sum(CAST(amt AS DECIMAL(18,2))) FILTER (WHERE is_fraud = 1 AND score < t), 0)
+                           + 15 * count(*) FILTER (WHERE is_fraud = 0 AND score >= t), 0), t LIMIT 1),
+own AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY cost, t) AS rn FROM cc)
+SELECT own.category, own.n, own.t AS best_threshold, CAST(own.cost AS DOUBLE) AS best_cost, gb.t AS global_threshold,
+       CAST(cc.cost AS DOUBLE) AS global_cost, cc.fp - own.fp AS extra_false_alarms
+FROM own JOIN gb ON TRUE JOIN cc ON cc.category IS NOT DISTINCT FROM own.category AND cc.t = gb.t WHERE own.rn = 1"""
+
+ALERT_PRECISION_BY_HOUR_SQL = "WITH " + SCORED_TEST + """
+SELECT CAST(h AS INTEGER) AS hour, count(s.txn_id) AS n_alerts, count(s.txn_id) FILTER (WHERE is_fraud = 1) AS n_fraud,
+       count(s.txn_id) FILTER (WHERE is_fraud = 1) / nullif(count(s.txn_id), 0) AS precision
+FROM range(24) r(h) LEFT JOIN s ON hour(s.trans_date_trans_time) = h AND s.score >= 0.85 GROUP BY h"""
+
+LABEL_DELAY_ADJUSTED_COST_SQL = "WITH " + SCORED_TEST + """,
+a AS (SELECT max(ingested_at) AS as_of FROM card_txn),
+f AS (SELECT txn_id, min(ingested_at) AS first_stored FROM card_txn GROUP BY 1),
+r AS (SELECT s.*, epoch_us(as_of) - epoch_us(first_stored) >= 60 * 86400000000 AS final
+      FROM s JOIN f USING (txn_id) JOIN a ON TRUE),
+c AS (SELECT count(*) FILTER (WHERE final) AS n_final, count(*) FILTER (WHERE NOT final) AS n_pending,
+             count(*) FILTER (WHERE final AND is_fraud = 1 AND score < 0.85) AS frauds_missed,
+             count(*) FILTER (WHERE final AND is_fraud = 0 AND score >= 0.85) AS false_positives,
+             coalesce(sum(CAST(amt AS DECIMAL(18,2))) FILTER (WHERE final AND is_fraud = 1 AND score < 0.85), 0) AS missed_amt
+      FROM r)
+SELECT as_of, c.*, missed_amt + 15 * false_positives AS total_cost FROM a JOIN c ON TRUE"""
+
+SCORE_FILE_COST_REPORT_SQL = "WITH " + SCORED_TEST + """,
+g AS (SELECT i / 100.0 AS threshold, count(*) FILTER (WHERE is_fraud = 1 AND score >= i / 100.0) AS frauds_caught,
+             count(*) FILTER (WHERE is_fraud = 1 AND score < i / 100.0) AS frauds_missed,
+             count(*) FILTER (WHERE is_fraud = 0 AND score >= i / 100.0) AS false_positives,
+             coalesce(sum(CAST(amt AS DECIMAL(18,2))) FILTER (WHERE is_fraud = 1 AND score < i / 100.0), 0) AS missed
+      FROM range(1, 100) r(i) LEFT JOIN s ON TRUE GROUP BY i),
+t AS (SELECT threshold, frauds_caught, frauds_missed, false_positives,
+             CAST(round_even(missed, 0) AS DOUBLE) AS missed_fraud_usd, CAST(15 * false_positives AS DOUBLE) AS review_cost_usd,
+             CAST(round_even(missed + 15 * false_positives, 0) AS DOUBLE) AS total_cost_usd FROM g)
+SELECT *, row_number() OVER (ORDER BY total_cost_usd, threshold) = 1 AS is_optimal FROM t"""
+
+BURST_DETECTION_DELAY_SQL = "WITH " + CURRENT + "," + LATEST_CHAMPION + """,
+f AS (SELECT cc_num, trans_date_trans_time AS t, CAST(amt AS DECIMAL(18,2)) AS amt,
+             coalesce(score >= 0.85 AND NOT lower(CAST(score AS VARCHAR)) LIKE '%nan%', FALSE) AS alerted
+      FROM cur LEFT JOIN lsc USING (txn_id) WHERE is_fraud = 1),
+o AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY cc_num ORDER BY t) <= INTERVAL 72 HOURS THEN 0 ELSE 1 END AS opens FROM f),
+b AS (SELECT *, sum(opens) OVER (PARTITION BY cc_num ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM o),
+a AS (SELECT *, min(t) FILTER (WHERE alerted) OVER (PARTITION BY cc_num, burst) AS first_alert FROM b)
+SELECT cc_num, min(t) AS burst_start, count(*) AS n_txn, sum(amt) AS total_amt, min(first_alert) AS first_alert,
+       count(*) FILTER (WHERE first_alert IS NULL OR t < first_alert) AS n_before,
+       coalesce(sum(amt) FILTER (WHERE first_alert IS NULL OR t < first_alert), 0) AS lost_before
+FROM a GROUP BY cc_num, burst HAVING min(t) >= TIMESTAMP '2020-06-21 00:00:00'"""
+
+KNOWN_MERCHANT_FRAUD_RATE_SQL = "WITH " + CURRENT + """,
+d AS (SELECT DISTINCT txn_id, merchant, is_fraud, epoch_us(ingested_at) AS since FROM card_txn),
+v AS (SELECT *, lead(since) OVER (PARTITION BY txn_id ORDER BY since) AS until FROM d),
+p AS (SELECT txn_id, merchant, epoch_us(trans_date_trans_time) AS p FROM cur)
+SELECT p.txn_id, p.merchant, count(v.is_fraud) AS n_known, count(*) FILTER (WHERE v.is_fraud = 1) AS n_known_fraud,
+       count(*) FILTER (WHERE v.is_fraud = 1) / nullif(count(v.is_fraud), 0) AS known_rate
+FROM p LEFT JOIN v ON v.merchant = p.merchant AND v.txn_id <> p.txn_id AND v.since < p.p AND (v.until IS NULL OR v.until >= p.p)
+GROUP BY 1, 2"""
+
+COMMON_PURCHASE_POINTS_SQL = "WITH " + CURRENT + """,
+f AS (SELECT cc_num, min(trans_date_trans_time) AS f FROM cur WHERE is_fraud = 1 GROUP BY 1),
+e AS (SELECT merchant, count(DISTINCT cc_num) AS n FROM cur JOIN f USING (cc_num)
+      WHERE trans_date_trans_time < f AND trans_date_trans_time >= f - INTERVAL 30 DAYS GROUP BY 1)
+SELECT merchant, e.n AS n_compromised, count(DISTINCT cc_num) AS n_cards, e.n / count(DISTINCT cc_num) AS share
+FROM cur JOIN e USING (merchant) GROUP BY merchant, e.n"""
+
+VELOCITY_FEATURE_PSI_SQL = "WITH " + CURRENT + """,
+c AS (SELECT *, trans_date_trans_time AS t FROM cur),
+w AS (SELECT *, count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_1h,
+             count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_24h,
+             count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_7d
+      FROM c),
+l AS (SELECT t >= TIMESTAMP '2020-06-21 00:00:00' AS test, unnest(['n_1h', 'n_24h', 'n_7d']) AS feature,
+             unnest([n_1h, n_24h, n_7d]) AS x FROM w),
+r AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS rn, count(*) OVER (PARTITION BY feature) AS n
+      FROM l WHERE NOT test),
+e AS (SELECT feature, x AS edge FROM r JOIN range(1, 10) g(k) ON rn = (k * n + 9) // 10),
+b AS (SELECT feature, test, (SELECT count(*) FROM e WHERE e.feature = l.feature AND e.edge < l.x) AS bin FROM l),
+sh AS (SELECT f.feature, k, greatest(0.0001, count(*) FILTER (WHERE test AND bin = k) / count(*) FILTER (WHERE test)) AS a,
+              greatest(0.0001, count(*) FILTER (WHERE NOT test AND bin = k) / count(*) FILTER (WHERE NOT test)) AS e
+       FROM b f CROSS JOIN range(10) g(k) GROUP BY 1, 2)
+SELECT feature, sum((a - e) * ln(a / e)) AS psi FROM sh GROUP BY 1"""
 
 
 def all_reference_sql() -> dict[str, str]:
@@ -470,4 +554,11 @@ def all_reference_sql() -> dict[str, str]:
         "cost_by_month": COST_BY_MONTH_SQL,
         "rolling_threshold_backtest": ROLLING_THRESHOLD_BACKTEST_SQL,
         "champion_challenger_cost": CHAMPION_CHALLENGER_COST_SQL,
+        "threshold_by_category": THRESHOLD_BY_CATEGORY_SQL,
+        "alert_precision_by_hour": ALERT_PRECISION_BY_HOUR_SQL,
+        "label_delay_adjusted_cost": LABEL_DELAY_ADJUSTED_COST_SQL,
+        "score_file_cost_report": SCORE_FILE_COST_REPORT_SQL,
+        "burst_detection_delay": BURST_DETECTION_DELAY_SQL,
+        "known_merchant_fraud_rate": KNOWN_MERCHANT_FRAUD_RATE_SQL,
+        "common_purchase_points": COMMON_PURCHASE_POINTS_SQL,
     }

@@ -38,9 +38,8 @@ SHADOW_MODEL = "gbt_shadow_v1"
 # Threshold grid: t = i / GRID_DENOMINATOR for i = 1 .. GRID_DENOMINATOR - 1 (0.05 .. 0.95).
 GRID_DENOMINATOR = 20
 
-# Default dollars per false alarm, the scenario grid and the default decision threshold.
+# Default dollars per false alarm and the default decision threshold.
 DEFAULT_FP_COST = 15.0
-FP_COST_SCENARIOS = (5.0, 15.0, 30.0)
 DEFAULT_THRESHOLD = 0.5
 
 # Features that feed the model, before the category indicators.
