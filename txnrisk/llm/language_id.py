@@ -103,13 +103,14 @@ class Labeller:
         self.known: dict[str, int] = {}
         self.scores = np.empty((KNOWN_WORDS, len(model.languages)))
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> list[float]:
         grams, unseen = self.model.grams, self.model.unseen
-        total = np.sum([grams.get(g, unseen) for g in trigrams(word)], axis=0)
+        totals = [sum(scores) for scores in zip(*[grams.get(g, unseen) for g in trigrams(word)])]
         allowed = self.model.scripts.get(script(word[0]))
         if allowed is None or not any(allowed):
-            return np.zeros(len(unseen))  # a script that no language uses says nothing
-        return np.where(allowed, total, total.min() - 2 * self.penalty)
+            return [0.0] * len(unseen)  # a script that no language uses says nothing
+        least = min(totals) - 2 * self.penalty
+        return [total if fits else least for total, fits in zip(totals, allowed)]
 
     def matrix(self, words: list[str]) -> np.ndarray:
         known = self.known
