@@ -44,6 +44,10 @@ def test_plain_spans_equal_the_stated_patterns():
     ("card four one one one one one one one one one one one one one one one", "card",
      "four one one one one one one one one one one one one one one one"),
     ("a jo​e@example.com", "email", "jo​e@example.com"),
+    ("ring plus one 415 555 0100 now", "phone", "plus one 415 555 0100"),
+    ("ring plus two two two two two two two two two now", "phone", "plus two two two two two two two two two"),
+    ("ask jane at mail dot\ncom today", "email", "jane at mail dot\ncom"),
+    ("ring plus fıve FİVE one one one one one one one now", "phone", "plus fıve FİVE one one one one one one one"),
 ])
 def test_disguised_spans_map_to_source(text, kind, found):
     start = text.index(found)
@@ -55,6 +59,18 @@ def test_disguised_spans_map_to_source(text, kind, found):
         assert added == [(kind, start, start + len(found))]
 
 
+def test_quick_check_skips_no_disguise(monkeypatch):
+    rng = random.Random(5)
+    pieces = ["plus", "one", "Two", "NİNE", "fıve", "oh", "415", "555 0100", "at", "jane", "mail", "dot", "Punkt",
+              "com", "(at)", "[ dot ]", "{.}", "<@>", "4", ","]
+    texts = ["".join(p + rng.choice([" ", " ", "\n", "\t", "-", ", ", "\xa0"]) for p in rng.choices(pieces, k=12))
+             for _ in range(20_000)]
+    quick = [pii.find_all(text) for text in texts]
+    monkeypatch.setattr(pii, "_may_hide", lambda text: True)
+    assert quick == [pii.find_all(text) for text in texts]
+    assert sum(plain != every for plain, every in quick) > 100
+
+
 @pytest.mark.parametrize("text", [
     "We met at noon and looked at the dot in the sky.", "One or two of the three came at four.",
     "Le point est là, été à la forêt.", "f(x) at (3.5) [.] 1 2 3", "", "x" * 50_000, "1" * 50_000, "@" * 20_000,

@@ -45,7 +45,9 @@ _RULES = re.compile(
     rf"|(?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+{_DOT}\s+(?=[a-z0-9]))",
     re.IGNORECASE)
 _NUMBER_PARTS = re.compile(rf"{_WORD}|{_DOT}|plus|[0-9]", re.IGNORECASE)
-_BRACKETED = re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]", re.IGNORECASE)
+# One of these is in every folded text that a rule matches, and each is quick to search for.
+_HINTS = [re.compile(rf"{_WORD}[\s,-]+(?:{_DOT}[\s-]+)?(?:{_WORD}|[0-9])"), re.compile(rf"{_DOT}\s"),
+          re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]")]
 _DOT_WORDS = ("dot", "punto", "punkt", "point")
 # Cyrillic and Greek letters that look like the Latin letter beside them.
 _LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвАВЕКМНОРСТХІЅЈοαρνΟΑΒΕΗΙΚΜΝΡΤΧΖ",
@@ -64,6 +66,12 @@ def plain_character(c: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() else c
 
 
+def _folded(text: str) -> str:
+    """Lower case, with the Turkish letters that match an i when case is ignored as i."""
+    low = text.lower()
+    return low if low.isascii() else low.replace("i\u0307", "i").replace("ı", "i")
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     taken = 0
     for match in _DOMAIN.finditer(text) if "@" in text else ():
@@ -119,7 +127,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
     for match in _RULES.finditer(lowered):
         copy(done, match.start())
         if match["number"]:
-            parts = [(p[0].lower(), *p.span()) for p in _NUMBER_PARTS.finditer(lowered, *match.span())]
+            parts = [(_folded(p[0]), *p.span()) for p in _NUMBER_PARTS.finditer(lowered, *match.span())]
             written = [(_DIGIT_WORDS.get(p, "+" if p == "plus" else "." if p in _DOT_WORDS else p), a, b)
                        for p, a, b in parts]
         else:
@@ -135,11 +143,11 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
 
 def _may_hide(text: str) -> bool:
+    """Whether the transducer would change anything."""
     if not text.isascii() and any(not c.isascii() and plain_character(c) != c for c in set(text)):
         return True
-    low = text.lower()
-    return (_BRACKETED.search(text) is not None or any(f" {word} " in low for word in _DOT_WORDS)
-            or sum(word in low for word in _DIGIT_WORDS) > 1 and _RULES.search(text) is not None)
+    low = _folded(text)
+    return any(hint.search(low) for hint in _HINTS) and _RULES.search(text) is not None
 
 
 def find_all(text: str) -> tuple[list[Span], list[Span]]:
