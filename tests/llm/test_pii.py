@@ -48,6 +48,14 @@ def test_plain_spans_equal_the_stated_patterns():
     ("ring plus two two two two two two two two two now", "phone", "plus two two two two two two two two two"),
     ("ask jane at mail dot\ncom today", "email", "jane at mail dot\ncom"),
     ("ring plus fıve FİVE one one one one one one one now", "phone", "plus fıve FİVE one one one one one one one"),
+    ("Tel. plus vier neun eins fünf eins zwei drei null sechs sieben acht, danke", "phone",
+     "plus vier neun eins fünf eins zwei drei null sechs sieben acht"),
+    ("au plus trois trois six un deux quatre cinq sept huit neuf zéro merci", "phone",
+     "plus trois trois six un deux quatre cinq sept huit neuf zéro"),
+    ("llama al más tres cuatro seis uno dos cinco siete ocho nueve cero hoy", "phone",
+     "más tres cuatro seis uno dos cinco siete ocho nueve cero"),
+    ("plus vier neun eins fu\u0308nf eins zwei drei vier acht", "phone",
+     "plus vier neun eins fu\u0308nf eins zwei drei vier acht"),
 ])
 def test_disguised_spans_map_to_source(text, kind, found):
     start = text.index(found)
@@ -61,8 +69,8 @@ def test_disguised_spans_map_to_source(text, kind, found):
 
 def test_quick_check_skips_no_disguise(monkeypatch):
     rng = random.Random(5)
-    pieces = ["plus", "one", "Two", "NİNE", "fıve", "oh", "415", "555 0100", "at", "jane", "mail", "dot", "Punkt",
-              "com", "(at)", "[ dot ]", "{.}", "<@>", "4", ","]
+    pieces = ["plus", "one", "Two", "NİNE", "fıve", "oh", "uno", "FÜNF", "ze\u0301ro", "más", "415", "555 0100",
+              "at", "jane", "mail", "dot", "Punkt", "com", "(at)", "[ dot ]", "{.}", "<@>", "4", ","]
     texts = ["".join(p + rng.choice([" ", " ", "\n", "\t", "-", ", ", "\xa0"]) for p in rng.choices(pieces, k=12))
              for _ in range(20_000)]
     quick = [pii.find_all(text) for text in texts]
@@ -71,6 +79,14 @@ def test_quick_check_skips_no_disguise(monkeypatch):
     assert sum(plain != every for plain, every in quick) > 100
 
 
+def test_digit_words_of_each_language():
+    for words in ("zero one two three four five six seven eight nine",
+                  "null eins zwei drei vier fünf sechs sieben acht neun",
+                  "zéro un deux trois quatre cinq six sept huit neuf",
+                  "cero uno dos tres cuatro cinco seis siete ocho nueve"):
+        assert pii.rewrite(words)[0] == "0123456789"
+
+
 @pytest.mark.parametrize("text", [
     "We met at noon and looked at the dot in the sky.", "One or two of the three came at four.",
     "Le point est là, été à la forêt.", "f(x) at (3.5) [.] 1 2 3", "", "x" * 50_000, "1" * 50_000, "@" * 20_000,

@@ -33,22 +33,27 @@ _AT = r"(?:at|arroba)"
 _DOT = r"(?:dot|punto|punkt|point)"
 # Last parts of a domain that make a bare "at ... dot ..." an address and not a sentence.
 _DOMAIN_ENDS = r"(?:com|org|net|edu|gov|info|biz|io|co|de|fr|uk|eu|ch|nl|pl|br|mx|ar|jp|cn|ca|au)"
-_DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
-                "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
+# English, German, French and Spanish, with the spellings used where accents are missing.
+_DIGIT_WORDS = {word: str(digit) for digit, words in enumerate((
+    "zero oh null zéro cero", "one eins un uno", "two zwei zwo deux dos", "three drei trois tres",
+    "four vier quatre cuatro", "five fünf fuenf funf cinq cinco", "six sechs seis", "seven sieben sept siete",
+    "eight acht huit ocho", "nine neun neuf nueve")) for word in words.split()}
+# An accent may be a character of its own.
+_WORD = f"(?:{'|'.join(_DIGIT_WORDS)}|ze\u0301ro|fu\u0308nf)"
+_PLUS = "(?:plus|más|mas|ma\u0301s)"
 # Rules of the transducer, tried in this order at each place.
 _RULES = re.compile(
-    rf"(?P<number>\b(?:plus[\s-]+)?{_WORD}(?:[\s,-]+(?:{_DOT}[\s-]+)?(?:{_WORD}|[0-9]+)\b){{3,}})"
+    rf"(?P<number>\b(?:{_PLUS}[\s-]+)?{_WORD}(?:[\s,-]+(?:{_DOT}[\s-]+)?(?:{_WORD}|[0-9]+)\b){{3,}})"
     rf"|(?P<at>\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*"
     rf"|(?<=[a-z0-9])\s+{_AT}\s+"
     rf"(?=[a-z0-9-]+(?:\s+{_DOT}\s+[a-z0-9-]+)*\s+{_DOT}\s+{_DOMAIN_ENDS}\b))"
     rf"|(?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+{_DOT}\s+(?=[a-z0-9]))",
     re.IGNORECASE)
-_NUMBER_PARTS = re.compile(rf"{_WORD}|{_DOT}|plus|[0-9]", re.IGNORECASE)
+_NUMBER_PARTS = re.compile(rf"\b(?:{_WORD}|(?P<dot>{_DOT})|(?P<plus>{_PLUS}))\b|[0-9]", re.IGNORECASE)
 # One of these is in every folded text that a rule matches, and each is quick to search for.
-_HINTS = [re.compile(rf"{_WORD}[\s,-]+(?:{_DOT}[\s-]+)?(?:{_WORD}|[0-9])"), re.compile(rf"{_DOT}\s"),
-          re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]")]
-_DOT_WORDS = ("dot", "punto", "punkt", "point")
+_HINTS = [re.compile(rf"{_WORD}(?:[\s,-]+(?:{_DOT}[\s-]+)?(?:{_WORD}|[0-9]+)\b){{2}}"),
+          re.compile(rf"{_DOT}\s"), re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]")]
+_SIGNS = {"dot": ".", "plus": "+"}
 # Cyrillic and Greek letters that look like the Latin letter beside them.
 _LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвАВЕКМНОРСТХІЅЈοαρνΟΑΒΕΗΙΚΜΝΡΤΧΖ",
                        "aeopcyxijsdhkmtbABEKMHOPCTXISJoapvOABEHIKMNPTXZ", strict=True))
@@ -67,9 +72,9 @@ def plain_character(c: str) -> str:
 
 
 def _folded(text: str) -> str:
-    """Lower case, with the Turkish letters that match an i when case is ignored as i."""
+    """Lower case with composed accents, and Turkish letters that match an i when case is ignored as i."""
     low = text.lower()
-    return low if low.isascii() else low.replace("i\u0307", "i").replace("ı", "i")
+    return low if low.isascii() else unicodedata.normalize("NFC", low).replace("i\u0307", "i").replace("ı", "i")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -127,9 +132,8 @@ def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:
     for match in _RULES.finditer(lowered):
         copy(done, match.start())
         if match["number"]:
-            parts = [(_folded(p[0]), *p.span()) for p in _NUMBER_PARTS.finditer(lowered, *match.span())]
-            written = [(_DIGIT_WORDS.get(p, "+" if p == "plus" else "." if p in _DOT_WORDS else p), a, b)
-                       for p, a, b in parts]
+            written = [(_SIGNS.get(p.lastgroup) or _DIGIT_WORDS.get(_folded(p[0]), p[0]), *p.span())
+                       for p in _NUMBER_PARTS.finditer(lowered, *match.span())]
         else:
             written = [("@" if match["at"] else ".", *match.span())]
         for c, a, b in written:
