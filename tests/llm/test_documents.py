@@ -47,6 +47,13 @@ def test_languages_of_new_and_mixed_texts(spark, model):
     assert language_id.identify(df.limit(0), model).count() == 0
 
 
+def test_rare_languages_keep_their_trigrams(spark):
+    rows = [(i, prose(EN, 200, i), "en", "") for i in range(20)] + [(50, prose(XX, 20, 50), "xx", "")]
+    model = language_id.fit(spark.createDataFrame(rows, ODD), max_grams=40)
+    assert model.languages == ["en", "xx"]
+    assert [sum(scores[i] > model.unseen[i] for scores in model.grams.values()) for i in range(2)] == [40, 40]
+
+
 def test_path_is_the_best_of_all_paths(model):
     rng = np.random.default_rng(0)
     labeller = language_id.Labeller(model, penalty=2.0)

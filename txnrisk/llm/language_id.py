@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.texts import map_rows, text_column
@@ -58,8 +58,8 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 100_000,
     """Count trigrams on a bounded sample of labelled texts.
 
     The sample is chosen by a hash of the text, at about ``max_rows`` rows;
-    ``max_grams`` bounds the table that reaches the Spark driver.  Rows whose
-    text or language is null are not used.
+    every language keeps its ``max_grams`` most frequent trigrams, however rare it
+    is beside the others.  Rows whose text or language is null are not used.
     """
     rows = labelled.select(F.col(column).alias("text"), F.col(language_column).alias("lang"))
     share = min(1.0, max_rows / max(1, rows.filter("lang is not null").count()))
@@ -79,8 +79,9 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 100_000,
             return [k[0] for k in keys], [k[1] for k in keys], [out[k] for k in keys]
         return apply
 
+    place_in_language = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     counted = map_rows(sample, make, "lang string, gram string, n long").groupBy("gram", "lang") \
-        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram", "lang").limit(max_grams).collect()
+        .agg(F.sum("n").alias("n")).withColumn("place", place_in_language).filter(F.col("place") <= max_grams).collect()
     languages = sorted({r["lang"] for r in counted})
     place = {language: i for i, language in enumerate(languages)}
     totals, letters = np.zeros(len(languages)), defaultdict(lambda: np.zeros(len(languages)))
