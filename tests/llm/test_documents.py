@@ -54,6 +54,13 @@ def test_rare_languages_keep_their_trigrams(spark):
     assert [sum(scores[i] > model.unseen[i] for scores in model.grams.values()) for i in range(2)] == [40, 40]
 
 
+def test_copies_are_sampled_like_other_rows(spark):
+    """Each language has one text in many copies; half of the rows must still hold every language."""
+    rows = [(i, prose(EN, 9, i % 12), f"l{i % 12:02d}", "") for i in range(600)]
+    model = language_id.fit(spark.createDataFrame(rows, ODD), max_rows=300)
+    assert model.languages == sorted({r[2] for r in rows})
+
+
 def test_path_is_the_best_of_all_paths(model):
     rng = np.random.default_rng(0)
     labeller = language_id.Labeller(model, penalty=2.0)

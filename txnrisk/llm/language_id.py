@@ -54,16 +54,19 @@ class Model:
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 100_000,
-        column: str = "text", language_column: str = "lang") -> Model:
+        column: str = "text", language_column: str = "lang", id_column: str = "doc_id") -> Model:
     """Count trigrams on a bounded sample of labelled texts.
 
-    The sample is chosen by a hash of the text, at about ``max_rows`` rows;
+    The sample is chosen by a hash of id and text, so that copies of a text are
+    sampled like other rows, and has about ``max_rows`` rows;
     every language keeps its ``max_grams`` most frequent trigrams, however rare it
     is beside the others.  Rows whose text or language is null are not used.
     """
-    rows = labelled.select(F.col(column).alias("text"), F.col(language_column).alias("lang"))
+    rows = labelled.select(F.col(column).alias("text"), F.col(language_column).alias("lang"),
+                           F.xxhash64(id_column, column).alias("hash"))
     share = min(1.0, max_rows / max(1, rows.filter("lang is not null").count()))
-    sample = rows.dropna().filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
+    sample = rows.dropna().filter(F.pmod("hash", F.lit(1_000_000)) < int(1_000_000 * share)) \
+        .select("text", "lang")
 
     def make():
         def apply(texts, languages):
