@@ -150,6 +150,19 @@ def test_leaks_need_question_and_answer(spark, monkeypatch):
     assert decontamination.find_leaks(df, items.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_items_are_split(spark, monkeypatch):
+    questions = [(i, prose(EN[:20 + 5 * i], 20 + i, i), prose(XX, 5, i)) for i in range(30)]
+    items = spark.createDataFrame(questions, "item_id long, question string, answer string")
+    rows = [(i, f"new {q.split(' ', 1)[1]} {a} {prose(EN, 60, i)}") for i, q, a in questions]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for size in (20_000, 7):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        leaks = decontamination.find_leaks(df, items).collect()
+        found.append(sorted((*r[:2], *(round(x, 9) for x in r[2:])) for r in leaks))
+    assert found[0] == found[1] and len(found[0]) >= 30
+
+
 def test_wand_finds_all_above_the_threshold():
     rng = random.Random(8)
     index = decontamination.ItemIndex([(i, prose(EN[:60], 12, i), "") for i in range(100)])

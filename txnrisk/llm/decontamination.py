@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -45,19 +46,42 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if width else set()
 
 
+@dataclass
+class Statistics:
+    """Number of items with words, items of each word, and mean and greatest number of words."""
+
+    count: int
+    seen: Counter
+    mean: float
+    longest: int
+
+
+def statistics(items: Iterable[tuple[int, str, str]]) -> Statistics:
+    seen, sizes = Counter(), Counter()
+    for _, question, answer in items:
+        if words := WORDS.findall(f"{question} {answer}".lower()):
+            seen.update(set(words))
+            sizes[len(words)] += 1
+    count = sizes.total()
+    return Statistics(count, seen, sum(n * k for n, k in sizes.items()) / max(1, count), max(sizes, default=1))
+
+
 class ItemIndex:
-    """Posting lists with block maxima; impacts are scaled so that 1.0 is each item's threshold."""
+    """Posting lists with block maxima; impacts are scaled so that 1.0 is each item's threshold.
+
+    An index of some of the items takes the statistics of all, so that results
+    don't depend on which items share an index.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], every: Statistics | None = None):
+        every = every or statistics(items)
         words = [WORDS.findall(f"{q} {a}".lower()) for _, q, a in items]
         kept = [i for i, w in enumerate(words) if w]
         self.ids = [items[i][0] for i in kept]
         self.parts = [[shingles(WORDS.findall(part.lower())) for part in items[i][1:]] for i in kept]
         words = [words[i] for i in kept]
-        count, seen = len(kept), Counter(w for item in words for w in set(item))
-        mean = sum(map(len, words)) / max(1, count)
-        self.block_size = max(1, -(-count // BLOCKS))
-        self.longest = max(map(len, words), default=1)
+        count, seen, mean, self.longest = every.count, every.seen, every.mean, every.longest
+        self.block_size = max(1, -(-len(kept) // BLOCKS))
         # By block and word: items and impacts, in the order of the items.
         self.postings: list[dict[str, list[tuple[int, float]]]] = [defaultdict(list) for _ in range(BLOCKS)]
         for i, item in enumerate(words):
@@ -67,7 +91,7 @@ class ItemIndex:
             for w, value in impact.items():
                 self.postings[i // self.block_size][w].append((i, value / threshold))
         self.vocabulary = [frozenset(block) for block in self.postings]
-        self.place = {w: n for n, w in enumerate(sorted(seen))}
+        self.place = {w: n for n, w in enumerate(sorted(set().union(*words)))}
         self.block_max = np.zeros((len(self.place) + 1, BLOCKS), np.float32)
         for block, lists in enumerate(self.postings):
             for w, found in lists.items():
@@ -156,10 +180,11 @@ def find_leaks(texts: DataFrame, items: DataFrame, id_column: str = "doc_id", co
 
 def _indexes(items: DataFrame) -> Iterator[Broadcast[ItemIndex]]:
     """Broadcast indexes of at most INDEX_ITEMS items each; at least one, which may be empty."""
+    every = statistics(map(_clean, items.toLocalIterator()))
     context, rows, first = items.sparkSession.sparkContext, items.toLocalIterator(), True
     while (part := list(islice(rows, INDEX_ITEMS))) or first:
         first = False
-        yield context.broadcast(ItemIndex([_clean(item) for item in part]))
+        yield context.broadcast(ItemIndex([_clean(item) for item in part], every))
 
 
 def _clean(item: Row) -> tuple[int, str, str]:
