@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import (byte_bpe, decontamination, exact_topk, language_id, pii, simhash, token_counts,
-                          substring_dedup, suffix_dedup, token_files)
+from txnrisk.llm import (byte_bpe, decontamination, exact_topk, interpolated_lm, language_id, lexical_search, pii,
+                          simhash, token_counts, substring_dedup, suffix_dedup, token_files)
 from txnrisk.sources.tables import read_table
 
 
@@ -109,3 +109,17 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes left of every document without strings of 100 bytes that occurred earlier."""
     found = suffix_dedup.remove_repeats(read_table(spark, base_dir, "documents"), length=100)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, base_dir, "documents"),
+                                         read_table(spark, base_dir, "benchmark"), k=10)
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document under a trigram model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = interpolated_lm.score_texts(read_table(spark, base_dir, "documents"), ~held_out, order=3)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
