@@ -11,7 +11,8 @@ documents with the document's own counts deleted from the totals.
 Texts are cut into slices of many tokens, stored as numbers.  A slice sends
 the hashes of its distinct n-grams, sorted and packed by hash range, to the
 tasks that add up the counts of a range, and gets back one count each.  Counts
-of the whole corpus are thus never in one place.
+of the whole corpus are thus never in one place.  Slices are stored in buckets
+and stay where they are; only n-grams and their counts are shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import compress, decompress
 
 from txnrisk.llm.texts import slices
 from txnrisk.session import new_work_dir
@@ -34,6 +36,8 @@ SLICE_TOKENS = 1 << 18
 RANGE_KEYS = 1 << 21
 # The documents of every such slice of a task serve as held-out ones.
 HELD_OUT_SLICES = 8
+# Bits of an n-gram's hash beyond those that number all n-grams: about one in a million shares its hash.
+SPARE_BITS = 20
 _START, _END = np.uint64(0x5157A27B00000001), np.uint64(0xE4D0F7E800000001)
 _BUCKETS = 64
 # Estimates are grouped for the search of weights in steps of a quarter of a power of two.
@@ -45,11 +49,22 @@ def context_bucket(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """First all lowest bytes, then all second ones and so on, which leaves little of small numbers."""
+    return compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
 @dataclass
 class Grams:
     """The tokens of a slice with a start sign before each document, and its distinct n-grams.
 
     ``at[k]`` is the place in ``keys`` of the (k + 1)-gram that ends at each token.
+    Keys are hashes of ``bits`` bits, of which only single words have the last one set.
     """
 
     keys: np.ndarray
@@ -57,11 +72,13 @@ class Grams:
     doc: np.ndarray
     real: np.ndarray
     learn: np.ndarray
+    bits: int
 
     @classmethod
-    def of(cls, row: dict, order: int) -> Grams:
+    def of(cls, row: dict, order: int, bits: int) -> Grams:
         sizes = np.array(row["sizes"], np.int64)
-        words = np.frombuffer(row["words"], "<u8")[np.frombuffer(row["tokens"], "<i4")]
+        known = np.array([_END, *map(xxh64_intdigest, decompress(row["words"]).split())], np.uint64)
+        words = known[unpack(row["tokens"], "<u4")]
         starts = np.cumsum(sizes) - sizes
         hashes = np.insert(words, starts, _START)
         real = np.insert(np.ones(len(words), bool), starts, False)
@@ -71,11 +88,12 @@ class Grams:
                 before = np.roll(levels[-1], 1)
                 both = (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + hashes + np.uint64(level)
                 both = (both ^ both >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-                # Only single words have the last bit set.
-                levels.append(np.where(real, (both ^ both >> np.uint64(32)) & ~np.uint64(1), _START))
-        keys, at = np.unique(np.concatenate(levels), return_inverse=True)
+                levels.append(np.where(real, both ^ both >> np.uint64(32), _START))
+        last, single = np.uint64(1), np.concatenate([np.ones(len(real), bool), *[~real] * (order - 1)])
+        short = np.concatenate(levels) >> np.uint64(64 - bits)
+        keys, at = np.unique(np.where(single, short | last, short & ~last), return_inverse=True)
         return cls(keys, np.split(at, order), np.repeat(np.arange(len(sizes)), sizes + 1), real,
-                   np.array(row["learn"], bool))
+                   np.array(row["learn"], bool), bits)
 
     def counts(self) -> np.ndarray:
         """Occurrences of each key in the documents learned from."""
@@ -85,23 +103,22 @@ class Grams:
 
     def edges(self, ranges: int) -> np.ndarray:
         """Where each hash range begins and the last one ends."""
-        bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+        bounds = np.array([(i << self.bits) // ranges for i in range(1, ranges)], np.uint64)
         return np.array([0, *np.searchsorted(self.keys, bounds), len(self.keys)])
 
 
 def _to_slices(texts: DataFrame) -> DataFrame:
-    """Texts (id, learn, text) as slices of about SLICE_TOKENS tokens with hashed words."""
+    """Texts (id, learn, text) as slices of about SLICE_TOKENS tokens: distinct words, and their numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, learn, sizes, words = TaskContext.get().partitionId() << 32, [], [], [], []
 
         def give() -> pa.RecordBatch:
-            place = {word: i for i, word in enumerate(dict.fromkeys(words))}
-            # The last bit marks single words; the end sign is no word of a text.
-            hashes = [_END if word is None else xxh64_intdigest(word) | 1 for word in place]
+            # Number zero is the end of a text.
+            place = {word: i for i, word in enumerate(dict.fromkeys([None, *words]))}
             return pa.RecordBatch.from_pydict({
                 "slice": pa.array([number]), "ids": pa.array([ids], pa.list_(pa.int64())), "learn": pa.array([learn]),
-                "sizes": pa.array([sizes], pa.list_(pa.int32())), "words": [np.array(hashes, "<u8").tobytes()],
-                "tokens": [np.fromiter(map(place.__getitem__, words), "<i4", len(words)).tobytes()]})
+                "sizes": pa.array([sizes], pa.list_(pa.int32())), "words": [compress(b" ".join(list(place)[1:]))],
+                "tokens": [pack(np.fromiter(map(place.__getitem__, words), "<u4", len(words)))]})
 
         for part in slices(batches, 64):
             for row_id, learned, text in zip(*(c.to_pylist() for c in part.columns)):
@@ -135,28 +152,37 @@ def _wide(counts: bytes, length: int) -> np.ndarray:
     return np.frombuffer(counts, f"<u{len(counts) // length}").astype(np.int64)
 
 
-def _count(sliced: DataFrame, order: int, ranges: int) -> DataFrame:
+def _in_buckets(sliced: DataFrame, path: str) -> DataFrame:
+    """``sliced`` stored at ``path`` in buckets, so that a join by slice only moves the other side."""
+    spark, name = sliced.sparkSession, path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = min(100_000, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sliced.write.option("path", path).bucketBy(buckets, "slice").saveAsTable(name)
+    return spark.table(name)
+
+
+def _count(sliced: DataFrame, order: int, bits: int, ranges: int) -> DataFrame:
     """For each slice and hash range, the count of every n-gram in all texts learned from.
 
     ``vocabulary`` adds up to the number of distinct words learned.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            grams = Grams.of(row, order)
+            grams = Grams.of(row, order, bits)
             counts, edges = grams.counts(), grams.edges(ranges)
             full = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_pydict({
                 "range": pa.array(full), "slice": pa.array([row["slice"]] * len(full), pa.int64()),
-                "keys": [grams.keys[edges[r]:edges[r + 1]].tobytes() for r in full],
+                "keys": [pack(np.diff(grams.keys[edges[r]:edges[r + 1]], prepend=np.uint64(0))) for r in full],
                 "counts": [_narrow(counts[edges[r]:edges[r + 1]]) for r in full]})
 
     def add_up(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, "<u8") for k in group["keys"].to_pylist()]
+        keys = [np.cumsum(unpack(k, "<u8"), dtype=np.uint64) for k in group["keys"].to_pylist()]
         counts = [_wide(c, len(k)) for c, k in zip(group["counts"].to_pylist(), keys)]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.zeros(len(distinct), np.int64)
         np.add.at(totals, at, np.concatenate(counts))
-        words = np.count_nonzero((distinct & np.uint64(1) == 1) & (totals > 0) & (distinct != _START))
+        words = np.count_nonzero((distinct & np.uint64(1) == 1) & (totals > 0)
+                                 & (distinct != _START >> np.uint64(64 - bits) | np.uint64(1)))
         answers = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"slice": group["slice"], "range": group["range"], "counts": [_narrow(a) for a in answers],
                          "vocabulary": pa.array([words] + [0] * (len(keys) - 1), pa.int64())})
@@ -242,25 +268,26 @@ def score_texts(texts: DataFrame, learn: Column, order: int = 2, id_column: str
     tokens learned, ``train_tokens`` all tokens learned from, and
     ``base_score`` is the score by word frequency alone.  Rows are scored one
     by one, also where they repeat an id; with nothing to learn from, every
-    score is zero.  N-grams are told apart by 64-bit hashes.
+    score is zero.  N-grams are told apart by hashes that lengthen with the
+    corpus.
     """
     spark = texts.sparkSession
-    stored = new_work_dir(spark, "text-slices")
-    _to_slices(texts.select(F.col(id_column).cast("long"), learn, F.col(column))).write.parquet(stored)
-    sliced = spark.read.parquet(stored)
+    sliced = _in_buckets(_to_slices(texts.select(F.col(id_column).cast("long"), learn, F.col(column))),
+                         new_work_dir(spark, "text-slices"))
     total = lambda only: F.coalesce(F.sum(F.aggregate(only, F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))
     learned = F.zip_with("sizes", "learn", lambda size, used: F.when(used, size).otherwise(0))
     every, tokens = sliced.agg(total(F.col("sizes")), total(learned)).first()
     ranges = 1 + every * order // RANGE_KEYS
+    bits = min(64, SPARE_BITS + (every * order).bit_length())
 
     stored = new_work_dir(spark, "gram-counts")
-    _count(sliced, order, ranges).write.parquet(stored)
+    _count(sliced, order, bits, ranges).write.parquet(stored)
     counted = spark.read.parquet(stored)
     words = counted.agg(F.coalesce(F.sum("vocabulary"), F.lit(0))).first()[0]
     answers = counted.groupBy("slice").agg(F.collect_list(F.struct("range", "counts")).alias("answers"))
 
     def with_counts(row: dict) -> tuple[Grams, np.ndarray]:
-        grams = Grams.of(row, order)
+        grams = Grams.of(row, order, bits)
         edges, found = grams.edges(ranges), np.zeros(len(grams.keys), np.int64)
         for answer in row["answers"]:
             a, b = edges[answer["range"]:answer["range"] + 2]
