@@ -40,8 +40,8 @@ HELD_OUT_SLICES = 8
 SPARE_BITS = 20
 _START, _END = np.uint64(0x5157A27B00000001), np.uint64(0xE4D0F7E800000001)
 _BUCKETS = 64
-# Estimates are grouped for the search of weights in steps of a quarter of a power of two.
-_STEPS, _MIDDLE = 4, 80
+# Estimates are grouped for the search of weights in steps of half a power of two.
+_STEPS, _MIDDLE = 2, 60
 
 
 def context_bucket(counts: np.ndarray) -> np.ndarray:
@@ -144,12 +144,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _narrow(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the greatest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+    """Counts in as few bytes each as the greatest needs, compressed."""
+    return compress(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes())
 
 
 def _wide(counts: bytes, length: int) -> np.ndarray:
-    return np.frombuffer(counts, f"<u{len(counts) // length}").astype(np.int64)
+    plain = decompress(counts)
+    return np.frombuffer(plain, f"<u{len(plain) // length}").astype(np.int64)
 
 
 def _in_buckets(sliced: DataFrame, path: str) -> DataFrame:
@@ -300,8 +301,8 @@ def score_texts(texts: DataFrame, learn: Column, order: int = 2, id_column: str
 
     chosen = F.pmod(F.col("slice"), F.lit(HELD_OUT_SLICES)) == 0
     cells = sliced.filter(chosen).join(answers.filter(chosen), "slice").mapInArrow(held_out, "cell long, n long") \
-        .groupBy("cell").agg(F.sum("n").alias("n")).collect()
-    weights = fit_weights(np.array([c["cell"] for c in cells], np.int64), np.array([c["n"] for c in cells]), order)
+        .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    weights = fit_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
