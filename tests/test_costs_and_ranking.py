@@ -5,8 +5,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from txnrisk.operators import costs, ranking
+from txnrisk.operators import costs, profiles, ranking
+from txnrisk.operators.selection import values_at_ranks
 
 TIED = [  # amt, is_fraud, score: ties and values exactly on grid points
     (100.0, 1, 0.9), (20.0, 0, 0.85), (50.5, 1, 0.85), (10.0, 0, 0.5),
@@ -132,3 +134,38 @@ def test_calibration_bins_put_one_in_last_bin(spark):
     rows = [(1.0, 1, 1.0), (1.0, 0, 0.95), (1.0, 0, 0.05)]
     bins = {r["bin"]: r for r in ranking.score_calibration_bins(frame(spark, rows)).collect()}
     assert set(bins) == {0, 9} and bins[9]["n"] == 2 and math.isclose(bins[9]["fraud_rate"], 0.5)
+
+
+def test_crowded_scores_spread_evenly_over_tasks(spark):
+    """Rare events: 99 % of the distinct scores lie below 0.001."""
+    rng = random.Random(5)
+    scores = {rng.random() * (0.001 if i % 100 else 1) for i in range(40_000)}
+    df = frame(spark, [(1.0, int(rng.random() < 0.1), s) for s in scores])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = [r["count"] for r in ranking.cumulative_counts(df).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(tasks) == 8 and max(tasks) < 2 * sorted(tasks)[4]
+    cumulated = {r["score"]: (r["tp"], r["fp"]) for r in ranking.cumulative_counts(df).collect()}
+    tp = fp = 0
+    for score, fraud in sorted(((r["score"], r["is_fraud"]) for r in df.collect()), reverse=True):
+        tp, fp = tp + fraud, fp + 1 - fraud
+        assert cumulated[score] == (tp, fp)
+
+
+@pytest.mark.parametrize("spread", [1, 10**12])
+def test_values_at_ranks_equal_sorting(spark, spread):
+    rng = random.Random(spread)
+    groups = {g: [rng.randrange(-50 * spread, 5000 * spread) for _ in range(n)] for g, n in ((0, 500), (1, 1), (None, 7))}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g int, v long")
+    ranks = {g: {0, len(values) // 2, len(values) - 1} for g, values in groups.items()}
+    found = values_at_ranks(df, "g", "v", {g: (min(v), max(v)) for g, v in groups.items()}, ranks)
+    assert found == {(g, r): sorted(values)[r] for g, values in groups.items() for r in ranks[g]}
+
+
+def test_amounts_by_class_are_exact(spark):
+    df = spark.createDataFrame([(0.01, 0), (0.02, 0), (100.0, 1), (None, 0)], "amt double, is_fraud int")
+    assert [tuple(r) for r in profiles.amount_by_class(df).collect()] == [(0, 0.02, 0.02, 0.02), (1, 100.0, 100.0, 100.0)]
+    assert profiles.amount_by_class(df.limit(0)).count() == 0

@@ -130,7 +130,7 @@ def test_fit_matches_newton_and_round_trips(spark, tmp_path):
     w = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
     beta = newton(Z, y.astype(float), w)
     got = np.array(model.coefficients + [model.intercept])
-    assert np.abs(got - beta).max() < 1e-4
+    assert np.abs(got - beta).max() < 1e-6
     path = str(tmp_path / "model")
     M.save_model(spark, model, path)
     again = M.load_model(spark, path)
@@ -144,6 +144,17 @@ def test_fit_matches_newton_and_round_trips(spark, tmp_path):
     assert [r["feature"] for r in top] == sorted(names, key=lambda k: -abs(dict(zip(names, got))[k]))[:2]
 
 
+def test_steps_that_overshoot_are_halved(spark):
+    """Heavy tails make a full first step raise the loss; the fit must still end at the optimum."""
+    x = [0.0] * 60 + [1e3, -1e3, 1.0, -1.0]
+    y = [i % 2 for i in range(60)] + [1, 0, 0, 1]
+    df = spark.createDataFrame([(a, None, b) for a, b in zip(x, y)], "x double, category string, is_fraud int")
+    model = M.fit_logistic(df, ["x"], c=1e6)
+    Z = ((np.array(x) - np.mean(x)) / np.std(x))[:, None]
+    p = 1 / (1 + np.exp(-(Z[:, 0] * model.coefficients[0] + model.intercept)))
+    assert abs(Z[:, 0] @ (p - y) + model.coefficients[0] / 1e6) < 1e-6 and abs(np.sum(p - y)) < 1e-6
+
+
 def test_single_class_training_is_rejected(spark):
     df = spark.createDataFrame([(1.0, "a", 0), (2.0, "a", 0)], "x double, category string, is_fraud int")
     with pytest.raises(ValueError):

@@ -1,21 +1,24 @@
 """Profiling and data-quality aggregates over transactions.
 
 Every profile is a grouped aggregate with map-side partial aggregation;
-only aggregate state crosses the shuffle.  Exact quantiles use a value
-histogram with distributed running counts instead of collecting a group.
+only aggregate state crosses the shuffle.  Exact quantiles count ever narrower
+bands of values instead of sorting or collecting a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.functions import features as feat
 from txnrisk.functions.money import as_money, money_sum_if, ratio_round_half_away
-from txnrisk.operators.running import attach_one_row, range_bucket, running_totals
+from txnrisk.operators.running import attach_one_row
+from txnrisk.operators.selection import values_at_ranks
 
 def is_fraud_row() -> Column:
     return F.col("is_fraud") == 1
@@ -58,67 +61,42 @@ def distance_by_class(txn: DataFrame) -> DataFrame:
             .orderBy("is_fraud"))
 
 
-def exact_quantiles_cents(df: DataFrame, keys: Sequence[str], cents_col: str,
-                          fractions: Sequence[tuple[str, int, int]],
-                          n_buckets: int = 4096) -> DataFrame:
-    """Continuous quantiles of an integer-cents column, exact, per group.
-
-    ``fractions`` lists (name, num, den) for q = num/den.  With n sorted values
-    and h = q (n - 1), the quantile interpolates between ranks floor(h) and
-    ceil(h).  The values at those ranks come from a histogram of distinct
-    values with distributed running counts; the interpolation is done in
-    exact decimals and rounded half away from zero to whole cents.
-    """
-    keys = list(keys)
-    hist = df.groupBy(*keys, cents_col).agg(F.count(F.lit(1)).alias("c"))
-    bounds = hist.groupBy(*keys).agg(F.min(cents_col).alias("_lo"), F.max(cents_col).alias("_hi"),
-                                     F.sum("c").alias("n"))
-    hb = hist.join(F.broadcast(bounds), keys) if keys else attach_one_row(hist, bounds)
-    bucket = range_bucket(cents_col, F.col("_lo"), F.col("_hi"), n_buckets)
-    cum = running_totals(hb, keys, cents_col, ["c"], bucket)
-    cum = cum.withColumn("_before", F.col("cum_c") - F.col("c"))
-    # Ranks (0-based) each group needs, as an array per group.
-    wanted = []
-    for name, num, den in fractions:
-        h_num = F.col("n") - 1
-        lo_rank = F.floor(h_num * num / F.lit(den)).cast("bigint")
-        rem = (h_num * num) - lo_rank * den
-        hi_rank = F.when(rem > 0, lo_rank + 1).otherwise(lo_rank)
-        for side, rank in (("lo", lo_rank), ("hi", hi_rank)):
-            wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"),
-                                   rank.cast("bigint").alias("rank"), rem.cast("bigint").alias("rem"),
-                                   F.lit(den).cast("bigint").alias("den")))
-    ranks = cum.withColumn("_want", F.array(*wanted))
-    hits = ranks.select(
-        *keys, cents_col,
-        F.explode(F.filter("_want", lambda w: (w["rank"] >= F.col("_before"))
-                           & (w["rank"] < F.col("cum_c")))).alias("w"),
-    )
-    sides = hits.groupBy(*keys, F.col("w.q").alias("q")).agg(
-        F.max(F.when(F.col("w.side") == "lo", F.col(cents_col))).alias("a"),
-        F.max(F.when(F.col("w.side") == "hi", F.col(cents_col))).alias("b"),
-        F.first("w.rem").alias("rem"), F.first("w.den").alias("den"),
-    )
-    num = (F.col("a").cast("decimal(38,0)") * F.col("den")
-           + (F.col("b") - F.col("a")).cast("decimal(38,0)") * F.col("rem"))
-    value = F.round(num / F.col("den").cast("decimal(38,0)"), 0) / F.lit(100)
-    vals = sides.select(*keys, "q", value.cast("double").alias("v"))
-    names = [name for name, _, _ in fractions]
-    return vals.groupBy(*keys).pivot("q", names).agg(F.first("v"))
+AMOUNT_QUANTILES = {"median_amt": Fraction(1, 2), "p95_amt": Fraction(95, 100)}
 
 
 def amount_by_class(txn: DataFrame) -> DataFrame:
-    """Mean, median and 95th percentile of amount per class, 2 decimals, exact."""
-    c = txn.select("is_fraud", F.round(F.col("amt") * 100).cast("bigint").alias("amt_c"))
-    means = c.groupBy("is_fraud").agg(F.sum("amt_c").alias("s"), F.count(F.lit(1)).alias("n"))
-    means = means.select("is_fraud", ratio_round_half_away(F.col("s"), F.col("n"), 0).alias("_m"))
-    qs = exact_quantiles_cents(c, ["is_fraud"], "amt_c", [("median_amt", 1, 2), ("p95_amt", 19, 20)])
-    out = means.join(qs, "is_fraud")
-    return out.select(
-        F.col("is_fraud").cast("int"),
-        (F.col("_m") / 100).alias("mean_amt"),
-        "median_amt", "p95_amt",
-    ).orderBy("is_fraud")
+    """Mean, median and 95th percentile of amount per class, 2 decimals, exact.
+
+    With n sorted amounts, a quantile q lies at position q (n - 1), between the
+    amounts at the whole positions around it.  Only these are looked up; what
+    is computed from them has one row per class.
+    """
+    cents = txn.select("is_fraud", F.round(F.col("amt") * 100).cast("bigint").alias("amt_c"))
+    cents = cents.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classes = cents.filter("amt_c IS NOT NULL").groupBy("is_fraud").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amt_c").alias("s"), F.min("amt_c").alias("lo"), F.max("amt_c").alias("hi")) \
+            .orderBy("is_fraud").collect()
+        places = {r["is_fraud"]: {name: q * (r["n"] - 1) for name, q in AMOUNT_QUANTILES.items()} for r in classes}
+        ranks = {group: {rank for h in wanted.values() for rank in (math.floor(h), math.ceil(h))}
+                 for group, wanted in places.items()}
+        found = values_at_ranks(cents, "is_fraud", "amt_c", {r["is_fraud"]: (r["lo"], r["hi"]) for r in classes}, ranks)
+    finally:
+        cents.unpersist()
+    rows = []
+    for r in classes:
+        group, row = r["is_fraud"], [r["is_fraud"], rounded_cents(Fraction(r["s"], r["n"]))]
+        for h in places[group].values():
+            low, high = found[group, math.floor(h)], found[group, math.ceil(h)]
+            row.append(rounded_cents(low + (high - low) * (h - math.floor(h))))
+        rows.append(row)
+    return txn.sparkSession.createDataFrame(rows, "is_fraud int, mean_amt double, median_amt double, p95_amt double")
+
+
+def rounded_cents(cents: Fraction) -> float:
+    """Dollars of an exact number of cents, halves rounded away from zero."""
+    whole = math.floor(abs(cents) + Fraction(1, 2))
+    return (whole if cents >= 0 else -whole) / 100
 
 
 def split_summary(current: DataFrame) -> DataFrame:

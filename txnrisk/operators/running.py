@@ -2,9 +2,11 @@
 
 A plain ``Window.orderBy(x)`` sends every row to one task.  Instead:
 
-1. each row gets an order-preserving bucket (a fixed-width band of its key);
+1. each row gets an order-preserving bucket; the edges of the buckets come from
+   a quantile sketch of the key, so that all hold about as many rows, however
+   the keys crowd together;
 2. bucket totals are summed, and an exclusive running sum over the buckets
-   (at most ``groups x n_buckets`` rows, a bounded broadcast) gives each
+   (at most ``groups x BUCKETS`` rows, a bounded broadcast) gives each
    bucket's offset;
 3. inside each (group, bucket) a partitioned window runs the local sum, and
    the offset is added.
@@ -16,34 +18,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# Far more buckets than tasks, so that chance evens out what each task gets.
+BUCKETS = 4096
 
 
-def unit_interval_bucket(c: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Order-preserving band for values expected in [0, 1]; values outside are clamped."""
-    b = F.floor(F.col(c) * F.lit(n_buckets)).cast("int")
-    return F.greatest(F.lit(0), F.least(F.lit(n_buckets - 1), b))
+def with_bucket(df: DataFrame, order_col: str, buckets: int = BUCKETS) -> DataFrame:
+    """Adds ``_bucket``: how many of the edges between equal shares of the rows lie below the key.
 
-
-def range_bucket(c: str, lo: Column, hi: Column, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Order-preserving band of ``c`` between per-group bounds ``lo`` and ``hi``."""
-    width = hi - lo
-    b = F.when(width > 0, F.floor((F.col(c) - lo) / width * F.lit(n_buckets))).otherwise(F.lit(0))
-    return F.greatest(F.lit(0), F.least(F.lit(n_buckets - 1), b.cast("int")))
+    ``buckets`` is a power of two.  The search halves the edges left at each
+    step, so that a row costs the logarithm of their number.
+    """
+    shares = F.lit([i / buckets for i in range(1, buckets)])
+    edges = df.agg(F.percentile_approx(order_col, shares, 8 * buckets).alias("_edges"))
+    halves = F.lit([buckets >> i for i in range(1, buckets.bit_length())])
+    bucket = F.aggregate(halves, F.lit(0), lambda at, half: at + F.when(
+        F.get("_edges", at + half - 1) < F.col(order_col), half).otherwise(0))
+    return attach_one_row(df, edges).withColumn("_bucket", bucket).drop("_edges")
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, measures: Sequence[str],
-                   bucket: Column, descending: bool = False, prefix: str = "cum_") -> DataFrame:
+                   descending: bool = False, prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of ``measures`` along ``order_col`` within ``keys``.
 
     ``df`` must hold one row per (keys, order_col).  Adds ``cum_<m>`` columns:
     the sum of ``m`` over rows at or before this one in the stated direction.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    b = with_bucket(df, order_col)
     totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(m).alias(m) for m in measures])
     border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = (Window.partitionBy(*keys).orderBy(border)
