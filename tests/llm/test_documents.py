@@ -33,7 +33,7 @@ def model(spark):
 
 def test_languages_of_new_and_mixed_texts(spark, model):
     mixed = prose(EN, 30, 901) + " " + prose(XX, 60, 902)
-    rows = [(1, prose(EN, 40, 900)), (2, prose(XX, 40, 903)), (3, mixed), (4, None), (5, "12 !?"), (6, ""),
+    rows = [(1, prose(EN, 40, 900)), (2, prose(XX, 40, 903)), (3, mixed), (4, None), (5, "12 !? ½ ² Ⅷ ①"), (6, ""),
             (7, "Ж" * 30_000), (1, prose(EN, 40, 900))]
     df = spark.createDataFrame([(*r, "zz", "") for r in rows], ODD)
     found = {(r["doc_id"], r["lang_pred"]): r for r in language_id.identify(df, model).collect()}
@@ -49,9 +49,11 @@ def test_languages_of_new_and_mixed_texts(spark, model):
 
 def test_rare_languages_keep_their_trigrams(spark):
     rows = [(i, prose(EN, 200, i), "en", "") for i in range(20)] + [(50, prose(XX, 20, 50), "xx", "")]
-    model = language_id.fit(spark.createDataFrame(rows, ODD), max_grams=40)
+    model = language_id.fit(spark.createDataFrame(rows, ODD))
     assert model.languages == ["en", "xx"]
-    assert [sum(scores[i] > model.unseen[i] for scores in model.grams.values()) for i in range(2)] == [40, 40]
+    for i, language in enumerate(model.languages):
+        own = {g for _, text, lang, _ in rows if lang == language for word in text.split() for g in language_id.trigrams(word)}
+        assert {g for g, scores in model.grams.items() if scores[i] > model.unseen[i]} == own
 
 
 def test_copies_are_sampled_like_other_rows(spark):

@@ -106,3 +106,11 @@ def test_columns_and_odd_rows(spark):
     assert cleaned == {"[email], [phone] and [ip]", None, ""}
     assert pii.redact_column(df).columns == df.columns
     assert pii.personal_data(df.limit(0)).count() == 0
+
+
+def test_address_parts_may_have_any_number_of_zeros():
+    """Made-up addresses with very long parts."""
+    zeros = "0" * 5000
+    assert pii.find_plain(f"1.2.3.{zeros}") == [("ip", 0, 5006)]
+    assert pii.find_plain(f"1.2.3.{zeros}255") == [("ip", 0, 5009)]
+    assert pii.find_plain(f"1.2.3.{zeros}256") == []

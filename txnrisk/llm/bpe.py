@@ -18,11 +18,12 @@ import base64
 import json
 import re
 from bisect import bisect_right
-from functools import lru_cache
 from itertools import accumulate
 
 import regex
 
+from txnrisk.llm.texts import kept
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Unicode's White_Space characters, which \s means in the pattern above.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -163,10 +164,9 @@ class ChunkCache(dict):
         return value
 
 
-@lru_cache(maxsize=2)
 def shared_encoder(content: bytes) -> PrefixEncoder:
     """One encoder per vocabulary and worker, so that tasks after the first find its caches full."""
-    return PrefixEncoder(read_ranks(content))
+    return kept("encoder", content, lambda: PrefixEncoder(read_ranks(content)))
 
 
 class TextPrefixes:

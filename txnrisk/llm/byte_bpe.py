@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.bpe import CHUNKS, ChunkCache, shared_encoder
-from txnrisk.llm.texts import map_rows, slices
+from txnrisk.llm.texts import kept, map_rows, slices
 
 
-@lru_cache(maxsize=2)
 def _chunk_ids(content: bytes) -> ChunkCache:
     """Ids of a chunk as native 32-bit integers, which join and move to Arrow without a copy each."""
     encoder = shared_encoder(content)
-    return ChunkCache(lambda chunk: array("i", encoder.chunk(chunk)).tobytes())
+    return kept("chunk ids", content, lambda: ChunkCache(lambda chunk: array("i", encoder.chunk(chunk)).tobytes()))
 
 
 def encode(texts: DataFrame, ranks: str, id_column: str = "doc_id", text_column: str = "text",

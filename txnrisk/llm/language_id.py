@@ -8,19 +8,19 @@ language between two words costs a penalty (Viterbi).
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.texts import map_rows, text_column
 
 UNDETERMINED = "und"
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 # First code point and name of each script range; a range ends where the next begins.
 SCRIPTS = [(0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
            (0x0590, "hebrew"), (0x0600, "arabic"), (0x0900, "indic"), (0x0E00, "thai"),
@@ -53,14 +53,13 @@ class Model:
     scripts: dict[str, list[bool]]
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 100_000,
-        column: str = "text", language_column: str = "lang", id_column: str = "doc_id") -> Model:
+def fit(labelled: DataFrame, max_rows: int = 20_000, column: str = "text",
+        language_column: str = "lang", id_column: str = "doc_id") -> Model:
     """Count trigrams on a bounded sample of labelled texts.
 
     The sample is chosen by a hash of id and text, so that copies of a text are
-    sampled like other rows, and has about ``max_rows`` rows;
-    every language keeps its ``max_grams`` most frequent trigrams, however rare it
-    is beside the others.  Rows whose text or language is null are not used.
+    sampled like other rows, and has about ``max_rows`` rows.  Rows whose text or
+    language is null are not used.
     """
     rows = labelled.select(F.col(column).alias("text"), F.col(language_column).alias("lang"),
                            F.xxhash64(id_column, column).alias("hash"))
@@ -82,9 +81,8 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_grams: int = 100_000,
             return [k[0] for k in keys], [k[1] for k in keys], [out[k] for k in keys]
         return apply
 
-    place_in_language = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     counted = map_rows(sample, make, "lang string, gram string, n long").groupBy("gram", "lang") \
-        .agg(F.sum("n").alias("n")).withColumn("place", place_in_language).filter(F.col("place") <= max_grams).collect()
+        .agg(F.sum("n").alias("n")).collect()
     languages = sorted({r["lang"] for r in counted})
     place = {language: i for i, language in enumerate(languages)}
     totals, letters = np.zeros(len(languages)), defaultdict(lambda: np.zeros(len(languages)))

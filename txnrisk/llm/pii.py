@@ -97,7 +97,7 @@ def find_plain(text: str) -> list[Span]:
     """Spans written plainly, leftmost and non-overlapping per kind, by kind then start."""
     found = [("email", *span) for span in _emails(text)]
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(value := part.lstrip("0")) <= 3 and int(value or 0) <= 255 for part in match[0].split(".")):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 13:

@@ -98,5 +98,9 @@ def keep_one(texts: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> Dat
     found = near_duplicates(texts, shingle_words, max_bits)
     first = found.filter("doc_id = component_id").select("doc_id").distinct()
     kept = texts.join(first, "doc_id", "left_semi").select(*texts.columns)
-    return kept.groupBy("doc_id").agg(F.min(F.struct(*texts.columns)).alias("row")).select("row.*") \
-        .union(texts.filter("doc_id is null"))
+    repeated = texts.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        # Only rows that share an id are compared, so that other texts stay out of the aggregate.
+        least = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*texts.columns)).alias("row"))
+        kept = kept.join(repeated, "doc_id", "left_anti").select(*texts.columns).union(least.select("row.*"))
+    return kept.union(texts.filter("doc_id is null"))

@@ -15,6 +15,28 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 # objects, whatever size Spark gives its Arrow batches.
 SLICE_ROWS = 512
 
+# What this worker process keeps for later tasks, and which of it the current task uses.
+_KEPT: dict[tuple[str, bytes], object] = {}
+_USED: set[tuple[str, bytes]] = set()
+
+
+def kept(name: str, content: bytes, build: Callable[[], object]) -> object:
+    """What ``build`` returns, such as a vocabulary with its caches, kept while tasks ask for it."""
+    key = name, content
+    if key not in _KEPT:
+        _KEPT[key] = build()
+    _USED.add(key)
+    return _KEPT[key]
+
+
+def _started(make: Callable[[], Callable]) -> Callable:
+    """The function that ``make`` returns, once all that only earlier operators used is let go."""
+    _USED.clear()
+    apply = make()
+    for key in _KEPT.keys() - _USED:
+        del _KEPT[key]
+    return apply
+
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -35,7 +57,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable]], schema:
     arrow = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = make()
+        apply = _started(make)
         for part in slices(batches, rows):
             columns = apply(*(column.to_pylist() for column in part.columns))
             yield pa.RecordBatch.from_arrays(
@@ -50,7 +72,7 @@ def text_column(text: Column, make: Callable[[], Callable[[str | None], object]]
     """A column computed from each text; ``make`` runs once per task, as in ``map_rows``."""
     @F.pandas_udf(returns)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        apply = make()
+        apply = _started(make)
         for values in batches:
             yield pd.Series([apply(v) for v in values])
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_right
-from functools import lru_cache
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.bpe import CHUNKS, ChunkCache, PrefixEncoder, TextPrefixes, prefix_within, shared_encoder
-from txnrisk.llm.texts import map_rows
+from txnrisk.llm.texts import kept, map_rows
 
 
 class SpecialAwareCounter:
@@ -53,9 +52,8 @@ class SpecialAwareCounter:
         return TextPrefixes(self.encoder, text)
 
 
-@lru_cache(maxsize=2)
 def shared_counter(content: bytes) -> SpecialAwareCounter:
-    return SpecialAwareCounter(content)
+    return kept("counter", content, lambda: SpecialAwareCounter(content))
 
 
 def token_counts(texts: DataFrame, tokenizer: str, id_column: str = "doc_id",
