@@ -30,8 +30,8 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{_WHITE}").replace(r"\s", f"[{_WHITE}]")
                        .replace(r"\S", f"[^{_WHITE}]"))
 CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-# Entries a cache may hold before it starts anew: bounds a worker's memory.
-CACHE_ENTRIES = 700_000
+# Entries a cache may hold: bounds a worker's memory.
+CACHE_ENTRIES = 500_000
 
 
 def shown_bytes() -> dict[int, str]:
@@ -52,6 +52,28 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
             if all(c in to_byte for c in token)}
 
 
+class Cache(dict):
+    """Remember a function's results for up to a number of keys, mostly the frequent ones.
+
+    When half the places are taken, these entries become the old ones, and the
+    former old ones go, but for those asked for in the meantime.
+    """
+
+    def __init__(self, function, entries: int):
+        super().__init__()
+        self.function, self.half, self.old = function, entries // 2, {}
+
+    def __missing__(self, key):
+        value = self.old.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= self.half:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class PrefixTable:
     """Last token and token count of every byte prefix of one piece."""
 
@@ -90,20 +112,15 @@ class PrefixTable:
         return out[::-1]
 
 
-class _Follows(dict):
+def _follows(ranks: dict[bytes, int], token_of: dict[int, bytes]) -> Cache:
     """``left << 32 | right`` -> whether BPE keeps the two tokens side by side (left -1: none)."""
+    token_of = {-1: b""} | token_of
 
-    def __init__(self, ranks: dict[bytes, int], token_of: dict[int, bytes]):
-        super().__init__()
-        self.ranks, self.token_of = ranks, {-1: b""} | token_of
+    def stay(pair: int) -> bool:
+        left, right = token_of[pair >> 32], token_of[pair & 0xFFFFFFFF]
+        return merge(ranks, left + right) == ([left, right] if left else [right])
 
-    def __missing__(self, pair: int) -> bool:
-        if len(self) >= 2 * CACHE_ENTRIES:
-            self.clear()
-        left, right = self.token_of[pair >> 32], self.token_of[pair & 0xFFFFFFFF]
-        expected = [left, right] if left else [right]
-        self[pair] = valid = merge(self.ranks, left + right) == expected
-        return valid
+    return Cache(stay, 2 * CACHE_ENTRIES)
 
 
 def merge(ranks: dict[bytes, int], data: bytes) -> list[bytes]:
@@ -127,7 +144,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self.token_of = {i: token for token, i in ranks.items()}
         self.length = {i: len(token) for token, i in ranks.items()}
-        self.follows = _Follows(ranks, self.token_of)
+        self.follows = _follows(ranks, self.token_of)
 
     def chunk(self, text: str) -> list[int]:
         """Ids of a chunk: each match of the split pattern is encoded on its own."""
@@ -148,20 +165,14 @@ class PrefixEncoder:
         return b"".join(map(self.token_of.__getitem__, ids))
 
 
-class ChunkCache(dict):
-    """Remember a function's result for each distinct chunk, up to a bounded number."""
+class ChunkCache(Cache):
+    """Remember a function's result for distinct chunks; long ones, which seldom recur, are worked out each time."""
 
-    def __init__(self, function, entries: int = CACHE_ENTRIES):
-        super().__init__()
-        self.function, self.entries = function, entries
+    def __init__(self, function, entries: int | None = None):
+        super().__init__(function, entries or CACHE_ENTRIES)
 
     def __missing__(self, chunk: str):
-        if len(self) >= self.entries:
-            self.clear()
-        value = self.function(chunk)
-        if len(chunk) <= 64:
-            self[chunk] = value
-        return value
+        return super().__missing__(chunk) if len(chunk) <= 64 else self.function(chunk)
 
 
 def shared_encoder(content: bytes) -> PrefixEncoder:
