@@ -54,6 +54,34 @@ def test_strict_read_fails_on_malformed_and_passes_clean(spark):
         csv_lines.strict_transactions(lines_frame(spark, [HEADER, GOOD, HEADER])).collect()
 
 
+def test_strict_read_names_the_line_and_shuffles_no_parsed_rows(spark):
+    # Made-up deliveries with a header that is missing, late or repeated.
+    for lines, number in (([GOOD, GOOD], 1), ([GOOD, HEADER], 1), ([HEADER, GOOD, HEADER], 3), ([HEADER, GOOD[:50]], 2)):
+        with pytest.raises(PySparkException, match=f"malformed line f.csv:{number}"):
+            csv_lines.strict_transactions(lines_frame(spark, lines)).collect()
+    both = lines_frame(spark, [HEADER, GOOD]).union(lines_frame(spark, [HEADER, GOOD, GOOD], "g.csv"))
+    read = csv_lines.strict_transactions(both)
+    assert read.count() == 3
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(file_name" in plan
+
+
+def test_inferred_types_merge_all_values_of_a_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        ',small,big,number,day,moment,flag,mixed,empty,"quoted, name"\n'
+        '1,5,5,1,2020-01-02,2020-01-02 03:04:05,true,7,,"one, ""two"""\n')
+    (tmp_path / "b.csv").write_text(
+        ',small,big,number,day,moment,flag,mixed,empty,"quoted, name"\n'
+        '2,,3000000000,1.5E-3,,2020-01-03 00:00:00,FALSE,N/A,,"12"\n')
+    df = csv_files.scan_csv(spark, str(tmp_path), view="scanned")
+    assert df.dtypes == [("row_id", "int"), ("small", "int"), ("big", "bigint"), ("number", "double"), ("day", "date"),
+                         ("moment", "timestamp_ntz"), ("flag", "boolean"), ("mixed", "string"), ("empty", "string"),
+                         ("quoted, name", "string")]
+    first, second = spark.table("scanned").orderBy("row_id").collect()
+    assert first["day"] == dt.date(2020, 1, 2) and first["quoted, name"] == 'one, "two"' and first["empty"] is None
+    assert second["small"] is None and second["big"] == 3_000_000_000 and second["number"] == 0.0015
+
+
 def test_ingest_rerun_adds_nothing(spark, tmp_path):
     lines = lines_frame(spark, [HEADER, GOOD, GOOD.replace(",12.50,", ",N/A,")])
     t, q = str(tmp_path / "t"), str(tmp_path / "q")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.functions import features as feat
 from txnrisk.operators import profiles as P
+from txnrisk.session import new_work_dir
 from txnrisk.sources import tables as T
 
 
@@ -136,25 +139,21 @@ def approx_merchant_heavy_hitters_job(spark: SparkSession, base_dir: str) -> Dat
 def eda_profiling_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five training-split profiles in one job, as (profile, key, metric, value) rows.
 
-    The labelled training rows are resolved once and persisted so the five
-    profiles share a single scan and dedup of the log.
+    The labelled training rows are resolved once and stored, so that the five
+    profiles share one scan and dedup of the log.
     """
-    train = _train(spark, base_dir, ["category", "amt", "lat", "long", "merch_lat", "merch_long"])
-    train = train.persist()
-    parts = []
-
-    def melt(df, profile, key_col, metrics):
-        key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
-        for m in metrics:
-            parts.append(df.select(F.lit(profile).alias("profile"), key.alias("key"),
-                                   F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")))
-
-    melt(P.class_balance(train), "class_balance", None, ["n_txn", "n_fraud", "fraud_pct"])
-    melt(P.amount_by_class(train), "amount_by_class", "is_fraud", ["mean_amt", "median_amt", "p95_amt"])
-    melt(P.fraud_rate_by_hour(train), "fraud_rate_by_hour", "hr", ["n", "fraud_pct"])
-    melt(P.fraud_rate_by_category(train), "fraud_rate_by_category", "category", ["n", "fraud_pct"])
-    melt(P.distance_by_class(train), "distance_by_class", "is_fraud", ["avg_dist_deg"])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    path = new_work_dir(spark, "training-rows")
+    _train(spark, base_dir, ["category", "amt", "lat", "long", "merch_lat", "merch_long"]).write.parquet(path)
+    train = spark.read.parquet(path)
+
+    def melt(profile, rows, key, metrics):
+        pairs = ", ".join(f"'{m}', CAST({m} AS DOUBLE)" for m in metrics)
+        return rows.select(F.lit(profile).alias("profile"), F.expr(f"CAST({key} AS STRING)").alias("key"),
+                           F.expr(f"stack({len(metrics)}, {pairs}) AS (metric, value)"))
+
+    return reduce(DataFrame.unionByName, [
+        melt("class_balance", P.class_balance(train), "NULL", ["n_txn", "n_fraud", "fraud_pct"]),
+        melt("amount_by_class", P.amount_by_class(train), "is_fraud", ["mean_amt", "median_amt", "p95_amt"]),
+        melt("fraud_rate_by_hour", P.fraud_rate_by_hour(train), "hr", ["n", "fraud_pct"]),
+        melt("fraud_rate_by_category", P.fraud_rate_by_category(train), "category", ["n", "fraud_pct"]),
+        melt("distance_by_class", P.distance_by_class(train), "is_fraud", ["avg_dist_deg"])])

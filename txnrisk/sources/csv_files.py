@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk import schema
+from txnrisk.sources.csv_lines import DATE_PATTERN, INTEGER_PATTERN, TIME_PATTERN
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -55,15 +56,44 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
             .schema(TRANSACTION_EXPORT_SCHEMA).csv(path))
 
 
+# Types a column may get, from narrow to wide, and how their values are written.
+INFERRED = {"int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN, "double": r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$",
+            "date": DATE_PATTERN, "timestamp_ntz": TIME_PATTERN, "boolean": r"^(?i:true|false)$"}
+
+
+def narrowest_types(texts: DataFrame) -> dict[str, str]:
+    """For each text column, the first type in INFERRED that fits all its values, else string.
+
+    Each value gives the set of types it fits, as bits, and one aggregate over
+    all columns keeps what their values have in common.  Null fits every type;
+    a column of nothing but nulls is a string.
+    """
+    every = (1 << len(INFERRED)) - 1
+
+    def fits(value):
+        bits = [F.when(value.rlike(pattern) & value.try_cast(kind).isNotNull(), 1 << i).otherwise(0)
+                for i, (kind, pattern) in enumerate(INFERRED.items())]
+        return F.when(value.isNull(), every).otherwise(sum(bits[1:], bits[0]))
+
+    names = [name for name, kind in texts.dtypes if kind == "string"]
+    if not names:
+        return {}
+    common = texts.agg(*[F.bit_and(fits(F.col(f"`{name}`"))).alias(f"c{i}") for i, name in enumerate(names)]).first()
+    return {name: "string" if bits in (None, 0, every) else list(INFERRED)[(bits & -bits).bit_length() - 1]
+            for name, bits in zip(names, common)}
+
+
 def scan_csv(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
     """Expose a headed CSV with column types inferred from the data, as a replaceable view.
 
     An empty first header becomes ``row_id``.
     """
-    df = spark.read.options(**_COMMON, inferSchema="true").csv(path)
-    first = df.columns[0]
+    texts = spark.read.options(**_COMMON).csv(path)
+    first = texts.columns[0]
     if first in ("", "_c0"):
-        df = df.withColumnRenamed(first, "row_id")
+        texts = texts.withColumnRenamed(first, "row_id")
+    types = narrowest_types(texts)
+    df = texts.select(*[F.col(f"`{name}`").cast(types.get(name, kind)).alias(name) for name, kind in texts.dtypes])
     if view:
         df.createOrReplaceTempView(view)
     return df
