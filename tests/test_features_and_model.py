@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions import features as feat
 from txnrisk.operators import feature_matrix as fm
 from txnrisk.operators import model as M
+from txnrisk.operators import newton as newton_fit
 
 
 def test_time_features_edges(spark):
@@ -144,15 +145,25 @@ def test_fit_matches_newton_and_round_trips(spark, tmp_path):
     assert [r["feature"] for r in top] == sorted(names, key=lambda k: -abs(dict(zip(names, got))[k]))[:2]
 
 
-def test_steps_that_overshoot_are_halved(spark):
-    """Heavy tails make a full first step raise the loss; the fit must still end at the optimum."""
-    x = [0.0] * 60 + [1e3, -1e3, 1.0, -1.0]
-    y = [i % 2 for i in range(60)] + [1, 0, 0, 1]
-    df = spark.createDataFrame([(a, None, b) for a, b in zip(x, y)], "x double, category string, is_fraud int")
-    model = M.fit_logistic(df, ["x"], c=1e6)
-    Z = ((np.array(x) - np.mean(x)) / np.std(x))[:, None]
-    p = 1 / (1 + np.exp(-(Z[:, 0] * model.coefficients[0] + model.intercept)))
-    assert abs(Z[:, 0] @ (p - y) + model.coefficients[0] / 1e6) < 1e-6 and abs(np.sum(p - y)) < 1e-6
+def test_steps_that_overshoot_are_halved(spark, monkeypatch):
+    """The first step is made fifty times too long; the fit must still end at the optimum."""
+    passes, steps, one_pass, one_step = [], [], newton_fit.sums_by_category, newton_fit.newton_step
+
+    def far(*given):
+        change, moved, gain = one_step(*given)
+        steps.append(gain)
+        return (50 * change, 50 * moved, gain) if len(steps) == 1 else (change, moved, gain)
+
+    monkeypatch.setattr(newton_fit, "newton_step", far)
+    monkeypatch.setattr(newton_fit, "sums_by_category", lambda *given: passes.append(1) or one_pass(*given))
+    x = np.array([i % 7 for i in range(70)], float)
+    y = np.array([int(i % 7 + i % 4 > 5) for i in range(70)])
+    df = spark.createDataFrame([(float(a), None, int(b)) for a, b in zip(x, y)], "x double, category string, is_fraud int")
+    model = M.fit_logistic(df, ["x"])
+    assert len(passes) > len(steps)
+    w = np.where(y == 1, 70 / (2 * y.sum()), 70 / (2 * (70 - y.sum())))
+    beta = newton(((x - x.mean()) / x.std())[:, None], y.astype(float), w)
+    assert np.abs(np.array(model.coefficients + [model.intercept]) - beta).max() < 1e-6
 
 
 def test_single_class_training_is_rejected(spark):
