@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk import schema
 from txnrisk.sources import csv_files, csv_lines
 from txnrisk.sources.tables import current_transactions
-from txnrisk.streaming.state_table import CurrentStateTable
+from txnrisk.streaming.state_table import CurrentStateTable, LatestScores
 
 HEADER = "," + ",".join(schema.EXPORT_COLUMNS)
 GOOD = ('7,2020-12-01 10:00:00,4000123412341234,"fraud_Say ""hi"", ok",shopping_net,12.50,Ana,Lee,F,'
@@ -136,3 +136,20 @@ def test_state_table_merge_is_idempotent_and_order_free(spark, tmp_path):
     assert spark.read.parquet(f"{table.path}/{table._generation()}").count() == len(expected)
     table.merge(early)
     assert sorted(table.read().select(*df.columns).collect()) == expected
+
+
+def test_latest_scores_count_every_delivery_once(spark, tmp_path):
+    day = lambda n: dt.datetime(2020, 1, n, tzinfo=dt.timezone.utc)
+    first = [(1, "a", 0.5, day(1)), (1, "a", 0.5, day(1)), (1, "b", 0.1, day(2)), (2, "a", 0.7, day(3))]
+    second = [(1, "a", 0.9, day(5)), (2, "a", None, day(6)), (3, "a", 0.2, day(7))]
+    deliver = lambda rows: spark.createDataFrame(rows, "txn_id long, model_id string, score double, scored_at timestamp")
+    table = LatestScores(spark, str(tmp_path / "scores"))
+    table.merge(deliver(second), F.lit("2"))
+    table.merge(deliver(first), F.lit("1"))    # an older delivery comes later
+    table.merge(deliver(second), F.lit("2"))   # and one comes twice
+    expected = {(1, "a", 0.9, 3), (1, "b", 0.1, 1), (2, "a", None, 2), (3, "a", 0.2, 1)}
+    read = lambda: [tuple(r) for r in table.read().select("txn_id", "model_id", "score", "n_rows").collect()]
+    assert len(read()) == 4 and set(read()) == expected
+    table.state.compact()
+    table.merge(deliver(first), F.lit("1"))
+    assert len(read()) == 4 and set(read()) == expected

@@ -296,15 +296,6 @@ def orphan_scores(scores: DataFrame, log: DataFrame) -> DataFrame:
                       F.coalesce("n_orphan_txn", F.lit(0)).cast("bigint").alias("n_orphan_txn"))
 
 
-def score_latest_dedup(scores: DataFrame) -> DataFrame:
-    """One row per (txn_id, model_id): the latest score as stored, with the row count."""
-    return scores.groupBy("txn_id", "model_id").agg(
-        F.max_by("score", "scored_at").alias("score"),
-        F.max("scored_at").alias("scored_at"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-
-
 def transaction_dedup(log: DataFrame) -> DataFrame:
     """Each distinct stored row once; null equals null, versions are kept."""
     return log.dropDuplicates()

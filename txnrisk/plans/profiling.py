@@ -12,6 +12,7 @@ from txnrisk.functions import features as feat
 from txnrisk.operators import profiles as P
 from txnrisk.session import new_work_dir
 from txnrisk.sources import tables as T
+from txnrisk.streaming.state_table import LatestScores
 
 
 def _log(spark, base_dir):
@@ -121,7 +122,10 @@ def orphan_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_latest_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.score_latest_dedup(T.txn_scores(spark, base_dir))
+    """Merge the monthly score deliveries into a table of latest scores and return it."""
+    table = LatestScores(spark, new_work_dir(spark, "latest-scores"))
+    table.merge(T.txn_scores(spark, base_dir), F.date_format("scored_at", "yyyy-MM"))
+    return table.read()
 
 
 def approx_amount_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ collapsed before the shuffle and a hot card never lands in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,26 +40,32 @@ def fp_cost_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "fp_cost_scenarios")
 
 
-def current_transactions(log: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per txn_id: its version with the greatest ingested_at.
+def newest_versions(rows: DataFrame, keys: Sequence[str], version: str,
+                    columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per key: the one with the greatest ``version``.
 
-    ``columns`` limits the carried columns (txn_id and ingested_at are always
-    kept), so the scan reads only what the caller needs.  Output columns keep
-    the log's order.
+    ``columns`` limits the carried columns (keys and version are always kept),
+    so the scan reads only what the caller needs.  Output columns keep their
+    order.
 
     Values of fixed width are taken one by one, which lets Spark aggregate by
     hash; a text among them makes it sort, and then one struct is compared.
     """
-    wanted = list(schema.CARD_TXN_COLUMNS if columns is None else columns)
-    keep = [c for c in log.columns if c in wanted and c not in ("txn_id", "ingested_at")]
-    order = [c for c in log.columns if c in ("txn_id", "ingested_at") or c in keep]
-    if all(isinstance(log.schema[c].dataType, FIXED_WIDTH) for c in keep):
-        return log.groupBy("txn_id").agg(
-            F.max("ingested_at").alias("ingested_at"), *[F.max_by(c, "ingested_at").alias(c) for c in keep]).select(*order)
-    packed = F.struct(F.col("ingested_at"), *[F.col(c) for c in keep])
-    latest = log.groupBy("txn_id").agg(F.max(packed).alias("_v"))
-    return latest.select(*[F.col("txn_id") if c == "txn_id" else F.col(f"_v.{c}").alias(c)
-                           for c in order])
+    always = {*keys, version}
+    wanted = always.union(rows.columns if columns is None else columns)
+    order = [c for c in rows.columns if c in wanted]
+    keep = [c for c in order if c not in always]
+    if all(isinstance(rows.schema[c].dataType, FIXED_WIDTH) for c in keep):
+        return rows.groupBy(*keys).agg(
+            F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in keep]).select(*order)
+    packed = F.struct(F.col(version), *[F.col(c) for c in keep])
+    latest = rows.groupBy(*keys).agg(F.max(packed).alias("_v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in order])
+
+
+def current_transactions(log: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per txn_id: its version with the greatest ingested_at, with all columns of the log or some."""
+    return newest_versions(log, ["txn_id"], "ingested_at", schema.CARD_TXN_COLUMNS if columns is None else columns)
 
 
 def latest_scores(scores: DataFrame, model_id: str | None = None) -> DataFrame:
