@@ -36,12 +36,31 @@ def test_rows_that_take_no_part(spark):
     assert exact_topk.top_k(df.limit(0), 50, 5).count() == 0
 
 
-def test_reading_stops_before_the_end_without_losing_any(monkeypatch):
+def test_reading_stops_before_the_end_without_losing_any():
     rng = np.random.default_rng(1)
-    candidates = np.floor(rng.exponential(size=(3000, 4)) * 50)
-    queries = np.floor(rng.exponential(size=(20, 4)) * 50)
-    left = exact_topk.block_top_k(candidates, queries, 5, np.full(20, -1))
-    for q, kept in zip(queries, left):
-        scores = candidates @ q
-        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(kept.tolist())
-        assert len(kept) <= exact_topk.RESOLVE
+    candidates = np.floor(rng.normal(size=(3000, 8)) * 50)
+    lists = exact_topk.SortedLists(candidates)
+    for q in np.floor(rng.normal(size=(20, 8)) * 50):
+        scores, before = candidates @ q, lists.entries_read
+        kth = np.sort(scores)[-5]
+        left = lists.contenders(q, 5)
+        assert set(np.flatnonzero(scores >= kth)) <= set(left.tolist())
+        assert len(left) <= exact_topk.RESOLVE + 5 and lists.entries_read - before < 0.8 * candidates.size
+        # A floor from other blocks leaves only what reaches it.
+        assert set(np.flatnonzero(scores >= kth + 1)) <= set(lists.contenders(q, 5, floor=kth + 1).tolist())
+
+
+def test_equal_candidates_are_all_contenders():
+    candidates = np.concatenate([np.tile([3.0, -2.0], (500, 1)), np.zeros((100, 2))])
+    left = exact_topk.SortedLists(candidates).contenders(np.array([3.0, -2.0]), 5, own=7)
+    assert left.tolist() == [i for i in range(500) if i != 7]
+
+
+def test_blocks_meet_in_a_grid(spark, monkeypatch):
+    monkeypatch.setattr(exact_topk, "QUERY_BLOCK", 8)
+    monkeypatch.setattr(exact_topk, "CANDIDATE_BLOCK", 100)
+    monkeypatch.setattr(exact_topk, "CELL_BLOCKS", 2)
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.normal(size=6).round(2).tolist()) for i in range(1000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, exact_topk.top_k(df, 20, 5).collect())) == brute(rows, 20, 5)
