@@ -55,6 +55,36 @@ def test_prefix_table_appends_and_edits(encoder):
     assert (table.last, table.count) == (again.last, again.count)
 
 
+def test_an_edit_is_encoded_only_until_the_old_table_fits(encoder, monkeypatch):
+    rng = random.Random(3)
+    data = "".join(rng.choices("etaoinshrdlu", k=5000)).encode()
+    encoded, append = [], bpe.PrefixTable.append
+    monkeypatch.setattr(bpe.PrefixTable, "append", lambda self, more: (encoded.append(len(more)), append(self, more)))
+    for start, end, new in [(100, 103, b"xyz"), (2000, 2000, b"tion"), (7, 900, b""), (4000, 4010, b"a"), (0, 1, b"")]:
+        table = bpe.PrefixTable(encoder, data)
+        encoded.clear()
+        table.replace(start, end, new)
+        assert sum(encoded) < 1000
+        data = data[:start] + new + data[end:]
+        whole = bpe.PrefixTable(encoder, data)
+        assert (table.data, table.last, table.count) == (data, whole.last, whole.count)
+
+
+def test_text_table_equals_a_new_one_after_every_edit(encoder, reference):
+    rng = random.Random(8)
+    letters = "aeinst'lr  \n\t.,!09éñ　中\x1c\x85"
+    table = bpe.TextPrefixes(encoder, "we'll've  been\n\n there")
+    for _ in range(300):
+        start = rng.randrange(len(table.text) + 1)
+        end = min(len(table.text), start + rng.randrange(12))
+        table.replace(start, end, "".join(rng.choices(letters, k=rng.randrange(12))))
+        text = table.text
+        assert table.counts.tolist() == [len(reference.encode_ordinary(text[:n])) for n in range(len(text) + 1)]
+        assert table.ends == bpe.TextPrefixes(encoder, text).ends
+    table.replace(0, len(table.text), "")
+    assert (table.text, table.count(), table.truncate(3)) == ("", 0, "")
+
+
 def test_counts_of_all_prefixes_and_truncation(encoder, reference):
     text = "We'll see  two\n\n lines, 2024 times; naïve."
     table = bpe.TextPrefixes(encoder, text[:9])

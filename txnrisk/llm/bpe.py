@@ -17,9 +17,9 @@ from __future__ import annotations
 import base64
 import json
 import re
-from bisect import bisect_right
-from itertools import accumulate
+from bisect import bisect_left
 
+import numpy as np
 import regex
 
 from txnrisk.llm.texts import kept
@@ -29,6 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{_WHITE}").replace(r"\s", f"[{_WHITE}]")
                        .replace(r"\S", f"[^{_WHITE}]"))
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{_WHITE}]", c))
 CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 # Entries a cache may hold: bounds a worker's memory.
 CACHE_ENTRIES = 500_000
@@ -98,11 +99,24 @@ class PrefixTable:
                     break
 
     def replace(self, start: int, end: int, new: bytes) -> None:
-        """Edit bytes [start, end): only prefixes beyond ``start`` are encoded again."""
-        tail = self.data[end:]
-        self.data = self.data[:start]
-        del self.last[start + 1:], self.count[start + 1:]
-        self.append(new + tail)
+        """Edit bytes [start, end): encode from there on until the old table fits again.
+
+        An entry follows from the bytes and entries of one token's length before
+        it.  Once that many new entries equal the old ones, so do all later ones.
+        """
+        last, count, tail = self.last, self.count, self.data[end:]
+        self.data, self.last, self.count = self.data[:start], last[:start + 1], count[:start + 1]
+        self.append(new)
+        width = self.encoder.longest
+        for done in range(width, len(tail) + width, width):
+            self.append(tail[done - width:done])
+            old = slice(end + done - width + 1, end + done + 1)
+            more = {n - o for n, o in zip(self.count[-width:], count[old])}
+            if done < len(tail) and len(more) == 1 and self.last[-width:] == last[old]:
+                self.data += tail[done:]
+                self.last += last[old.stop:]
+                self.count += [n + min(more) for n in count[old.stop:]]
+                break
 
     def ids(self) -> list[int]:
         out, end, length = [], len(self.data), self.encoder.length
@@ -180,66 +194,83 @@ def shared_encoder(content: bytes) -> PrefixEncoder:
     return kept("encoder", content, lambda: PrefixEncoder(read_ranks(content)))
 
 
+def prefix_counts(encoder: PrefixEncoder, chunk: str) -> np.ndarray:
+    """Tokens of every prefix of a chunk, from one character to all, each as if it stood alone.
+
+    A prefix of a piece is one piece too, so its count stands in the piece's
+    table.  There are two exceptions: white space at the end of a text is a
+    single piece, and a contraction that is cut is none.
+    """
+    white = len(chunk) - len(chunk.lstrip(WHITE_SPACE))
+    counts = [_character_counts(encoder, chunk[:white])]
+    start = total = 0
+    for piece in PIECES.findall(chunk):
+        if piece[0] == "'" and piece[1:2].isalpha():
+            own = np.array([len(encoder.chunk(piece[:n])) for n in range(1, len(piece) + 1)])
+        else:
+            own = _character_counts(encoder, piece)
+        counts.append(total + own[max(0, white - start):])
+        start, total = start + len(piece), total + int(own[-1])
+    return np.concatenate(counts)
+
+
+def _character_counts(encoder: PrefixEncoder, piece: str) -> np.ndarray:
+    ends = np.cumsum([len(c.encode()) for c in piece], dtype=np.int64)
+    return np.array(PrefixTable(encoder, piece.encode()).count)[ends]
+
+
+def longest_within(counts: np.ndarray, budget: int) -> int:
+    """Number of the last entry of at most ``budget``, counted from one; 0 if there is none.
+
+    A longer prefix can take fewer tokens, hence the least of all later counts.
+    """
+    return int(np.minimum.accumulate(counts[::-1])[::-1].searchsorted(budget, "right"))
+
+
 class TextPrefixes:
-    """Exact token counts of all prefixes of a text, with appends.
+    """The exact token count of every prefix of a text, kept through appends and edits.
 
-    Counts are stored at chunk boundaries; inside a chunk they come from the
-    prefix tables of its pieces.
+    Questions are answered from the stored counts; nothing is encoded for them.
     """
 
     def __init__(self, encoder: PrefixEncoder, text: str = ""):
         self.encoder, self.text = encoder, ""
-        self.ends, self.counts = [0], [0]
+        self.ends, self.counts = [0], np.zeros(1, np.int64)
         self.append(text)
 
     def append(self, more: str) -> None:
-        """Add text at the end; only the last chunk, which may grow, is counted again."""
-        if len(self.ends) > 1:
-            self.ends.pop()
-            self.counts.pop()
-        self.text += more
-        start, total = self.ends[-1], self.counts[-1]
-        chunks = CHUNKS.findall(self.text, start)
-        self.ends += [start + n for n in accumulate(map(len, chunks))]
-        self.counts += [total + n for n in accumulate(len(self.encoder.chunk(c)) for c in chunks)]
+        """Add text at the end; only the last chunk, which may grow, is encoded again."""
+        self.replace(len(self.text), len(self.text), more)
+
+    def replace(self, start: int, end: int, new: str) -> None:
+        """Put ``new`` in the place of ``text[start:end]``.
+
+        Chunks are encoded again from the one before the edit until one ends
+        where an old one did; from there on the old counts are shifted.
+        """
+        text = self.text[:start] + new + self.text[end:]
+        moved = len(text) - len(self.text)
+        first = max(0, bisect_left(self.ends, start) - 1)
+        total, fits = int(self.counts[self.ends[first]]), len(self.ends) - 1
+        ends, counts = self.ends[:first + 1], [self.counts[:self.ends[first] + 1]]
+        for chunk in CHUNKS.finditer(text, self.ends[first]):
+            counts.append(total + prefix_counts(self.encoder, chunk[0]))
+            total = int(counts[-1][-1])
+            ends.append(chunk.end())
+            if chunk.end() >= start + len(new):
+                old = bisect_left(self.ends, chunk.end() - moved)
+                if self.ends[old] == chunk.end() - moved:
+                    fits = old
+                    break
+        at = self.ends[fits]
+        self.counts = np.concatenate([*counts, self.counts[at + 1:] + (total - self.counts[at])])
+        self.ends = ends + [e + moved for e in self.ends[fits + 1:]]
+        self.text = text
 
     def count(self, length: int | None = None) -> int:
         """Tokens of ``text[:length]``, as if that prefix were encoded on its own."""
-        length = len(self.text) if length is None else min(length, len(self.text))
-        at = bisect_right(self.ends, length) - 1
-        inside = self.text[self.ends[at]:length]
-        return self.counts[at] + len(self.encoder.chunk(inside))
+        return int(self.counts[-1 if length is None else min(length, len(self.text))])
 
     def truncate(self, budget: int) -> str:
         """The longest prefix of at most ``budget`` tokens."""
-        at = bisect_right(self.counts, budget) - 1
-        start = self.ends[at]
-        if at + 1 == len(self.ends):
-            return self.text
-        chunk = self.text[start:self.ends[at + 1]]
-        return self.text[:start + prefix_within(self.encoder, chunk, budget - self.counts[at])]
-
-
-def prefix_within(encoder: PrefixEncoder, chunk: str, budget: int) -> int:
-    """Length of the longest prefix of a chunk that takes at most ``budget`` tokens.
-
-    A prefix of a piece is one piece too, and its count stands in the piece's
-    table.  The exceptions are contractions and a cut after the space that
-    starts a piece; those few prefixes are encoded on their own.
-    """
-    best = start = total = 0
-    for piece in PIECES.findall(chunk):
-        if total > budget and not piece[0].isspace():
-            break
-        table = PrefixTable(encoder, piece.encode()).count
-        size = 0
-        for n, character in enumerate(piece, 1):
-            size += len(character.encode())
-            alone = n < len(piece) and (n == 1 or piece[0] == "'")
-            count = len(encoder.chunk(chunk[:start + n])) if alone else total + table[size]
-            if count <= budget:
-                best = start + n
-        if total > budget:
-            break
-        start, total = start + len(piece), total + table[-1]
-    return best
+        return self.text[:longest_within(self.counts[1:], budget)]

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.bpe import CHUNKS, ChunkCache, PrefixEncoder, TextPrefixes, prefix_within, shared_encoder
+from txnrisk.llm.bpe import CHUNKS, ChunkCache, PrefixEncoder, TextPrefixes, longest_within, prefix_counts, shared_encoder
 from txnrisk.llm.texts import kept, map_rows
 
 
@@ -42,7 +42,7 @@ class SpecialAwareCounter:
                 totals = list(accumulate(counts, initial=total))
                 at = bisect_right(totals, budget) - 1
                 kept += sum(map(len, chunks[:at]))
-                kept += 0 if i % 2 else prefix_within(self.encoder, chunks[at], budget - totals[at])
+                kept += 0 if i % 2 else longest_within(prefix_counts(self.encoder, chunks[at]), budget - totals[at])
                 budget = -1
             total += more
         return total, kept
