@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions.money import ratio_round_half_away
-from txnrisk.operators.bootstrap import bootstrap_cost_interval, poisson_one, uniform
+from txnrisk.operators.bootstrap import bootstrap_cost_interval, poisson_draws
 from txnrisk.plans.decisions import cost_threshold_report
 from txnrisk.plans.modeling import out_of_time
 from txnrisk.sources import csv_files
@@ -32,11 +33,32 @@ def test_current_rows_of_fixed_width_are_aggregated_by_hash(spark):
     assert sorted(by_struct.drop("amt").collect()) == sorted(current.drop("amt").collect())
 
 
-def test_poisson_draws_have_mean_and_variance_one(spark):
-    draws = spark.range(200_000).select(poisson_one(uniform(F.col("id"))).alias("k"))
-    mean, variance = draws.agg(F.avg("k"), F.var_pop("k")).first()
-    assert mean == pytest.approx(1, abs=0.02) and variance == pytest.approx(1, abs=0.03)
-    assert spark.range(1).select(poisson_one(F.lit(1 - 2**-53))).first()[0] > 12
+@pytest.mark.parametrize("n", [1, 1000])
+def test_poisson_draws_have_equal_mean_and_variance(spark, n):
+    draws = spark.range(2000).select("id", F.posexplode(poisson_draws(F.lit(n), F.col("id"), 100, seed=1)))
+    mean, variance = draws.agg(F.avg("col"), F.var_pop("col")).first()
+    assert mean / n == pytest.approx(1, abs=0.02) and variance / n == pytest.approx(1, abs=0.03)
+    moved = spark.range(2000).repartition(3).select("id", F.posexplode(poisson_draws(F.lit(n), F.col("id"), 100, seed=1)))
+    assert draws.exceptAll(moved).isEmpty()
+
+
+def test_bootstrap_interval_agrees_with_drawing_every_row(spark):
+    rng = np.random.default_rng(6)
+    fraud = rng.random(3000) < 0.1
+    score = np.clip(rng.normal(np.where(fraud, 0.65, 0.3), 0.2), 0, 1)
+    amt = rng.integers(10, 60, 3000) * 5.0
+    scored = spark.createDataFrame([(i, float(a), int(f), float(s)) for i, (a, f, s) in enumerate(zip(amt, fraud, score))],
+                                   "txn_id long, amt double, is_fraud int, score double")
+    got = bootstrap_cost_interval(scored, replicates=1000, fp_cost=20.0).first()
+    flagged = score[:, None] >= np.arange(1, 20) / 20
+    cost_of_row = np.where(fraud[:, None], ~flagged * amt[:, None], flagged * 20.0)
+    costs = rng.poisson(1, (1000, 3000)) @ cost_of_row
+    low, median, high = np.quantile(costs.min(axis=1), [0.025, 0.5, 0.975])
+    assert got["replicates"] == 1000
+    assert got["cost_median"] == pytest.approx(median, rel=0.01)
+    assert got["cost_high"] - got["cost_low"] == pytest.approx(high - low, rel=0.15)
+    saving = 100 * (costs[:, 9] - costs.min(axis=1)) / costs[:, 9]
+    assert got["saving_pct_median"] == pytest.approx(np.median(saving), abs=1)
 
 
 def test_bootstrap_refuses_a_baseline_between_grid_thresholds(spark):

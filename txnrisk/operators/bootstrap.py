@@ -1,16 +1,18 @@
 """Poisson bootstrap of the cost-optimal threshold decision.
 
-Every row gets, for each replicate b, an independent Poisson(1) weight drawn
-from a hash of (row key, b, seed), so replicates are reproducible and do not
-depend on partitioning.  Rows are expanded over the replicates inside one
-codegen stage and immediately partially aggregated to (b, level, label)
-buckets, so the shuffle carries at most B x 40 rows per task.
+In a replicate every row counts as often as a Poisson(1) draw says.  A cost
+depends on a legitimate row only through its grid level, and on a fraud through
+its level and amount.  Rows that agree in these are counted first, and the sum
+of their n draws is one Poisson(n) draw.  What is expanded over the replicates
+is thus bounded by the number of different amounts, however many rows there are.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +20,18 @@ from txnrisk import schema
 from txnrisk.operators.costs import GRID, exact_total, grid_level
 
 
-def poisson_one(u: Column) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform u in [0, 1), for every k that a double can tell apart."""
-    cdf, p, k = math.exp(-1.0), math.exp(-1.0), 0
-    draw = F.when(u < F.lit(cdf), F.lit(0))
-    while cdf + p / (k + 1) > cdf:
-        k += 1
-        p /= k
-        cdf += p
-        draw = draw.when(u < F.lit(cdf), F.lit(k))
-    return draw.otherwise(F.lit(k + 1))
+def poisson_draws(n: Column, key: Column, replicates: int, seed: int) -> Column:
+    """Array of independent Poisson(n) draws, one per replicate.
 
+    They follow from ``key`` (a long) and ``seed`` alone, so that partitioning
+    doesn't change them.
+    """
+    @F.pandas_udf("array<long>")
+    def draw(means: pd.Series, keys: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng([seed, k % (1 << 64)]).poisson(m, replicates)
+                          for m, k in zip(means.tolist(), keys.tolist())])
 
-def uniform(*cols: Column) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    return draw(n, key)
 
 
 def bootstrap_cost_interval(scored: DataFrame, replicates: int = 200, seed: int = 20240,
@@ -46,11 +46,13 @@ def bootstrap_cost_interval(scored: DataFrame, replicates: int = 200, seed: int
     base_i = next((i for i, t in enumerate(GRID, 1) if math.isclose(t, baseline)), None)
     if base_i is None:
         raise ValueError(f"baseline {baseline} is not a threshold of the grid")
-    b = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b")
-    expanded = scored.select("txn_id", "amt", "is_fraud", grid_level(F.col("score")).alias("level"), b)
-    w = poisson_one(uniform(F.col("txn_id"), F.col("b"), F.lit(seed)))
-    buckets = expanded.withColumn("w", w).filter(F.col("w") > 0).groupBy("b", "level", "is_fraud").agg(
-        F.sum("w").alias("n"), F.sum(F.col("amt").cast("decimal(18,2)") * F.col("w")).alias("amt_sum"))
+    groups = scored.groupBy("is_fraud", grid_level(F.col("score")).alias("level"),
+                            F.when(F.col("is_fraud") == 1, F.col("amt").cast("decimal(18,2)")).alias("amt")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    draws = poisson_draws(F.col("rows"), F.xxhash64("is_fraud", "level", "amt"), replicates, seed)
+    buckets = groups.select("is_fraud", "level", "amt", F.posexplode(draws).alias("b", "w")) \
+        .groupBy("b", "level", "is_fraud") \
+        .agg(F.sum("w").alias("n"), F.sum(F.col("amt") * F.col("w")).alias("amt_sum"))
     idx = buckets.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(GRID)))).alias("i"))
     flagged = F.col("level") >= F.col("i")
     sweep = idx.groupBy("b", "i").agg(
