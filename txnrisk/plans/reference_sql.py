@@ -491,14 +491,8 @@ e AS (SELECT merchant, count(DISTINCT cc_num) AS n FROM cur JOIN f USING (cc_num
 SELECT merchant, e.n AS n_compromised, count(DISTINCT cc_num) AS n_cards, e.n / count(DISTINCT cc_num) AS share
 FROM cur JOIN e USING (merchant) GROUP BY merchant, e.n"""
 
-VELOCITY_FEATURE_PSI_SQL = "WITH " + CURRENT + """,
-c AS (SELECT *, trans_date_trans_time AS t FROM cur),
-w AS (SELECT *, count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_1h,
-             count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_24h,
-             count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_7d
-      FROM c),
-l AS (SELECT t >= TIMESTAMP '2020-06-21 00:00:00' AS test, unnest(['n_1h', 'n_24h', 'n_7d']) AS feature,
-             unnest([n_1h, n_24h, n_7d]) AS x FROM w),
+# From l (test, feature, x): stability of each feature between the periods, on deciles of the first.
+PSI_OF_VALUES = """
 r AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS rn, count(*) OVER (PARTITION BY feature) AS n
       FROM l WHERE NOT test),
 e AS (SELECT feature, x AS edge FROM r JOIN range(1, 10) g(k) ON rn = (k * n + 9) // 10),
@@ -508,6 +502,51 @@ sh AS (SELECT f.feature, k, greatest(0.0001, count(*) FILTER (WHERE test AND bin
        FROM b f CROSS JOIN range(10) g(k) GROUP BY 1, 2)
 SELECT feature, sum((a - e) * ln(a / e)) AS psi FROM sh GROUP BY 1"""
 
+VELOCITY_FEATURE_PSI_SQL = "WITH " + CURRENT + """,
+c AS (SELECT *, trans_date_trans_time AS t FROM cur),
+w AS (SELECT *, count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_1h,
+             count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_24h,
+             count(*) OVER (PARTITION BY cc_num ORDER BY t RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_7d
+      FROM c),
+l AS (SELECT t >= TIMESTAMP '2020-06-21 00:00:00' AS test, unnest(['n_1h', 'n_24h', 'n_7d']) AS feature,
+             unnest([n_1h, n_24h, n_7d]) AS x FROM w),""" + PSI_OF_VALUES
+
+FEATURE_PSI_DRIFT_SQL = "WITH " + CURRENT + """,
+f AS (SELECT trans_date_trans_time >= TIMESTAMP '2020-06-21 00:00:00' AS test,
+             ln(1 + amt) AS log_amt, hour(trans_date_trans_time) AS hour, ln(1 + city_pop) AS log_city_pop,
+             date_diff('day', dob, CAST(trans_date_trans_time AS DATE)) / 365.25 AS age,
+             2 * 6371 * asin(sqrt(pow(sin(radians(merch_lat - lat) / 2), 2)
+               + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2))) AS dist_km
+      FROM cur),
+v AS (SELECT test, unnest(['log_amt', 'hour', 'dist_km', 'age', 'log_city_pop']) AS feature,
+             unnest([log_amt, hour, dist_km, age, log_city_pop]) AS x FROM f),
+l AS (SELECT * FROM v WHERE x IS NOT NULL),""" + PSI_OF_VALUES
+
+QUARANTINE_INVALID_TRANSACTIONS_SQL = "WITH " + CURRENT + """
+SELECT txn_id, ingested_at, reason FROM (
+  SELECT *, CASE WHEN is_fraud IS NULL THEN 'label_missing' WHEN amt <= 0 THEN 'amount_not_positive'
+                 WHEN category IS NULL THEN 'category_missing'
+                 WHEN category <> lower(trim(category)) THEN 'category_not_canonical'
+                 WHEN merch_lat IS NULL OR merch_long IS NULL THEN 'merchant_geo_missing'
+                 WHEN dob IS NULL THEN 'dob_missing' WHEN city_pop IS NULL THEN 'city_pop_missing' END AS reason
+  FROM cur) WHERE reason IS NOT NULL"""
+
+TIME_SPLIT_MATERIALIZE_SQL = "WITH " + CURRENT + """
+SELECT *, CASE WHEN trans_date_trans_time < TIMESTAMP '2020-06-21 00:00:00' THEN 'train' ELSE 'test' END AS split FROM cur"""
+
+APPROX_MERCHANT_HEAVY_HITTERS_SQL = """
+SELECT merchant, count(*) AS est_count FROM card_txn GROUP BY merchant
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_txn)"""
+
+SCORE_PSI_BY_MONTH_SQL = "WITH " + CURRENT + "," + LATEST_CHAMPION + """,
+s AS (SELECT CAST(date_trunc('month', trans_date_trans_time) AS DATE) AS month,
+             len([t FOR t IN [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9] IF score >= CAST(t AS DOUBLE)]) AS bin
+      FROM lsc JOIN cur USING (txn_id) WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) NOT LIKE '%nan%'),
+sh AS (SELECT month, k, count(*) AS n, greatest(0.0001, count(*) FILTER (WHERE bin = k) / count(*)) AS a
+       FROM s CROSS JOIN range(10) g(k) GROUP BY 1, 2),
+f AS (SELECT k, a AS e FROM sh WHERE month = (SELECT min(month) FROM s))
+SELECT month, any_value(n) AS n, sum((a - e) * ln(a / e)) AS psi FROM sh JOIN f USING (k) GROUP BY month"""
+
 
 def all_reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for the jobs whose result SQL can state."""
@@ -561,4 +600,9 @@ def all_reference_sql() -> dict[str, str]:
         "burst_detection_delay": BURST_DETECTION_DELAY_SQL,
         "known_merchant_fraud_rate": KNOWN_MERCHANT_FRAUD_RATE_SQL,
         "common_purchase_points": COMMON_PURCHASE_POINTS_SQL,
+        "quarantine_invalid_transactions": QUARANTINE_INVALID_TRANSACTIONS_SQL,
+        "time_split_materialize": TIME_SPLIT_MATERIALIZE_SQL,
+        "approx_merchant_heavy_hitters": APPROX_MERCHANT_HEAVY_HITTERS_SQL,
+        "score_psi_by_month": SCORE_PSI_BY_MONTH_SQL,
+        "feature_psi_drift": FEATURE_PSI_DRIFT_SQL,
     }
