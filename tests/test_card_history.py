@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 
 import pytest
@@ -51,6 +52,18 @@ def test_trailing_counts_independent_of_chunk_size(spark):
     assert sorted((r["txn_id"], r["n"]) for r in a) == sorted((r["txn_id"], r["n"]) for r in b)
 
 
+def test_trailing_counts_of_a_busy_card_come_from_running_sums(spark):
+    """A frame that slides along with the row would add up its whole window again for every payment."""
+    start = dt.datetime(2020, 1, 1)
+    rows = [(i, 1, start + dt.timedelta(seconds=300 * i), 0.25, "m") for i in range(4000)]
+    rows += [(4000, None, start, 1.0, "m"), (4001, None, start + dt.timedelta(seconds=9), 1.0, "m"), (4002, 1, None, 1.0, "m")]
+    out = H.trailing_counts(frame(spark, rows), {"n": H.WEEK}, sums={"spent": ("amt", H.DAY)})
+    assert {r["txn_id"]: (r["n"], float(r["spent"])) for r in out.collect()} == {
+        i: (min(i, 2016), min(i, 288) / 4) if i < 4000 else (0, 0.0) for i in range(4003)}
+    frames = re.findall(r"specifiedwindowframe\((.*?), (.*?),", out._jdf.queryExecution().analyzed().toString())
+    assert frames and {begin for _, begin in frames} == {"unboundedpreceding$()"}
+
+
 def test_prior_amount_stats_match_brute_force(spark):
     rows = make_rows(13)
     got = {r["txn_id"]: r for r in H.prior_amount_stats(frame(spark, rows), chunk_seconds=3 * H.DAY).collect()}

@@ -64,16 +64,21 @@ def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num"
     chunk = chunk_seconds or max(longest, DEFAULT_CHUNK_SECONDS)
     if chunk < longest:
         raise ValueError("chunk must be at least as long as the longest window")
-    moments = txn.groupBy(key, ts).agg(
+    moments = txn.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key, ts).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(F.col(c).cast(MONEY)).alias(f"_sum_{name}") for name, (c, _) in sums.items()])
     moments = moments.withColumn("_us", epoch_micros(ts)).withColumn("_chunk", _chunk(chunk))
     context = moments.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
     both = moments.withColumn("_own", F.lit(True)).unionByName(context)
     order = Window.partitionBy(key, "_chunk").orderBy("_us")
-    totals = {name: F.sum("_n").over(order.rangeBetween(-w * SECOND_US, -1)) for name, w in windows.items()}
-    totals |= {name: F.sum(f"_sum_{name}").over(order.rangeBetween(-w * SECOND_US, -1)).cast(MONEY)
-               for name, (_, w) in sums.items()}
+
+    def inside(measure: str, w: int) -> Column:
+        """What lies before the moment, less what lies before its window: running sums, however many rows a window holds."""
+        upto = [F.sum(measure).over(order.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, -w * SECOND_US - 1)]
+        return upto[0] - F.coalesce(upto[1], F.lit(0))
+
+    totals = {name: inside("_n", w) for name, w in windows.items()}
+    totals |= {name: inside(f"_sum_{name}", w).cast(MONEY) for name, (_, w) in sums.items()}
     known = both.withColumns(totals).filter("_own")
     out = _join_moments(txn, known, key, ts, list(totals))
     return out.withColumns({name: F.col(name).cast(MONEY) for name in sums}) if sums else out
