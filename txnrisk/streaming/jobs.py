@@ -99,14 +99,14 @@ def replace_days(rows: DataFrame, days: list[date], path: str) -> None:
         .partitionBy("day").parquet(path)
 
 
-def run_current_state(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def run_current_state(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Upsert every micro-batch of the log into the current-state table; return the table."""
     table = CurrentStateTable(spark, f"{work_dir}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
 
-    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA), handle, f"{work_dir}/_stream")
+    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
     return table.read() if table.exists() else spark.createDataFrame([], CARD_TXN_SCHEMA)
 
 
@@ -126,7 +126,7 @@ HOURLY_SCHEMA = ("hour_start timestamp_ntz, n_txn bigint, n_labelled bigint, n_f
                  "fraud_amt decimal(18,2), day date")
 
 
-def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Hourly payments, labelled rows, frauds and fraud amount by payment hour, kept in place."""
     checkpoint_root(spark)
     payments = PaymentDays(spark, f"{work_dir}/by_day", HOURLY_COLUMNS)
@@ -136,7 +136,7 @@ def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str
         days = payments.merge(batch)
         replace_days(hourly_counts(payments.read(days)), days, out_path)
 
-    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA), handle, f"{work_dir}/_stream")
+    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
     return stored_table(spark, out_path, HOURLY_SCHEMA).filter("hour_start is not null").drop("day")
 
 
@@ -145,7 +145,7 @@ VELOCITY_SCHEMA = ("txn_id bigint, cc_num bigint, trans_date_trans_time timestam
                    "amt_prev_24h decimal(18,2), day date")
 
 
-def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Per-card 24-hour count and spend before each payment, kept up to date as rows stream in.
 
     A changed payment on day d can alter counts of rows on d and d + 1, so
@@ -163,7 +163,7 @@ def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str) -> Da
         replace_days(counted.filter(F.col("day").isin(targets)).select(
             "txn_id", "cc_num", "trans_date_trans_time", "n_prev_24h", "amt_prev_24h", "day"), targets, out_path)
 
-    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA), handle, f"{work_dir}/_stream")
+    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
     return stored_table(spark, out_path, VELOCITY_SCHEMA).filter("txn_id is not null").drop("day")
 
 
@@ -174,7 +174,7 @@ ALERT_SCHEMA = ("txn_id bigint, cc_num bigint, amt double, trans_date_trans_time
 
 
 def run_alert_feed(spark: SparkSession, score_source_dir: str, card_txn: DataFrame, work_dir: str,
-                   threshold: float = ALERT_THRESHOLD, model_id: str = schema.CHAMPION_MODEL) -> DataFrame:
+                   threshold: float = ALERT_THRESHOLD, model_id: str = schema.CHAMPION_MODEL, files_per_trigger: int = 1) -> DataFrame:
     """Turn streamed champion scores into one alert per transaction, joined with payment details.
 
     The first qualifying score of a transaction (earliest scored_at, then the
@@ -198,5 +198,5 @@ def run_alert_feed(spark: SparkSession, score_source_dir: str, card_txn: DataFra
         first.join(details, "txn_id").select("txn_id", "cc_num", "amt", "trans_date_trans_time", "score", "scored_at") \
             .write.mode("append").parquet(alerts_path)
 
-    _run(file_stream(spark, score_source_dir, TXN_SCORES_SCHEMA), handle, f"{work_dir}/_stream")
+    _run(file_stream(spark, score_source_dir, TXN_SCORES_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
     return stored_table(spark, alerts_path, ALERT_SCHEMA)
