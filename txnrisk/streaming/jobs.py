@@ -6,9 +6,9 @@ stream replays the batch, and every step then gives the same tables.
 
 * State is only ever appended to (:class:`CurrentStateTable`,
   :class:`PaymentDays`); reading resolves it to current versions.
-* Outputs are updated in place, one payment day at a time.  The days to
-  recompute follow from the keys of the batch, not from what the state did not
-  hold yet, so a replay recomputes them too.
+* Outputs are updated one payment day, or one day of a card, at a time.  The
+  days to recompute follow from the keys of the batch, not from what the state
+  did not hold yet, so a replay recomputes them too.
 
 Late rows are simply rows whose payment day is old; the day they touch is
 recomputed, so counts stay exact however late a row arrives.
@@ -17,6 +17,8 @@ recomputed, so counts stay exact however late a row arrives.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from txnrisk import schema
 from txnrisk.functions.money import MONEY, money_sum_if
 from txnrisk.operators.card_history import DAY, trailing_counts
 from txnrisk.session import checkpoint_root, stored_table
-from txnrisk.sources.tables import current_transactions, usable_score
+from txnrisk.sources.tables import current_transactions, newest_versions, usable_score
 from txnrisk.streaming.state_table import CurrentStateTable
 
 CARD_TXN_SCHEMA = (
@@ -53,34 +55,48 @@ def day_of(ts: str = "trans_date_trans_time"):
 
 
 class PaymentDays:
-    """Current versions of transactions, found by payment day.
+    """Current versions of transactions, found by where they were placed: on which day, or on which card and day.
 
-    Every day that any version of a transaction names gets the newest version,
-    so a few days can be resolved without reading the others.
+    Every place that any version of a transaction names gets the newest version,
+    so a few places can be resolved without reading the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, path: str, columns: list[str], by_card: bool = False):
         self.spark, self.path = spark, path
         self.columns = [*columns, "ingested_at"]
-        types = dict(c.split() for c in CARD_TXN_SCHEMA.split(", "))
-        self.ddl = ", ".join(f"{c} {types[c]}" for c in self.columns) + ", day date, month string"
-
-    def merge(self, batch: DataFrame) -> list[date]:
-        """Append the batch; return the payment days it touches."""
-        incoming = batch.select(*self.columns, day_of().alias("day"))
-        known = stored_table(self.spark, self.path, self.ddl).drop("month") \
+        self.places = {"day": day_of()} | ({"card": F.col("cc_num")} if by_card else {})
+        types = dict(c.split() for c in CARD_TXN_SCHEMA.split(", ")) | {"day": "date", "card": "bigint"}
+        self.ddl = ", ".join(f"{c} {types[c]}" for c in [*self.columns, *self.places]) + ", batch bigint, month string"
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append the batch; return the places it touches."""
+        incoming = batch.filter("txn_id is not null").select(*self.columns, *[c.alias(n) for n, c in self.places.items()])
+        known = stored_table(self.spark, self.path, self.ddl).drop("batch", "month") \
             .join(incoming.select("txn_id"), "txn_id", "left_semi")
-        versions = incoming.unionByName(known)
-        rows = versions.select("txn_id", "day").distinct() \
-            .join(current_transactions(versions, self.columns), "txn_id").checkpoint()
-        rows.withColumn("month", month_of("day")).hint("rebalance", F.col("month")).write.mode("append").partitionBy("month").parquet(self.path)
-        return [r["day"] for r in rows.select("day").distinct().collect()]
-
-    def read(self, days: list[date]) -> DataFrame:
-        """Current rows paid on ``days``, with their day."""
+        newest = F.max(F.struct("ingested_at", *[c for c in self.columns if c not in ("txn_id", "ingested_at")]))
+        rows = incoming.unionByName(known).groupBy("txn_id").agg(
+            newest.alias("_v"), F.collect_set(F.struct(*self.places)).alias("_places")).select("txn_id", "_v.*", F.inline("_places"))
+        own = f"{self.path}/batch={batch_id}"
+        rows.withColumn("month", month_of("day")).hint("rebalance", F.col("month")) \
+            .write.mode("append").partitionBy("month").parquet(own)
+        return stored_table(self.spark, own, self.ddl).select(*self.places).distinct()
+
+    def read(self, days: list[date], places: DataFrame | None = None) -> DataFrame:
+        """Current rows paid on ``days``, with their place; if ``places`` are given, only the rows there."""
         months = sorted({f"m{d:%Y-%m}" for d in days})
         rows = stored_table(self.spark, self.path, self.ddl).filter(F.col("month").isin(months) & F.col("day").isin(days))
-        return current_transactions(rows, self.columns).withColumn("day", day_of()).filter(F.col("day").isin(days))
+        if places is not None:
+            rows = at_places(rows, places)
+        newest = newest_versions(rows, ["txn_id", *self.places], "ingested_at", self.columns)
+        return newest.filter(reduce(and_, [c.eqNullSafe(F.col(n)) for n, c in self.places.items()]))
+
+
+def at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    return rows.join(places, reduce(and_, [rows[n].eqNullSafe(places[n]) for n in places.columns]), "left_semi")
+
+
+def days_of(places: DataFrame) -> list[date]:
+    return [r["day"] for r in places.select("day").distinct().collect()]
 
 
 def month_of(day: str):
@@ -133,7 +149,7 @@ def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str
     out_path = f"{work_dir}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = payments.merge(batch)
+        days = days_of(payments.merge(batch, batch_id))
         replace_days(hourly_counts(payments.read(days)), days, out_path)
 
     _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
@@ -142,29 +158,30 @@ def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str
 
 VELOCITY_COLUMNS = ["txn_id", "cc_num", "trans_date_trans_time", "amt"]
 VELOCITY_SCHEMA = ("txn_id bigint, cc_num bigint, trans_date_trans_time timestamp_ntz, n_prev_24h bigint, "
-                   "amt_prev_24h decimal(18,2), day date")
+                   "amt_prev_24h decimal(18,2), batch bigint")
 
 
 def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Per-card 24-hour count and spend before each payment, kept up to date as rows stream in.
 
-    A changed payment on day d can alter counts of rows on d and d + 1, so
-    those days are recomputed, with the day before each as context.
+    A changed payment on day d can alter counts of its card on d and d + 1, so
+    those are recomputed, with the card's day before as context.  Recomputed
+    counts are appended, and the latest batch that counted a payment holds.
     """
-    checkpoint_root(spark)
-    payments = PaymentDays(spark, f"{work_dir}/by_day", VELOCITY_COLUMNS)
+    payments = PaymentDays(spark, f"{work_dir}/by_card", VELOCITY_COLUMNS, by_card=True)
     out_path = f"{work_dir}/velocity"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = payments.merge(batch)
-        targets = sorted({d + timedelta(days=i) for d in touched for i in (0, 1)})
-        rows = payments.read(sorted({d - timedelta(days=i) for d in targets for i in (0, 1)}))
-        counted = trailing_counts(rows, {"n_prev_24h": DAY}, sums={"amt_prev_24h": ("amt", DAY)})
-        replace_days(counted.filter(F.col("day").isin(targets)).select(
-            "txn_id", "cc_num", "trans_date_trans_time", "n_prev_24h", "amt_prev_24h", "day"), targets, out_path)
+        touched = payments.merge(batch, batch_id)
+        days = sorted({d + timedelta(days=i) for d in days_of(touched) for i in (-1, 0, 1)})
+        context, targets = [touched.select("card", F.explode(F.array(*[F.date_add("day", i) for i in shifts])).alias("day"))
+                            for shifts in ((-1, 0, 1), (0, 1))]
+        counted = trailing_counts(payments.read(days, context), {"n_prev_24h": DAY}, sums={"amt_prev_24h": ("amt", DAY)})
+        at_places(counted, targets).select("txn_id", "cc_num", "trans_date_trans_time", "n_prev_24h", "amt_prev_24h") \
+            .write.mode("append").parquet(f"{out_path}/batch={batch_id}")
 
     _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
-    return stored_table(spark, out_path, VELOCITY_SCHEMA).filter("txn_id is not null").drop("day")
+    return newest_versions(stored_table(spark, out_path, VELOCITY_SCHEMA), ["txn_id"], "batch").drop("batch")
 
 
 ALERT_THRESHOLD = 0.85
