@@ -70,6 +70,20 @@ def test_card_velocity_counts_late_rows_in_the_rows_they_precede(spark, tmp_path
     assert rows[4]["n_prev_24h"] == 2
 
 
+@pytest.mark.parametrize("run, columns", [(J.run_card_velocity, J.VELOCITY_COLUMNS), (J.run_hourly_fraud_monitor, J.HOURLY_COLUMNS)])
+def test_a_batch_carries_only_the_columns_that_are_counted(spark, tmp_path, monkeypatch, run, columns):
+    src, seen, whole = str(tmp_path / "feed"), [], J.PaymentDays.merge
+
+    def merge(self, batch, batch_id):
+        seen.append(batch.columns)
+        return whole(self, batch, batch_id)
+
+    monkeypatch.setattr(J.PaymentDays, "merge", merge)
+    stage(spark, DELIVERIES[:1], src)
+    run(spark, src, str(tmp_path / "job"))
+    assert seen == [[*columns, "ingested_at"]]
+
+
 class Stopped(Exception):
     """Stands for a lost Spark driver."""
 

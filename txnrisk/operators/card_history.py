@@ -66,9 +66,11 @@ def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num"
         raise ValueError("chunk must be at least as long as the longest window")
     moments = txn.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key, ts).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.col(c).cast(MONEY)).alias(f"_sum_{name}") for name, (c, _) in sums.items()])
+        *[F.sum((F.col(c).cast(MONEY) * 100).cast("bigint")).alias(f"_cents_{name}") for name, (c, _) in sums.items()])
     moments = moments.withColumn("_us", epoch_micros(ts)).withColumn("_chunk", _chunk(chunk))
-    context = moments.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False))
+    # Windows of the next chunk reach back no further than the longest one.
+    context = moments.withColumn("_chunk", F.col("_chunk") + 1).withColumn("_own", F.lit(False)) \
+        .filter(F.col("_us") >= (F.col("_chunk") * chunk - longest) * SECOND_US)
     both = moments.withColumn("_own", F.lit(True)).unionByName(context)
     order = Window.partitionBy(key, "_chunk").orderBy("_us")
 
@@ -78,7 +80,7 @@ def trailing_counts(txn: DataFrame, windows: dict[str, int], key: str = "cc_num"
         return upto[0] - F.coalesce(upto[1], F.lit(0))
 
     totals = {name: inside("_n", w) for name, w in windows.items()}
-    totals |= {name: inside(f"_sum_{name}", w).cast(MONEY) for name, (_, w) in sums.items()}
+    totals |= {name: (inside(f"_cents_{name}", w).cast("decimal(19,0)") / 100).cast(MONEY) for name, (_, w) in sums.items()}
     known = both.withColumns(totals).filter("_own")
     out = _join_moments(txn, known, key, ts, list(totals))
     return out.withColumns({name: F.col(name).cast(MONEY) for name in sums}) if sums else out

@@ -44,6 +44,14 @@ def file_stream(spark: SparkSession, source_dir: str, ddl: str, files_per_trigge
             .option("recursiveFileLookup", "true").parquet(source_dir))
 
 
+def payment_stream(spark: SparkSession, source_dir: str, columns: list[str], files_per_trigger: int) -> DataFrame:
+    """The log as a stream of a few columns.
+
+    They are picked here, as a batch handed to ``foreachBatch`` reads every column of its stream each time it is used.
+    """
+    return file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger).select(*columns)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -77,8 +85,8 @@ class PaymentDays:
         rows = incoming.unionByName(known).groupBy("txn_id").agg(
             newest.alias("_v"), F.collect_set(F.struct(*self.places)).alias("_places")).select("txn_id", "_v.*", F.inline("_places"))
         own = f"{self.path}/batch={batch_id}"
-        rows.withColumn("month", month_of("day")).hint("rebalance", F.col("month")) \
-            .write.mode("append").partitionBy("month").parquet(own)
+        # All tasks write: gathered by month, most of a batch would be one file, written and read by one task.
+        rows.withColumn("month", month_of("day")).write.mode("append").partitionBy("month").parquet(own)
         return stored_table(self.spark, own, self.ddl).select(*self.places).distinct()
 
     def read(self, days: list[date], places: DataFrame | None = None) -> DataFrame:
@@ -152,7 +160,7 @@ def run_hourly_fraud_monitor(spark: SparkSession, source_dir: str, work_dir: str
         days = days_of(payments.merge(batch, batch_id))
         replace_days(hourly_counts(payments.read(days)), days, out_path)
 
-    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
+    _run(payment_stream(spark, source_dir, payments.columns, files_per_trigger), handle, f"{work_dir}/_stream")
     return stored_table(spark, out_path, HOURLY_SCHEMA).filter("hour_start is not null").drop("day")
 
 
@@ -180,7 +188,7 @@ def run_card_velocity(spark: SparkSession, source_dir: str, work_dir: str, files
         at_places(counted, targets).select("txn_id", "cc_num", "trans_date_trans_time", "n_prev_24h", "amt_prev_24h") \
             .write.mode("append").parquet(f"{out_path}/batch={batch_id}")
 
-    _run(file_stream(spark, source_dir, CARD_TXN_SCHEMA, files_per_trigger), handle, f"{work_dir}/_stream")
+    _run(payment_stream(spark, source_dir, payments.columns, files_per_trigger), handle, f"{work_dir}/_stream")
     return newest_versions(stored_table(spark, out_path, VELOCITY_SCHEMA), ["txn_id"], "batch").drop("batch")
 
 
