@@ -45,6 +45,24 @@ def test_encoder_equals_library_on_random_texts(encoder, reference):
         assert encoder.encode(text) == reference.encode_ordinary(text), repr(text)
 
 
+def test_library_ids_of_random_texts():
+    with open(JSON, "rb") as file:
+        own = token_files.LibraryEncoder(file.read())
+    rng = random.Random(6)
+    for _ in range(800):
+        text = "".join(rng.choices("aeinst'TH  \n\t.,-!0189éñ 　中\x1c\x85", k=rng.randrange(60)))
+        assert own(text) == own.whole(text), repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    text = " thonre, thonre. thonre; thonre) thonre's thonre-5 thonre"  # a made-up word that is no token
+    with open(JSON, "rb") as file:
+        library = token_files.LibraryEncoder(file.read())
+    library(text)
+    assert [chunk for chunk in library.chunks if "thonre" in chunk] == [" thonre"]
+    assert [chunk for chunk in bpe.WORDS.findall(text) if "thonre" in chunk] == 7 * [" thonre"]
+
+
 def test_prefix_table_appends_and_edits(encoder):
     table = bpe.PrefixTable(encoder, b"unbeliev")
     table.append(b"ablenesses")

@@ -31,10 +31,17 @@ PIECES = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{_WHITE}").replace(r"\
                        .replace(r"\S", f"[^{_WHITE}]"))
 WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{_WHITE}]", c))
 CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+# The same, but a word of ASCII letters ends its chunk: it is one piece, whatever punctuation comes after it.
+WORDS = re.compile(f" ?[A-Za-z]++(?![^\\x00-\\x7F])|{CHUNKS.pattern}")
 # Entries a cache may hold: bounds a worker's memory.
 CACHE_ENTRIES = 500_000
 
 
+def pieces(text: str) -> list[str]:
+    """Matches of the split pattern; a lone ASCII word, by far the most frequent text, needs no search."""
+    return [text] if text.isascii() and text.removeprefix(" ").isalpha() else PIECES.findall(text)
+
+
 def shown_bytes() -> dict[int, str]:
     """How JSON files show each byte: printable ones as themselves, the rest in order from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -163,7 +170,7 @@ class PrefixEncoder:
     def chunk(self, text: str) -> list[int]:
         """Ids of a chunk: each match of the split pattern is encoded on its own."""
         ids: list[int] = []
-        for piece in PIECES.findall(text):
+        for piece in pieces(text):
             data = piece.encode()
             whole = self.ranks.get(data)
             if whole is None:
@@ -173,7 +180,7 @@ class PrefixEncoder:
         return ids
 
     def encode(self, text: str) -> list[int]:
-        return [i for c in CHUNKS.findall(text) for i in self.chunk(c)]
+        return [i for c in WORDS.findall(text) for i in self.chunk(c)]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token_of.__getitem__, ids))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txnrisk.llm.bpe import CHUNKS, PIECES, ChunkCache, shown_bytes
+from txnrisk.llm.bpe import WORDS, ChunkCache, pieces, shown_bytes
 from txnrisk.llm.texts import slices
 from txnrisk.session import new_work_dir
 
@@ -109,19 +109,25 @@ class LibraryEncoder:
         self.separable = (steps.get("normalizer") is None and splits.get("type") == "ByteLevel"
                           and splits.get("use_regex", True) and not splits.get("add_prefix_space"))
         self.model, self.shown = self.tokenizer.model, shown_bytes()
+        self.space = self.shown[ord(" ")]
         self.chunks = ChunkCache(self.chunk)
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def as_shown(self, piece: str) -> str:
+        """A piece as the vocabulary spells it; of an ASCII word, only the space before it differs."""
+        if piece.isascii() and piece.removeprefix(" ").isalpha():
+            return piece.replace(" ", self.space)
+        return piece.encode().decode("latin-1").translate(self.shown)
+
     def chunk(self, text: str) -> bytes:
-        pieces = (p.encode().decode("latin-1").translate(self.shown) for p in PIECES.findall(text))
-        return array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
+        return array("I", [t.id for p in pieces(text) for t in self.model.tokenize(self.as_shown(p))]).tobytes()
 
     def __call__(self, text: str) -> bytes:
         if not self.separable or any(token in text for token in self.added):
             return self.whole(text)
-        return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text)))
+        return b"".join(map(self.chunks.__getitem__, WORDS.findall(text)))
 
 
 @lru_cache(maxsize=2)
