@@ -124,6 +124,15 @@ def test_encode_and_decode_columns(spark, reference):
     assert byte_bpe.encode(df.limit(0), RANKS).count() == 0
 
 
+def test_decode_null_and_empty_ids(spark, encoder):
+    ids = [None, [], encoder.encode("né en 1984"), None, encoder.encode("x"), []]
+    table = spark.createDataFrame(list(enumerate(ids)), "doc_id long, token_ids array<int>").coalesce(1)
+    texts = {r["doc_id"]: r["text_bytes"] for r in byte_bpe.decode(table, RANKS).collect()}
+    assert texts == {0: None, 1: b"", 2: "né en 1984".encode(), 3: None, 4: b"x", 5: b""}
+    only_empty = byte_bpe.decode(table.filter("size(token_ids) = 0"), RANKS).collect()
+    assert [bytes(r["text_bytes"]) for r in only_empty] == [b"", b""]
+
+
 def test_token_counts_follow_library_defaults(spark):
     library = Tokenizer.from_file(JSON)
     df = spark.createDataFrame(rows(TEXTS), SCHEMA)
